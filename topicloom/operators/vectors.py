@@ -8,10 +8,14 @@ known word has no vector.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.vectors import assemble, vector_mean_columns
+from topicloom.operators.assign import _matrix
 from topicloom.operators.joins import lookup_join
 
 # Models up to this many words are broadcast (200 doubles each, ~1.7 kB).
@@ -35,26 +39,87 @@ def attach_vectors(words: DataFrame, model: DataFrame) -> DataFrame:
     return joined.select("id", "token_no", "word", "vector")
 
 
-def mean_vectors(rows: DataFrame, key: str, dim: int, count_col: str | None = None) -> DataFrame:
-    """``(key, vector[, count])``: element-wise mean of ``vector`` per ``key``.
-
-    One ``avg`` per dimension keeps the aggregation partial: each task folds
-    its rows into ``dim`` running sums per key before the shuffle, so a key
-    holding a third of all rows costs one partial row per task.
+def _partial_sums(key: str, dim: int):
+    """Arrow kernel: per batch, fold rows into one weighted sum per key."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.num_rows
+            if rows == 0:
+                continue
+            keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            weights = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
+            X = _matrix(batch.column(2), rows, dim) * weights[:, None]
+            order = np.argsort(keys, kind="stable")
+            sorted_keys = keys[order]
+            starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
+            sums = np.add.reduceat(X[order], starts, axis=0)
+            totals = np.add.reduceat(weights[order], starts)
+            cells = np.concatenate([sums, totals[:, None]], axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(sorted_keys[starts], pa.int64()),
+                    pa.FixedSizeListArray.from_arrays(pa.array(cells.ravel(), pa.float64()), dim + 1).cast(
+                        pa.list_(pa.float64())
+                    ),
+                ],
+                names=[key, "_s"],
+            )
+
+    return fold
+
+
+def mean_vectors(
+    rows: DataFrame,
+    key: str,
+    dim: int,
+    count_col: str | None = None,
+    weight_col: str | None = None,
+) -> DataFrame:
+    """``(key, vector[, count])``: element-wise (weighted) mean of ``vector`` per ``key``.
+
+    Each task first folds its Arrow batches into one weighted sum per key
+    with NumPy (a map-side combine touching every vector entry once). The
+    partial sums, with the weight as one extra entry, are then merged as
+    ``(key, dimension)`` cells: a narrow sum that Spark combines map-side,
+    followed by reassembling exactly ``dim + 1`` cells per key. A key holding
+    a third of all rows therefore never gathers more than ``dim + 1`` values
+    in one place. ``count`` is the total weight (the row count if unweighted).
     """
-    aggs = vector_mean_columns("vector", dim)
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    grouped = rows.groupBy(key).agg(*aggs)
-    cols = [key, assemble("_m", dim).alias("vector")]
+    weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    partial = rows.select(F.col(key).cast("bigint").alias(key), weight.alias("_w"), "vector").mapInArrow(
+        _partial_sums(key, dim), f"{key} bigint, _s array<double>"
+    )
+    cells = partial.select(key, F.posexplode("_s").alias("_d", "_v"))
+    summed = cells.groupBy(key, "_d").agg(F.sum("_v").alias("_v"))
+    whole = summed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_d", "_v"))).alias("_c"))
+    total = F.col("_c")[dim]["_v"]
+    cols = [
+        key,
+        F.transform(F.slice("_c", 1, dim), lambda c: c["_v"] / total).alias("vector"),
+    ]
     if count_col:
-        cols.append(F.col(count_col).cast("bigint").alias(count_col))
-    return grouped.select(*cols)
+        cols.append(total.cast("bigint").alias(count_col))
+    return whole.select(*cols)
 
 
 def doc_vectors(words: DataFrame, model: DataFrame, dim: int) -> DataFrame:
-    """``(id, vector)`` from content-word rows and a ``(word, vector)`` model."""
-    return mean_vectors(attach_vectors(words, model), "id", dim)
+    """``(id, vector)`` from content-word rows and a ``(word, vector)`` model.
+
+    Occurrences are first counted per ``(id, word)`` (map-side, and without a
+    shuffle when ``words`` is partitioned by id), so each distinct word of an
+    article meets its vector once and weighs in by its count.
+    """
+    counts = words.groupBy("id", "word").agg(F.count(F.lit(1)).alias("_count"))
+    joined = lookup_join(
+        counts,
+        model.select("word", "vector"),
+        "word",
+        how="inner",
+        max_broadcast_rows=MODEL_BROADCAST_ROWS,
+        salt_source=F.xxhash64("id"),
+    )
+    return mean_vectors(joined, "id", dim, weight_col="_count")
 
 
 def model_coverage(pages: DataFrame, words: DataFrame, model: DataFrame) -> DataFrame:

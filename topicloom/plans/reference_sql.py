@@ -159,3 +159,124 @@ SELECT id, list(value ORDER BY dim) AS vector FROM ({DOC_VECTOR_CELLS}) GROUP BY
 """
 
 APPROX_DISTINCT_WORDS = f"SELECT CAST(count(DISTINCT word) AS DOUBLE) AS distinct_words FROM ({DOC_WORDS})"
+
+
+def doc_words_of(source: str) -> str:
+    """Content words ``(id, token_no, word)`` of a relation with ``id, body``."""
+    return DOC_WORDS.replace("FROM articles WHERE body IS NOT NULL", f"FROM ({source}) WHERE body IS NOT NULL")
+
+
+def doc_vectors_of(source: str, model: str = LOAD_WORD_VECTORS) -> str:
+    """Document vectors ``(id, vector)`` of a relation with ``id, body``."""
+    return f"""
+WITH j AS (
+  SELECT d.id, m.vector FROM ({doc_words_of(source)}) d JOIN ({model}) m ON d.word = m.word
+), e AS (SELECT id, unnest(generate_series(1, len(vector))) AS dim, vector FROM j),
+c AS (SELECT id, dim, avg(vector[dim]) AS value FROM e GROUP BY id, dim)
+SELECT id, list(value ORDER BY dim) AS vector FROM c GROUP BY id
+"""
+
+
+def seeded_draws(docs: str, draws: int = 1000, seed: int = 42) -> str:
+    """``(draw, id)``: draw j picks position h(seed:j) mod n of the ascending ids."""
+    return f"""
+WITH d AS ({docs}), n AS (SELECT count(*) AS n FROM d),
+r AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS pos FROM d),
+p AS (
+  SELECT range AS draw,
+         ('0x' || substr(md5('{seed}:' || CAST(range AS VARCHAR)), 1, 8))::BIGINT % n.n AS pos
+  FROM range({draws}), n WHERE n.n > 0
+)
+SELECT CAST(p.draw AS INTEGER) AS draw, r.id FROM p JOIN r ON p.pos = r.pos
+"""
+
+
+def distinct_draws(docs: str, draws: int = 1000, seed: int = 42) -> str:
+    """``(rank, id)``: the ids with the smallest h(seed:id), ties to the smaller id."""
+    return f"""
+WITH d AS ({docs}),
+h AS (SELECT id, ('0x' || substr(md5('{seed}:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT AS h FROM d)
+SELECT CAST(row_number() OVER (ORDER BY h, id) AS INTEGER) AS rank, id
+FROM (SELECT * FROM h ORDER BY h, id LIMIT {draws})
+"""
+
+
+def nearest_of(docs: str, centres: str) -> str:
+    """``(id, center, distance)``: nearest centre by 9-decimal distance, ties to lower id."""
+    return f"""
+WITH d AS ({docs}), c AS ({centres}),
+x AS (
+  SELECT d.id, c.id AS center, list_distance(d.vector, c.vector) AS distance
+  FROM d CROSS JOIN c
+),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(distance, 9), center) AS rk FROM x
+)
+SELECT id, center, distance FROM k WHERE rk = 1
+"""
+
+
+def centres_from_ids(docs: str, ids: str) -> str:
+    return f"SELECT d.id, d.vector FROM ({docs}) d WHERE d.id IN (SELECT id FROM ({ids}))"
+
+
+WORKING_SET_DOCS = doc_vectors_of(f"SELECT id, body FROM ({BUILD_SAMPLE})")
+CORPUS_DOCS = doc_vectors_of("SELECT id, body FROM articles")
+
+STAGE_COUNTS = f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM articles) AS articles,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({BUILD_SAMPLE})) AS sample_articles,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({WORKING_SET_DOCS})) AS vectorised_articles
+"""
+
+STREAM_STAGE_COUNTS = f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM articles) AS articles,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({CORPUS_DOCS})) AS vectorised_articles
+"""
+
+SEED_CENTERS = seeded_draws(WORKING_SET_DOCS)
+SEED_CENTERS_DISTINCT = distinct_draws(WORKING_SET_DOCS)
+
+NEAREST_CENTER = nearest_of(
+    CORPUS_DOCS, centres_from_ids(CORPUS_DOCS, f"SELECT DISTINCT id FROM ({seeded_draws(CORPUS_DOCS)})")
+)
+
+_FIRST_ROUND = nearest_of(
+    WORKING_SET_DOCS,
+    centres_from_ids(WORKING_SET_DOCS, f"SELECT DISTINCT id FROM ({seeded_draws(WORKING_SET_DOCS)})"),
+)
+
+# Round-1 groups of the working set: member count and element-wise mean.
+CLUSTER_MEANS = f"""
+WITH l AS ({_FIRST_ROUND}), d AS ({WORKING_SET_DOCS}),
+e AS (
+  SELECT l.center, d.id, unnest(generate_series(1, len(d.vector))) AS dim, d.vector
+  FROM l JOIN d ON l.id = d.id
+),
+c AS (SELECT center, dim, avg(vector[dim]) AS value, count(*) AS members FROM e GROUP BY center, dim)
+SELECT center, CAST(max(members) AS BIGINT) AS members, list(value ORDER BY dim) AS vector
+FROM c GROUP BY center
+"""
+
+CLUSTER_REPRESENTATIVES = f"""
+WITH l AS ({_FIRST_ROUND}), d AS ({WORKING_SET_DOCS}), m AS ({CLUSTER_MEANS}),
+x AS (
+  SELECT l.center, d.id, list_distance(d.vector, m.vector) AS distance
+  FROM l JOIN d ON l.id = d.id JOIN m ON m.center = l.center
+),
+k AS (SELECT *, row_number() OVER (PARTITION BY center ORDER BY round(distance, 9), id) AS rk FROM x)
+SELECT center, id AS representative, distance FROM k WHERE rk = 1
+"""
+
+CLUSTER_STEP = f"""
+SELECT id, center FROM ({nearest_of(
+    WORKING_SET_DOCS,
+    centres_from_ids(WORKING_SET_DOCS, f"SELECT representative AS id FROM ({CLUSTER_REPRESENTATIVES})"),
+)})
+"""
+
+EUCLIDEAN_DISTANCE = f"""
+WITH d AS ({WORKING_SET_DOCS})
+SELECT a.id AS id_a, b.id AS id_b, list_distance(a.vector, b.vector) AS distance
+FROM d a JOIN d b ON a.id < b.id
+"""

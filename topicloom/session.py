@@ -65,3 +65,30 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(posixpath.join(root, "rdd-checkpoints"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Zips the installed ``topicloom`` sources and adds the archive with
+    ``SparkContext.addPyFile``, which Spark copies to every executor. Needed
+    when the package is not installed on the cluster's Python.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_topicloom_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="topicloom-"), "topicloom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(base, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    sc._topicloom_shipped = True
