@@ -146,3 +146,10 @@ def min_tokens_filter(spark: SparkSession, tables_dir: str, min_tokens: int = 2)
 def training_vocabulary(spark: SparkSession, tables_dir: str, min_count: int = 3) -> DataFrame:
     """``(word, occurrences)`` for training words seen at least ``min_count`` times."""
     return training.training_vocabulary(training_corpus(spark, tables_dir), min_count)
+
+
+def korean_stemming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, token_no, surface, stem, pos)``: rule-based Korean stemming of bodies."""
+    from topicloom.operators.stemming import stem_tokens
+
+    return stem_tokens(articles(spark, tables_dir).select("id", "body"), lexicon(spark, tables_dir))
