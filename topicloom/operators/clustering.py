@@ -38,6 +38,15 @@ UPDATES = ("nearest", "last_nonzero")
 DEFAULT_ROUNDS = 12
 
 
+def id_in(ids: list[int], col: str = "id") -> F.Column:
+    """``col IN (ids)`` for a bounded id set, built in one expression.
+
+    A single SQL string keeps planning cheap for a thousand ids; the
+    optimiser turns it into a hash-set lookup.
+    """
+    return F.expr(f"{col} IN ({', '.join(str(int(i)) for i in ids)})") if ids else F.lit(False)
+
+
 def fetch_vectors(docs: DataFrame, ids: list[int], dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids (ascending) and vectors of the given documents, as NumPy arrays.
 
@@ -45,7 +54,7 @@ def fetch_vectors(docs: DataFrame, ids: list[int], dim: int) -> tuple[np.ndarray
     """
     if not ids:
         return np.zeros(0, dtype=np.int64), np.zeros((0, dim))
-    rows = docs.where(F.col("id").isin(list(ids))).select("id", "vector").collect()
+    rows = docs.where(id_in(ids)).select("id", "vector").collect()
     rows.sort(key=lambda r: r["id"])
     out_ids = np.array([r["id"] for r in rows], dtype=np.int64)
     vecs = np.array([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), dim)

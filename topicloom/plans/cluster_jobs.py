@@ -16,6 +16,7 @@ from topicloom.operators.clustering import (
     cluster,
     fetch_vectors,
     group_means,
+    id_in,
     membership,
     representatives,
 )
@@ -365,4 +366,4 @@ def final_centres(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     """``(id, vector)`` of the final working-set centres (working-set ids)."""
     run, docs = cluster_working_set(spark, tables_dir, report=None, **params)
     ids = sorted({int(r["center"]) for r in run.labels.select("center").distinct().collect()})
-    return docs.where(F.col("id").isin([i for i in ids if i >= 0])).select("id", "vector")
+    return docs.where(id_in([i for i in ids if i >= 0])).select("id", "vector")
