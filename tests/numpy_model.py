@@ -44,7 +44,7 @@ def update(ids: np.ndarray, X: np.ndarray, labels: np.ndarray, rule: str) -> lis
             best = members[r == r.min()]
             out.append(int(ids[best].min()))
         else:
-            nonzero = members[d > 0]
+            nonzero = members[np.round(d, 9) > 0]
             if len(nonzero):
                 out.append(int(ids[nonzero].max()))
     return sorted(set(out))

@@ -146,3 +146,16 @@ def test_membership_lists_sorted_ids(spark):
     labels = spark.createDataFrame([(3, 1), (1, 1), (2, 2)], "id long, center long")
     got = {r["center"]: (r["members"], r["size"]) for r in membership(labels).collect()}
     assert got == {1: ([1, 3], 2), 2: ([2], 1)}
+
+
+def test_approximate_assignment_stays_within_slack(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    con = duck(tables)
+    exact = {r[0]: r[2] for r in con.execute(R.NEAREST_CENTER).fetchall()}
+    docs = con.execute(R.CORPUS_DOCS).df()
+    vecs = {int(i): np.array(v) for i, v in zip(docs["id"], docs["vector"])}
+    got = cluster_jobs.approx_nearest_center(spark, tables).collect()
+    assert {r["id"] for r in got} == set(exact)
+    for r in got:
+        assert r["distance"] <= 1.01 * exact[r["id"]] + 1e-9
+        assert r["distance"] == pytest.approx(float(np.linalg.norm(vecs[r["id"]] - vecs[r["center"]])), abs=1e-12)

@@ -7,9 +7,11 @@ relabels all documents against the new centres. Two centre updates exist:
 ``nearest``       the member nearest the group's element-wise mean (distance
                   rounded to ``decimals`` places, ties to the lower id); a
                   one-member group keeps its member.
-``last_nonzero``  the highest-id member whose exact distance to the mean is
-                  above zero; a group with no such member (a one-member group)
-                  is dropped. With no centres left every label is -1, and the
+``last_nonzero``  the highest-id member whose distance to the mean, rounded to
+                  ``decimals`` places, is above zero; a group with no such
+                  member (a one-member group, or one of identical documents)
+                  is dropped. Rounding keeps float noise in the mean (about
+                  1e-17) from deciding whether a member lies on it. With no centres left every label is -1, and the
                   -1 group is updated like any other.
 
 Only the centres (at most the number of seeds) and the group means reach the
@@ -85,7 +87,7 @@ def representatives(
             "center", F.col("b.id").alias("representative"), F.col("b.distance").alias("distance")
         )
     if update == "last_nonzero":
-        best = measured.where(F.col("distance") > 0).groupBy("center").agg(
+        best = measured.where(F.col("rounded") > 0).groupBy("center").agg(
             F.max(F.struct("id", "distance")).alias("b")
         )
         return best.select(
@@ -183,9 +185,12 @@ def cluster(
             break
         labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
         means = group_means(labelled, dim)
-        reps = representatives(labelled, means, dim, update, decimals).collect()
+        reps = representatives(labelled, means, dim, update, decimals)
+        # One job picks the representatives and reads their vectors.
+        chosen = reps.select(F.col("representative").alias("id")).distinct()
+        picked = docs.join(F.broadcast(chosen), "id").select("id", "vector").collect()
         labelled.unpersist()
-        new_ids = sorted({int(row["representative"]) for row in reps})
+        new_ids = sorted(int(row["id"]) for row in picked)
         r += 1
         if new_ids == c_ids.tolist():
             log.info("centres unchanged after round %d; later rounds repeat it", r - 1)
@@ -202,7 +207,9 @@ def cluster(
             r = rounds
             labelled = assign_centres(docs, c_ids, c_vecs, dim, decimals)
             break
-        c_ids, c_vecs = fetch_vectors(docs, new_ids, dim)
+        picked.sort(key=lambda row: row["id"])
+        c_ids = np.array(new_ids, dtype=np.int64)
+        c_vecs = np.array([row["vector"] for row in picked], dtype=np.float64).reshape(len(picked), dim)
         history.append(c_ids.tolist())
         if state_dir:
             _store_round(spark, state_dir, r, c_ids, c_vecs)

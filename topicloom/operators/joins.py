@@ -2,13 +2,15 @@
 
 A lookup side (lexicon, word model, centres) is broadcast when a bounded
 count proves it has at most ``max_broadcast_rows`` rows. Beyond that the join
-shuffles, and the lookup side is replicated over ``salt_buckets`` salts so a
-hot key of the big side (a very common word) is spread over many tasks.
+shuffles both sides on the key; a hot key of the big side (a very common
+word) is then split across tasks by adaptive query execution's skew-join
+handling, which replicates only the matching lookup partition instead of the
+whole lookup table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,20 +28,13 @@ def lookup_join(
     key: str,
     how: str = "inner",
     max_broadcast_rows: int = 1_000_000,
-    salt_buckets: int = 32,
-    salt_source: Column | None = None,
 ) -> DataFrame:
     """Join ``big`` to a lookup table on the single column ``key``.
 
-    ``how`` is ``inner`` or ``left``. ``lookup`` must have one row per key.
-    ``salt_source`` is an integer column of ``big`` used to pick the salt
-    (for tokens, the token position); it spreads a key over the buckets.
+    ``how`` is ``inner`` or ``left``; ``lookup`` must have one row per key.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     if fits(lookup, max_broadcast_rows):
         return big.join(F.broadcast(lookup), key, how)
-    source = salt_source if salt_source is not None else F.xxhash64(*big.columns)
-    salted_big = big.withColumn("_salt", F.pmod(source, F.lit(salt_buckets)))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+    return big.join(lookup, key, how)

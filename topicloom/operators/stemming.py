@@ -58,8 +58,7 @@ def stem_tokens(pages: DataFrame, lexicon: DataFrame, id_col: str = "id", text_c
     lex = lexicon.select(
         nfc("surface").alias("surface"), nfc("lemma").alias("lex_lemma"), F.col("pos").alias("lex_pos")
     ).where(F.col("surface").rlike(r"^\p{L}+$")).dropDuplicates(["surface"])
-    tagged = lookup_join(tokens, lex, "surface", how="left", max_broadcast_rows=LEXICON_BROADCAST_ROWS,
-                         salt_source=F.col("token_no"))
+    tagged = lookup_join(tokens, lex, "surface", how="left", max_broadcast_rows=LEXICON_BROADCAST_ROWS)
     if ends:
         pattern = "^(\\p{L}+?)(" + "|".join(ends) + ")$"
         stripped = F.when(F.col("surface").rlike(pattern), F.regexp_extract("surface", pattern, 1))

@@ -47,7 +47,6 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
         "surface",
         how="left",
         max_broadcast_rows=LEXICON_BROADCAST_ROWS,
-        salt_source=F.col("token_no"),
     )
     return joined.withColumn("lemma", F.coalesce("lex_lemma", "surface")).withColumn(
         "pos", F.coalesce("lex_pos", F.lit("Noun"))

@@ -26,7 +26,8 @@ def attach_vectors(words: DataFrame, model: DataFrame) -> DataFrame:
     """``(id, token_no, word, vector)`` for occurrences whose word is known.
 
     An inner equi-join on ``word``: the model is broadcast when its checked
-    size allows, else both sides shuffle with the model salted over tokens.
+    size allows, else both sides shuffle (hot words split by adaptive
+    skew-join handling).
     """
     joined = lookup_join(
         words,
@@ -34,37 +35,82 @@ def attach_vectors(words: DataFrame, model: DataFrame) -> DataFrame:
         "word",
         how="inner",
         max_broadcast_rows=MODEL_BROADCAST_ROWS,
-        salt_source=F.col("token_no"),
     )
     return joined.select("id", "token_no", "word", "vector")
 
 
-def _partial_sums(key: str, dim: int):
-    """Arrow kernel: per batch, fold rows into one weighted sum per key."""
+def _fold_batch(batch: pa.RecordBatch, dim: int):
+    """Keys (ascending), weighted sums and total weights of one Arrow batch."""
+    rows = batch.num_rows
+    keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    weights = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
+    X = _matrix(batch.column(2), rows, dim) * weights[:, None]
+    order = np.argsort(keys, kind="stable")
+    sorted_keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
+    return sorted_keys[starts], np.add.reduceat(X[order], starts, axis=0), np.add.reduceat(weights[order], starts)
+
+
+def _emit(key: str, keys: np.ndarray, sums: np.ndarray, totals: np.ndarray, dim: int) -> pa.RecordBatch:
+    cells = np.concatenate([sums, totals[:, None]], axis=1)
+    values = pa.FixedSizeListArray.from_arrays(pa.array(cells.ravel(), pa.float64()), dim + 1)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys, pa.int64()), values.cast(pa.list_(pa.float64()))], names=[key, "_s"]
+    )
+
+
+def _task_sums(key: str, dim: int):
+    """Arrow kernel for few keys: one weighted sum per key and task.
+
+    State is one ``dim + 1`` row per distinct key seen by the task, so use it
+    only where keys are bounded (cluster centres).
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys, sums, totals = _fold_batch(batch, dim)
+            for k, v, t in zip(keys.tolist(), sums, totals):
+                row = acc.get(k)
+                if row is None:
+                    acc[k] = np.concatenate([v, [t]])
+                else:
+                    row[:dim] += v
+                    row[dim] += t
+        if acc:
+            keys = np.array(sorted(acc), dtype=np.int64)
+            stacked = np.stack([acc[k] for k in keys.tolist()])
+            yield _emit(key, keys, stacked[:, :dim], stacked[:, dim], dim)
+
+    return fold
+
+
+def _run_sums(key: str, dim: int):
+    """Arrow kernel for rows sorted by key: one weighted sum per run of a key.
+
+    The open run is carried across batch boundaries, so a task holds at most
+    one key's sum at a time; a key split between tasks yields one partial
+    per task.
+    """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key, open_sum, open_total = None, None, 0.0
         for batch in batches:
-            rows = batch.num_rows
-            if rows == 0:
+            if batch.num_rows == 0:
                 continue
-            keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            weights = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
-            X = _matrix(batch.column(2), rows, dim) * weights[:, None]
-            order = np.argsort(keys, kind="stable")
-            sorted_keys = keys[order]
-            starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
-            sums = np.add.reduceat(X[order], starts, axis=0)
-            totals = np.add.reduceat(weights[order], starts)
-            cells = np.concatenate([sums, totals[:, None]], axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(sorted_keys[starts], pa.int64()),
-                    pa.FixedSizeListArray.from_arrays(pa.array(cells.ravel(), pa.float64()), dim + 1).cast(
-                        pa.list_(pa.float64())
-                    ),
-                ],
-                names=[key, "_s"],
-            )
+            keys, sums, totals = _fold_batch(batch, dim)
+            if open_key is not None and keys[0] == open_key:
+                sums[0] += open_sum
+                totals[0] += open_total
+            elif open_key is not None:
+                yield _emit(key, np.array([open_key]), open_sum[None, :], np.array([open_total]), dim)
+            if len(keys) > 1:
+                yield _emit(key, keys[:-1], sums[:-1], totals[:-1], dim)
+            open_key, open_sum, open_total = int(keys[-1]), sums[-1].copy(), float(totals[-1])
+        if open_key is not None:
+            yield _emit(key, np.array([open_key]), open_sum[None, :], np.array([open_total]), dim)
 
     return fold
 
@@ -75,29 +121,51 @@ def mean_vectors(
     dim: int,
     count_col: str | None = None,
     weight_col: str | None = None,
+    per_row_keys: bool = False,
+    order_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """``(key, vector[, count])``: element-wise (weighted) mean of ``vector`` per ``key``.
 
-    Each task first folds its Arrow batches into one weighted sum per key
-    with NumPy (a map-side combine touching every vector entry once). The
-    partial sums, with the weight as one extra entry, are then merged as
-    ``(key, dimension)`` cells: a narrow sum that Spark combines map-side,
-    followed by reassembling exactly ``dim + 1`` cells per key. A key holding
-    a third of all rows therefore never gathers more than ``dim + 1`` values
-    in one place. ``count`` is the total weight (the row count if unweighted).
+    Each task first folds its rows into weighted sums with NumPy over Arrow
+    batches, a map-side combine that touches every vector entry once.
+
+    * Few keys (the default, e.g. cluster centres): a task keeps one sum per
+      key and emits them at its end. The partial sums, with the weight as one
+      extra entry, are merged as ``(key, dimension)`` cells: a narrow sum
+      Spark combines map-side, then exactly ``dim + 1`` cells per key are
+      reassembled. A key holding a third of all rows never gathers more than
+      ``dim + 1`` values in one place.
+    * ``per_row_keys`` (e.g. one key per article, rows already grouped by key
+      within partitions): the task sums each run of a key as it streams past,
+      holding one key at a time, and the few partials of a key are merged in
+      one small group. ``order_cols`` fix the summation order inside a key.
+    ``count`` is the total weight.
     """
     weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
-    partial = rows.select(F.col(key).cast("bigint").alias(key), weight.alias("_w"), "vector").mapInArrow(
-        _partial_sums(key, dim), f"{key} bigint, _s array<double>"
-    )
-    cells = partial.select(key, F.posexplode("_s").alias("_d", "_v"))
-    summed = cells.groupBy(key, "_d").agg(F.sum("_v").alias("_v"))
-    whole = summed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_d", "_v"))).alias("_c"))
-    total = F.col("_c")[dim]["_v"]
-    cols = [
-        key,
-        F.transform(F.slice("_c", 1, dim), lambda c: c["_v"] / total).alias("vector"),
-    ]
+    schema = f"{key} bigint, _s array<double>"
+    if per_row_keys:
+        narrow = rows.sortWithinPartitions(key, *order_cols).select(
+            F.col(key).cast("bigint").alias(key), weight.alias("_w"), "vector"
+        )
+        partial = narrow.mapInArrow(_run_sums(key, dim), schema)
+        whole = partial.groupBy(key).agg(F.collect_list("_s").alias("_p")).select(
+            key,
+            F.aggregate(
+                F.slice("_p", F.lit(2), F.size("_p")),
+                F.col("_p")[0],
+                lambda acc, part: F.zip_with(acc, part, lambda a, b: a + b),
+            ).alias("_t"),
+        )
+        total = F.col("_t")[dim]
+        cols = [key, F.transform(F.slice("_t", 1, dim), lambda v: v / total).alias("vector")]
+    else:
+        narrow = rows.select(F.col(key).cast("bigint").alias(key), weight.alias("_w"), "vector")
+        partial = narrow.mapInArrow(_task_sums(key, dim), schema)
+        cells = partial.select(key, F.posexplode("_s").alias("_d", "_v"))
+        summed = cells.groupBy(key, "_d").agg(F.sum("_v").alias("_v"))
+        whole = summed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_d", "_v"))).alias("_c"))
+        total = F.col("_c")[dim]["_v"]
+        cols = [key, F.transform(F.slice("_c", 1, dim), lambda c: c["_v"] / total).alias("vector")]
     if count_col:
         cols.append(total.cast("bigint").alias(count_col))
     return whole.select(*cols)
@@ -111,15 +179,16 @@ def doc_vectors(words: DataFrame, model: DataFrame, dim: int) -> DataFrame:
     article meets its vector once and weighs in by its count.
     """
     counts = words.groupBy("id", "word").agg(F.count(F.lit(1)).alias("_count"))
+    # Summing in word order (a local sort, no shuffle) makes identical
+    # bodies give bit-identical vectors.
     joined = lookup_join(
         counts,
         model.select("word", "vector"),
         "word",
         how="inner",
         max_broadcast_rows=MODEL_BROADCAST_ROWS,
-        salt_source=F.xxhash64("id"),
     )
-    return mean_vectors(joined, "id", dim, weight_col="_count")
+    return mean_vectors(joined, "id", dim, weight_col="_count", per_row_keys=True, order_cols=("word",))
 
 
 def model_coverage(pages: DataFrame, words: DataFrame, model: DataFrame) -> DataFrame:
@@ -131,7 +200,7 @@ def model_coverage(pages: DataFrame, words: DataFrame, model: DataFrame) -> Data
     """
     vocab = model.select("word", F.lit(1).alias("_known"))
     flagged = lookup_join(
-        words, vocab, "word", how="left", max_broadcast_rows=5_000_000, salt_source=F.col("token_no")
+        words, vocab, "word", how="left", max_broadcast_rows=5_000_000
     )
     counts = flagged.groupBy("id").agg(
         F.count(F.lit(1)).alias("kept"), F.count("_known").alias("known")

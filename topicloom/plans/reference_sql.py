@@ -280,3 +280,87 @@ WITH d AS ({WORKING_SET_DOCS})
 SELECT a.id AS id_a, b.id AS id_b, list_distance(a.vector, b.vector) AS distance
 FROM d a JOIN d b ON a.id < b.id
 """
+
+
+def _labels_of(docs: str, centres: str) -> str:
+    """Labels of every document; -1 when there are no centres."""
+    return f"""
+SELECT d.id, coalesce(n.center, -1) AS center
+FROM ({docs}) d LEFT JOIN ({nearest_of(docs, centres)}) n ON d.id = n.id
+"""
+
+
+def clustering_rounds(docs: str, first_centres: str, rounds: int = 12, rule: str = "nearest") -> str:
+    """``(round, id, center)`` for rounds 1..``rounds``, unrolled as CTEs.
+
+    ``docs`` has ``(id, vector)``; ``first_centres`` has the seed ``id`` column.
+    """
+    ctes = [f"d AS MATERIALIZED ({docs})",
+            f"l1 AS MATERIALIZED ({_labels_of('SELECT * FROM d', centres_from_ids('SELECT * FROM d', first_centres))})"]
+    for r in range(2, rounds + 1):
+        p = r - 1
+        ctes.append(f"""m{p} AS MATERIALIZED (
+  WITH e AS (
+    SELECT l.center, unnest(generate_series(1, len(d.vector))) AS dim, d.vector
+    FROM l{p} l JOIN d ON l.id = d.id
+  ), c AS (SELECT center, dim, avg(vector[dim]) AS value FROM e GROUP BY center, dim)
+  SELECT center, list(value ORDER BY dim) AS vector FROM c GROUP BY center
+)""")
+        if rule == "nearest":
+            pick = f"""
+  SELECT id FROM (
+    SELECT l.center, d.id,
+           row_number() OVER (PARTITION BY l.center
+                              ORDER BY round(list_distance(d.vector, m.vector), 9), d.id) AS rk
+    FROM l{p} l JOIN d ON l.id = d.id JOIN m{p} m ON m.center = l.center
+  ) WHERE rk = 1"""
+        else:
+            pick = f"""
+  SELECT max(d.id) AS id
+  FROM l{p} l JOIN d ON l.id = d.id JOIN m{p} m ON m.center = l.center
+  WHERE round(list_distance(d.vector, m.vector), 9) > 0
+  GROUP BY l.center"""
+        ctes.append(f"c{r} AS MATERIALIZED ({pick}\n)")
+        ctes.append(
+            f"l{r} AS MATERIALIZED ({_labels_of('SELECT * FROM d', centres_from_ids('SELECT * FROM d', f'SELECT id FROM c{r}'))})"
+        )
+    union = "\nUNION ALL\n".join(
+        f"SELECT CAST({r} AS INTEGER) AS round, id, center FROM l{r}" for r in range(1, rounds + 1)
+    )
+    return "WITH " + ",\n".join(ctes) + "\n" + union
+
+
+def final_labels(docs: str, first_centres: str, rounds: int = 12, rule: str = "nearest") -> str:
+    return f"SELECT id, center FROM ({clustering_rounds(docs, first_centres, rounds, rule)}) WHERE round = {rounds}"
+
+
+def _seeds(docs: str) -> str:
+    return f"SELECT DISTINCT id FROM ({seeded_draws(docs)})"
+
+
+CLUSTER_ROUNDS = clustering_rounds(WORKING_SET_DOCS, _seeds(WORKING_SET_DOCS))
+CLUSTER_DOCUMENTS = final_labels(WORKING_SET_DOCS, _seeds(WORKING_SET_DOCS))
+CLUSTER_DOCUMENTS_LITERAL = final_labels(WORKING_SET_DOCS, _seeds(WORKING_SET_DOCS), rule="last_nonzero")
+CLUSTER_DISTINCT_SEEDS = final_labels(WORKING_SET_DOCS, f"SELECT id FROM ({distinct_draws(WORKING_SET_DOCS)})")
+CLUSTER_MEMBERSHIP = f"""
+SELECT center, list(id ORDER BY id) AS members, CAST(count(*) AS BIGINT) AS size
+FROM ({CLUSTER_DOCUMENTS}) GROUP BY center
+"""
+CLUSTER_ALL_ARTICLES = final_labels(CORPUS_DOCS, _seeds(CORPUS_DOCS))
+ASSIGN_ALL_ARTICLES = nearest_of(
+    CORPUS_DOCS,
+    centres_from_ids(WORKING_SET_DOCS, f"SELECT DISTINCT center AS id FROM ({CLUSTER_DOCUMENTS})"),
+)
+
+# Embeddings as vectors: cast to double, invalid rows left out.
+EMBEDDING_DOCS = """
+SELECT vec_id AS id, CAST(embedding AS DOUBLE[]) AS vector FROM embeddings
+WHERE embedding IS NOT NULL AND len(embedding) = 64
+  AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+CLUSTER_VECTORS = f"""
+SELECT id AS vec_id, center FROM ({final_labels(EMBEDDING_DOCS, _seeds(EMBEDDING_DOCS))})
+"""
+CLUSTER_LITERAL_UPDATE = f"""
+SELECT id AS vec_id, center FROM ({final_labels(EMBEDDING_DOCS, _seeds(EMBEDDING_DOCS), rule="last_nonzero")})
+"""
