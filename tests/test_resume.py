@@ -15,5 +15,7 @@ def test_stopped_run_resumes_with_same_result(spark, scratch):
     cluster(docs, seeds, 3, rounds=3, state_dir=state)
     stored = sorted(os.listdir(state))
     assert stored[:3] == ["round=01", "round=02", "round=03"]
+    # A run stopped while writing round 4 leaves an unfinished attempt behind.
+    os.makedirs(f"{state}/round=04/attempt=stopped/_temporary")
     resumed = cluster(docs, seeds, 3, rounds=8, state_dir=state)
     assert {r["id"]: r["center"] for r in resumed.labels.collect()} == whole

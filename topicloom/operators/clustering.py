@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -115,26 +116,50 @@ def membership(labels: DataFrame) -> DataFrame:
     ).select("center", "members", F.col("size").cast("bigint").alias("size"))
 
 
+def _round_dir(state_dir: str, r: int) -> str:
+    return posixpath.join(state_dir, f"round={r:02d}")
+
+
+def _finished_attempt(spark, state_dir: str, r: int) -> str | None:
+    base = _round_dir(state_dir, r)
+    for name in fs.list_subfolders(spark, base):
+        path = posixpath.join(base, name)
+        if name.startswith("attempt=") and fs.is_finished(spark, path):
+            return path
+    return None
+
+
 def _store_round(spark, state_dir: str, r: int, ids: np.ndarray, vecs: np.ndarray) -> None:
+    """Store round ``r``'s centres in a new attempt folder (write-once).
+
+    An attempt stopped part-way has no ``_SUCCESS`` and is ignored; nothing
+    is ever overwritten or deleted.
+    """
+    if _finished_attempt(spark, state_dir, r):
+        return
     rows = [(int(i), [float(x) for x in v]) for i, v in zip(ids, vecs)]
     df = spark.createDataFrame(rows, "id bigint, vector array<double>").coalesce(1)
-    df.write.mode("errorifexists").parquet(posixpath.join(state_dir, f"round={r:02d}"))
+    attempt = posixpath.join(_round_dir(state_dir, r), f"attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(attempt)
 
 
 def _resume(spark, state_dir: str, dim: int, rounds: int):
-    done = [
-        name for name in fs.list_subfolders(spark, state_dir)
-        if name.startswith("round=") and fs.is_finished(spark, posixpath.join(state_dir, name))
-    ]
-    done = [n for n in done if int(n.split("=")[1]) <= rounds]
-    if not done:
-        return 0, None
-    last = max(done, key=lambda n: int(n.split("=")[1]))
-    rows = spark.read.parquet(posixpath.join(state_dir, last)).collect()
-    rows.sort(key=lambda r: r["id"])
-    ids = np.array([r["id"] for r in rows], dtype=np.int64)
-    vecs = np.array([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
-    return int(last.split("=")[1]), (ids, vecs)
+    """The last finished round at most ``rounds`` and its centres, if any."""
+    numbers = sorted(
+        (int(name.split("=")[1]) for name in fs.list_subfolders(spark, state_dir) if name.startswith("round=")),
+        reverse=True,
+    )
+    for r in numbers:
+        if r > rounds:
+            continue
+        attempt = _finished_attempt(spark, state_dir, r)
+        if attempt:
+            rows = spark.read.parquet(attempt).collect()
+            rows.sort(key=lambda row: row["id"])
+            ids = np.array([row["id"] for row in rows], dtype=np.int64)
+            vecs = np.array([row["vector"] for row in rows], dtype=np.float64).reshape(len(rows), dim)
+            return r, (ids, vecs)
+    return 0, None
 
 
 def cluster(
@@ -202,8 +227,9 @@ def cluster(
                         )
                     )
             if state_dir:
-                for later in range(r, rounds + 1):
-                    _store_round(spark, state_dir, later, c_ids, c_vecs)
+                # The centres no longer change: storing them as the last round
+                # lets a resumed run go straight to the final assignment.
+                _store_round(spark, state_dir, rounds, c_ids, c_vecs)
             r = rounds
             labelled = assign_centres(docs, c_ids, c_vecs, dim, decimals)
             break
