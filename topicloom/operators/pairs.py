@@ -10,10 +10,11 @@ document pairs are formed outside the group that reports them.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.assign import _matrix
 from topicloom.operators.selection import _global_rank
 
 DEFAULT_BLOCK = 512
@@ -37,19 +38,22 @@ def pairwise_distances(docs: DataFrame, dim: int, block_size: int = DEFAULT_BLOC
         "vector",
     )
 
-    def block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo = int(pdf["_lo"].iloc[0])
-        hi = int(pdf["_hi"].iloc[0])
-        left = pdf[pdf["_block"] == lo].sort_values("id")
-        a_ids = left["id"].to_numpy(np.int64)
-        A = np.stack(left["vector"].to_numpy()).astype(np.float64).reshape(len(left), dim)
+    def block_pairs(table: pa.Table) -> pa.Table:
+        lo = table.column("_lo")[0].as_py()
+        hi = table.column("_hi")[0].as_py()
+        blocks = table.column("_block").to_numpy()
+        ids = table.column("id").to_numpy()
+        vectors = _matrix(table.column("vector").combine_chunks(), table.num_rows, dim)
+        left = np.flatnonzero(blocks == lo)
+        left = left[np.argsort(ids[left], kind="stable")]
+        a_ids, A = ids[left], vectors[left]
         if lo == hi:
             i, j = np.triu_indices(len(left), k=1)
             b_ids, B = a_ids, A
         else:
-            right = pdf[pdf["_block"] == hi].sort_values("id")
-            b_ids = right["id"].to_numpy(np.int64)
-            B = np.stack(right["vector"].to_numpy()).astype(np.float64).reshape(len(right), dim)
+            right = np.flatnonzero(blocks == hi)
+            right = right[np.argsort(ids[right], kind="stable")]
+            b_ids, B = ids[right], vectors[right]
             i, j = np.meshgrid(np.arange(len(left)), np.arange(len(right)), indexing="ij")
             i, j = i.ravel(), j.ravel()
         out_d = np.empty(len(i))
@@ -57,6 +61,9 @@ def pairwise_distances(docs: DataFrame, dim: int, block_size: int = DEFAULT_BLOC
         for s in range(0, len(i), step):
             diff = A[i[s : s + step]] - B[j[s : s + step]]
             out_d[s : s + step] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-        return pd.DataFrame({"id_a": a_ids[i], "id_b": b_ids[j], "distance": out_d})
+        return pa.table(
+            {"id_a": pa.array(a_ids[i], pa.int64()), "id_b": pa.array(b_ids[j], pa.int64()),
+             "distance": pa.array(out_d, pa.float64())}
+        )
 
-    return fanned.groupBy("_lo", "_hi").applyInPandas(block_pairs, empty)
+    return fanned.groupBy("_lo", "_hi").applyInArrow(block_pairs, empty)
