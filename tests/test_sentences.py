@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import duck, mismatches
 from topicloom.operators.sentences import count_sentences, filter_sentence_length, split_sentences
@@ -58,4 +57,3 @@ def test_sentences_match_sql(spark, data_dir, folder):
 def test_split_is_narrow(spark, data_dir):
     plan = text_jobs.split_sentences(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
-    assert F is not None

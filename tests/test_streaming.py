@@ -49,7 +49,6 @@ def test_streams_resume_without_loss_or_repeats(spark, data_dir, scratch):
 def test_assign_stream_keeps_its_centres(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     lex, model = lexicon(spark, tables), stored_model(spark, tables)
-    centres = model.limit(0)
     calls = []
 
     def make():
@@ -62,4 +61,3 @@ def test_assign_stream_keeps_its_centres(spark, data_dir, scratch):
     assert calls == [1]
     assert {r["center"] for r in out.collect()} == {0}
     assert again.count() == out.count()
-    assert centres.count() == 0

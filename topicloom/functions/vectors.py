@@ -19,18 +19,3 @@ def squared_distance(a: Column | str, b: Column | str) -> Column:
 def euclidean_distance(a: Column | str, b: Column | str) -> Column:
     """Euclidean (L2) distance; smaller is closer, equal vectors give 0."""
     return F.sqrt(squared_distance(a, b))
-
-
-def vector_mean_columns(vector: Column | str, dim: int) -> list[Column]:
-    """One ``avg`` aggregate per dimension (sum, then divide by count).
-
-    Each is partially aggregated map-side, so a group's state stays at
-    ``dim`` doubles however many rows it has.
-    """
-    v = _col(vector)
-    return [F.avg(v[i]).alias(f"_m{i}") for i in range(dim)]
-
-
-def assemble(prefix: str, dim: int) -> Column:
-    """Rebuild an array from ``prefix0 .. prefix{dim-1}`` columns."""
-    return F.array(*[F.col(f"{prefix}{i}") for i in range(dim)])

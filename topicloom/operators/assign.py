@@ -35,7 +35,8 @@ def valid_vectors(df: DataFrame, dim: int, col: str = "vector") -> DataFrame:
     return df.where(v.isNotNull() & (F.size(v) == dim) & ~bad)
 
 
-def _matrix(column: pa.Array, rows: int, dim: int) -> np.ndarray:
+def vector_matrix(column: pa.Array, rows: int, dim: int) -> np.ndarray:
+    """An Arrow list column of ``rows`` vectors of length ``dim`` as a matrix."""
     if rows == 0:
         return np.zeros((0, dim))
     flat = column.flatten().to_numpy(zero_copy_only=False)
@@ -121,7 +122,7 @@ def assign_centres(
                 centre = np.full(rows, NO_CENTRE, dtype=np.int64)
                 distance = pa.nulls(rows, pa.float64())
             else:
-                X = _matrix(vec, rows, dim)
+                X = vector_matrix(vec, rows, dim)
                 j, d = nearest(X, C, decimals, exact)
                 centre = c_ids[j]
                 distance = pa.array(d, pa.float64())
@@ -159,7 +160,7 @@ def distance_to_group_mean(
             rows = batch.num_rows
             if rows == 0:
                 continue
-            X = _matrix(batch.column(1), rows, dim)
+            X = vector_matrix(batch.column(1), rows, dim)
             centre = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
             idx = np.searchsorted(m_ids, centre)
             diff = X - M[idx]

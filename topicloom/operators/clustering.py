@@ -199,13 +199,13 @@ def cluster(
             _store_round(spark, state_dir, 1, c_ids, c_vecs)
     else:
         c_ids, c_vecs = state
-    run = ClusterRun(labels=None)  # type: ignore[arg-type]
+    round_labels: list[DataFrame] = []
     history: list[list[int]] = [c_ids.tolist()]
     r = start
     while True:
         labelled = assign_centres(docs, c_ids, c_vecs, dim, decimals)
         if keep_rounds:
-            run.round_labels.append(labelled.select(F.lit(r).alias("round"), "id", "center"))
+            round_labels.append(labelled.select(F.lit(r).alias("round"), "id", "center"))
         if r >= rounds:
             break
         labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
@@ -221,7 +221,7 @@ def cluster(
             log.info("centres unchanged after round %d; later rounds repeat it", r - 1)
             if keep_rounds:
                 for later in range(r, rounds + 1):
-                    run.round_labels.append(
+                    round_labels.append(
                         assign_centres(docs, c_ids, c_vecs, dim, decimals).select(
                             F.lit(later).alias("round"), "id", "center"
                         )
@@ -240,6 +240,4 @@ def cluster(
         if state_dir:
             _store_round(spark, state_dir, r, c_ids, c_vecs)
         log.info("round %d: %d centres", r, len(c_ids))
-    run.labels = labelled.select("id", "center")
-    run.centres = history
-    return run
+    return ClusterRun(labels=labelled.select("id", "center"), centres=history, round_labels=round_labels)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.assign import _matrix
+from topicloom.operators.assign import vector_matrix
 from topicloom.operators.selection import _global_rank
 
 DEFAULT_BLOCK = 512
@@ -43,7 +43,7 @@ def pairwise_distances(docs: DataFrame, dim: int, block_size: int = DEFAULT_BLOC
         hi = table.column("_hi")[0].as_py()
         blocks = table.column("_block").to_numpy()
         ids = table.column("id").to_numpy()
-        vectors = _matrix(table.column("vector").combine_chunks(), table.num_rows, dim)
+        vectors = vector_matrix(table.column("vector").combine_chunks(), table.num_rows, dim)
         left = np.flatnonzero(blocks == lo)
         left = left[np.argsort(ids[left], kind="stable")]
         a_ids, A = ids[left], vectors[left]

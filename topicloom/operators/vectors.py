@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.assign import _matrix
+from topicloom.operators.assign import vector_matrix
 from topicloom.operators.joins import lookup_join
 
 # Models up to this many words are broadcast (200 doubles each, ~1.7 kB).
@@ -44,7 +44,7 @@ def _fold_batch(batch: pa.RecordBatch, dim: int):
     rows = batch.num_rows
     keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
     weights = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
-    X = _matrix(batch.column(2), rows, dim) * weights[:, None]
+    X = vector_matrix(batch.column(2), rows, dim) * weights[:, None]
     order = np.argsort(keys, kind="stable")
     sorted_keys = keys[order]
     starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
