@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -106,10 +107,19 @@ def stream_stage_counts(spark, source, lexicon, model, dim=MODEL_DIM, state_dir=
 
 
 def fixed_centres(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
-    """Centres stored once in ``folder``; ``make`` runs only if none are stored."""
-    if not fs.is_finished(spark, folder):
-        make().write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    """Centres stored once below ``folder``; ``make`` runs only if none are stored.
+
+    Each attempt writes a new ``attempt=<id>`` folder; the first committed one
+    (with ``_SUCCESS``) is used, so a start stopped while storing them simply
+    stores them again.
+    """
+    for name in fs.list_subfolders(spark, folder):
+        path = posixpath.join(folder, name)
+        if name.startswith("attempt=") and fs.is_finished(spark, path):
+            return spark.read.parquet(path)
+    attempt = posixpath.join(folder, f"attempt={uuid.uuid4().hex}")
+    make().write.mode("errorifexists").parquet(attempt)
+    return spark.read.parquet(attempt)
 
 
 def stream_assign_centers(
