@@ -22,26 +22,36 @@ def rank_by_date(pages: DataFrame) -> DataFrame:
     """``(id, rank)``: 1-based position of every article by date, then id.
 
     The ranking is distributed: rows are range-partitioned on ``(date, id)``,
-    numbered inside each partition, and shifted by the sizes of the earlier
-    partitions, so no single task sees every row.
+    numbered inside each sorted partition, and shifted by the sizes of the
+    earlier partitions, so no single task sees every row.
     """
     keyed = pages.select("id", "date")
     return _global_rank(keyed, ["date", "id"]).select("id", "rank")
 
 
 def _global_rank(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``rank``: the 1-based position of each row in ``order`` (a total order).
+
+    Rows are range-partitioned and sorted inside each partition; a row's
+    position inside its partition comes from ``monotonically_increasing_id``
+    (consecutive within a partition), and the sizes of the earlier partitions
+    (one small row per partition) give its offset. One shuffle, no Python.
+    """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(within))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    )
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    return local.join(F.broadcast(offsets), "_part").withColumn(
-        "rank", (F.col("_local") + F.col("_offset")).cast("bigint")
+    return ranged.join(F.broadcast(offsets), "_part").withColumn(
+        "rank", (F.col("_local") + F.col("_offset") + 1).cast("bigint")
     ).drop("_part", "_local", "_offset")
 
 

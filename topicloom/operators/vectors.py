@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.assign import vector_matrix
+from topicloom.functions.text import letter_runs
 from topicloom.operators.joins import lookup_join
+from topicloom.operators.tokens import content_word_condition, tag_tokens
 
 # Models up to this many words are broadcast (200 doubles each, ~1.7 kB).
 MODEL_BROADCAST_ROWS = 200_000
@@ -191,23 +193,24 @@ def doc_vectors(words: DataFrame, model: DataFrame, dim: int) -> DataFrame:
     return mean_vectors(joined, "id", dim, weight_col="_count", per_row_keys=True, order_cols=("word",))
 
 
-def model_coverage(pages: DataFrame, words: DataFrame, model: DataFrame) -> DataFrame:
-    """``(id, kept, known)`` per article with a body.
+def model_coverage(pages: DataFrame, lexicon: DataFrame, model: DataFrame) -> DataFrame:
+    """``(id, kept, known)`` per article with a body, in one pass.
 
     ``kept`` counts content-word occurrences and ``known`` those whose word
     the model holds; an article has a document vector exactly when
-    ``known > 0``.
+    ``known > 0``. Bodies are partitioned by id once; an article without
+    tokens keeps its row through an outer explode, so no join back to the
+    article table is needed.
     """
+    base = pages.where(F.col("body").isNotNull()).select("id", "body").repartition("id")
+    tokens = base.select("id", F.posexplode_outer(letter_runs(F.col("body"))).alias("token_no", "surface"))
+    tagged = tag_tokens(tokens, lexicon)
     vocab = model.select("word", F.lit(1).alias("_known"))
     flagged = lookup_join(
-        words, vocab, "word", how="left", max_broadcast_rows=5_000_000
+        tagged.withColumn("word", F.col("lemma")), vocab, "word", how="left", max_broadcast_rows=5_000_000
     )
-    counts = flagged.groupBy("id").agg(
-        F.count(F.lit(1)).alias("kept"), F.count("_known").alias("known")
-    )
-    with_body = pages.where(F.col("body").isNotNull()).select("id")
-    return with_body.join(counts, "id", "left").select(
-        "id",
-        F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"),
-        F.coalesce("known", F.lit(0)).cast("bigint").alias("known"),
+    content = F.col("surface").isNotNull() & content_word_condition()
+    return flagged.groupBy("id").agg(
+        F.count(F.when(content, 1)).cast("bigint").alias("kept"),
+        F.count(F.when(content & F.col("_known").isNotNull(), 1)).cast("bigint").alias("known"),
     )
