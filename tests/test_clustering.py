@@ -112,6 +112,7 @@ def test_no_document_is_nearer_another_centre(spark, data_dir):
     ("nearest_center", R.NEAREST_CENTER), ("cluster_means", R.CLUSTER_MEANS),
     ("cluster_representatives", R.CLUSTER_REPRESENTATIVES), ("cluster_step", R.CLUSTER_STEP),
     ("stage_counts", R.STAGE_COUNTS), ("euclidean_distance", R.EUCLIDEAN_DISTANCE),
+    ("cluster_quality", R.CLUSTER_QUALITY), ("cluster_top_terms", R.CLUSTER_TOP_TERMS),
 ])
 def test_cluster_jobs_match_sql(spark, data_dir, name, sql):
     tables = f"{data_dir}/sf0.001"

@@ -104,11 +104,40 @@ class ClusterRun:
     labels: DataFrame
     centres: list[list[int]] = field(default_factory=list)
     round_labels: list[DataFrame] = field(default_factory=list)
+    distances: DataFrame | None = None
 
     def membership(self) -> DataFrame:
         return membership(self.labels)
 
 
+def cluster_quality(distances: DataFrame) -> DataFrame:
+    """``(center, size, mean_distance, max_distance)`` from final assignments.
+
+    A partial aggregate per cluster, so a cluster holding a third of all
+    documents costs one partial row per task.
+    """
+    return distances.groupBy("center").agg(
+        F.count(F.lit(1)).cast("bigint").alias("size"),
+        F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+    )
+
+
+def top_terms(labels: DataFrame, tf: DataFrame, k: int = 10) -> DataFrame:
+    """``(center, rank, word, weight)``: the ``k`` words with the largest summed
+    term frequency over each cluster's members, ties to the smaller word.
+
+    Term frequencies are summed per (cluster, word) with a map-side combine;
+    the ranking window then sees one row per distinct word of a cluster.
+    """
+    from pyspark.sql import Window
+
+    weights = tf.join(labels, "id").groupBy("center", "word").agg(F.sum("tf").alias("weight"))
+    order = Window.partitionBy("center").orderBy(F.col("weight").desc(), F.col("word").asc())
+    ranked = weights.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("center", F.col("rank").cast("int").alias("rank"), "word", "weight")
+
+
 def membership(labels: DataFrame) -> DataFrame:
     """``(center, members, size)``: ascending member ids of every cluster."""
     return labels.groupBy("center").agg(
@@ -240,4 +269,9 @@ def cluster(
         if state_dir:
             _store_round(spark, state_dir, r, c_ids, c_vecs)
         log.info("round %d: %d centres", r, len(c_ids))
-    return ClusterRun(labels=labelled.select("id", "center"), centres=history, round_labels=round_labels)
+    return ClusterRun(
+        labels=labelled.select("id", "center"),
+        centres=history,
+        round_labels=round_labels,
+        distances=labelled.select("id", "center", "distance"),
+    )

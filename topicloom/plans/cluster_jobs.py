@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from topicloom.operators import tokens
 from topicloom.operators import vectors as vec
 from topicloom.operators.assign import assign_centres, valid_vectors
+from topicloom.operators import terms
 from topicloom.operators.clustering import (
     DEFAULT_ROUNDS,
+    cluster_quality as quality_of,
+    top_terms,
     cluster,
     fetch_vectors,
     group_means,
@@ -367,3 +370,20 @@ def final_centres(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     run, docs = cluster_working_set(spark, tables_dir, report=None, **params)
     ids = sorted({int(r["center"]) for r in run.labels.select("center").distinct().collect()})
     return docs.where(id_in([i for i in ids if i >= 0])).select("id", "vector")
+
+
+def cluster_top_terms(spark: SparkSession, tables_dir: str, k: int = 10, **params) -> DataFrame:
+    """``(center, rank, word, weight)``: the words naming each final cluster.
+
+    ``weight`` is the word's term frequency summed over the cluster's members.
+    """
+    run, _ = cluster_working_set(spark, tables_dir, report=None, **params)
+    sample = load_sample(spark, sample_table(spark, tables_dir)).select("id", "body")
+    tf = terms.term_frequency(tokens.doc_words(sample, lexicon(spark, tables_dir), co_partition=True))
+    return top_terms(run.labels, tf, k)
+
+
+def cluster_quality(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """``(center, size, mean_distance, max_distance)`` of every final cluster."""
+    run, _ = cluster_working_set(spark, tables_dir, report=None, **params)
+    return quality_of(run.distances)

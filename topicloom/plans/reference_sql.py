@@ -364,3 +364,21 @@ SELECT id AS vec_id, center FROM ({final_labels(EMBEDDING_DOCS, _seeds(EMBEDDING
 CLUSTER_LITERAL_UPDATE = f"""
 SELECT id AS vec_id, center FROM ({final_labels(EMBEDDING_DOCS, _seeds(EMBEDDING_DOCS), rule="last_nonzero")})
 """
+
+CLUSTER_QUALITY = f"""
+WITH l AS ({CLUSTER_DOCUMENTS}), d AS ({WORKING_SET_DOCS}),
+x AS (
+  SELECT l.center, list_distance(a.vector, c.vector) AS distance
+  FROM l JOIN d a ON a.id = l.id JOIN d c ON c.id = l.center
+)
+SELECT center, CAST(count(*) AS BIGINT) AS size, avg(distance) AS mean_distance, max(distance) AS max_distance
+FROM x GROUP BY center
+"""
+
+CLUSTER_TOP_TERMS = f"""
+WITH l AS ({CLUSTER_DOCUMENTS}),
+tf AS ({TERM_FREQUENCY.replace("FROM articles WHERE body IS NOT NULL", f"FROM ({BUILD_SAMPLE}) WHERE body IS NOT NULL")}),
+w AS (SELECT l.center, tf.word, sum(tf.tf) AS weight FROM tf JOIN l ON tf.id = l.id GROUP BY l.center, tf.word),
+r AS (SELECT *, row_number() OVER (PARTITION BY center ORDER BY weight DESC, word) AS rank FROM w)
+SELECT center, CAST(rank AS INTEGER) AS rank, word, weight FROM r WHERE rank <= 10
+"""
