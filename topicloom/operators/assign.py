@@ -140,6 +140,26 @@ def assign_centres(
     return docs.select(id_col, "vector").mapInArrow(label, schema)
 
 
+def _best_rows(centre, ids, d, r, keep):
+    """Indices of the best row per centre of one batch under ``keep``."""
+    if keep == "nearest":
+        order = np.lexsort((ids, r, centre))
+    else:
+        eligible = np.flatnonzero(r > 0)
+        order = eligible[np.lexsort((-ids[eligible], centre[eligible]))]
+    if len(order) == 0:
+        return order
+    c = centre[order]
+    return order[np.r_[True, c[1:] != c[:-1]]]
+
+
+def _better(a: tuple, b: tuple, keep: str) -> bool:
+    """Is candidate ``a`` = (id, distance, rounded) better than ``b``?"""
+    if keep == "nearest":
+        return (a[2], a[0]) < (b[2], b[0])
+    return a[0] > b[0]
+
+
 def distance_to_group_mean(
     labelled: DataFrame,
     mean_ids: np.ndarray,
@@ -147,32 +167,54 @@ def distance_to_group_mean(
     dim: int,
     decimals: int = 9,
     id_col: str = "id",
+    keep: str | None = None,
 ) -> DataFrame:
-    """``(center, id, distance, rounded)``: each member's distance to its group mean."""
+    """``(center, id, distance, rounded)``: members' distances to their group mean.
+
+    With ``keep`` (``nearest`` or ``last_nonzero``) each task returns only
+    its best candidate per group: the smallest ``(rounded, id)``, or the
+    highest id with ``rounded > 0``. That map-side pick leaves at most one row
+    per group and task for the final choice.
+    """
     order = np.argsort(mean_ids, kind="stable")
     ids_sorted = np.asarray(mean_ids, dtype=np.int64)[order]
     matrix = np.asarray(means, dtype=np.float64).reshape(len(ids_sorted), dim)[order]
     shared = labelled.sparkSession.sparkContext.broadcast((ids_sorted, matrix))
+    names = ["center", id_col, "distance", "rounded"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m_ids, M = shared.value
+        best: dict[int, tuple] = {}
         for batch in batches:
             rows = batch.num_rows
             if rows == 0:
                 continue
             X = vector_matrix(batch.column(1), rows, dim)
+            doc_ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             centre = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            idx = np.searchsorted(m_ids, centre)
-            diff = X - M[idx]
+            diff = X - M[np.searchsorted(m_ids, centre)]
             d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+            r = np.round(d, decimals)
+            if keep is None:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(centre, pa.int64()), pa.array(doc_ids, pa.int64()),
+                     pa.array(d, pa.float64()), pa.array(r, pa.float64())],
+                    names=names,
+                )
+                continue
+            for i in _best_rows(centre, doc_ids, d, r, keep):
+                cand = (int(doc_ids[i]), float(d[i]), float(r[i]))
+                held = best.get(int(centre[i]))
+                if held is None or _better(cand, held, keep):
+                    best[int(centre[i])] = cand
+        if best:
+            keys = sorted(best)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(centre, pa.int64()),
-                    batch.column(0),
-                    pa.array(d, pa.float64()),
-                    pa.array(np.round(d, decimals), pa.float64()),
-                ],
-                names=["center", id_col, "distance", "rounded"],
+                [pa.array(keys, pa.int64()),
+                 pa.array([best[k][0] for k in keys], pa.int64()),
+                 pa.array([best[k][1] for k in keys], pa.float64()),
+                 pa.array([best[k][2] for k in keys], pa.float64())],
+                names=names,
             )
 
     schema = f"center bigint, {id_col} bigint, distance double, rounded double"

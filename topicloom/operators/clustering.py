@@ -11,8 +11,9 @@ relabels all documents against the new centres. Two centre updates exist:
                   ``decimals`` places, is above zero; a group with no such
                   member (a one-member group, or one of identical documents)
                   is dropped. Rounding keeps float noise in the mean (about
-                  1e-17) from deciding whether a member lies on it. With no centres left every label is -1, and the
-                  -1 group is updated like any other.
+                  1e-17) from deciding whether a member lies on it. With no
+                  centres left every label is -1, and the -1 group is updated
+                  like any other.
 
 Only the centres (at most the number of seeds) and the group means reach the
 driver between rounds. Document vectors are checkpointed once and reused by
@@ -75,26 +76,25 @@ def representatives(
     """``(center, representative, distance)``: each group's next centre.
 
     ``means`` holds one row per group (bounded by the centre count) and is
-    sent to the executors once; the choice is a partial ``min``/``max`` per
-    group, so a group holding a third of all documents stays cheap.
+    sent to the executors once. Each task picks its best member per group in
+    NumPy, so the final ``min``/``max`` per group sees at most one row per
+    group and task, however large a group is.
     """
     rows = means.select("center", "vector").collect()
     mean_ids = np.array([r["center"] for r in rows], dtype=np.int64)
     matrix = np.array([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
-    measured = distance_to_group_mean(labelled, mean_ids, matrix, dim, decimals)
+    if update not in UPDATES:
+        raise ValueError(f"update must be one of {UPDATES}")
+    measured = distance_to_group_mean(labelled, mean_ids, matrix, dim, decimals, keep=update)
     if update == "nearest":
         best = measured.groupBy("center").agg(F.min(F.struct("rounded", "id", "distance")).alias("b"))
         return best.select(
             "center", F.col("b.id").alias("representative"), F.col("b.distance").alias("distance")
         )
-    if update == "last_nonzero":
-        best = measured.where(F.col("rounded") > 0).groupBy("center").agg(
-            F.max(F.struct("id", "distance")).alias("b")
-        )
-        return best.select(
-            "center", F.col("b.id").alias("representative"), F.col("b.distance").alias("distance")
-        )
-    raise ValueError(f"update must be one of {UPDATES}")
+    best = measured.groupBy("center").agg(F.max(F.struct("id", "distance")).alias("b"))
+    return best.select(
+        "center", F.col("b.id").alias("representative"), F.col("b.distance").alias("distance")
+    )
 
 
 @dataclass
