@@ -160,3 +160,12 @@ def test_approximate_assignment_stays_within_slack(spark, data_dir):
     for r in got:
         assert r["distance"] <= 1.01 * exact[r["id"]] + 1e-9
         assert r["distance"] == pytest.approx(float(np.linalg.norm(vecs[r["id"]] - vecs[r["center"]])), abs=1e-12)
+
+
+def test_invalid_vectors_are_left_out(spark):
+    from topicloom.operators.assign import valid_vectors
+
+    rows = [(1, [1.0, 2.0]), (2, None), (3, [1.0, None]), (4, [float("nan"), 0.0]),
+            (5, [float("inf"), 0.0]), (6, [1.0]), (7, [0.0, -0.0])]
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    assert sorted(r["id"] for r in valid_vectors(df, 2).collect()) == [1, 7]

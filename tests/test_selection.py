@@ -53,3 +53,15 @@ def test_id_filter_reaches_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(id), LessThan(id,5000020000)]" in plan
     projected = text_jobs.page_project(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "urlhash" not in projected.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_schema_check_quarantines_whole_rows(spark, data_dir, scratch):
+    tables = f"{data_dir}/odd"
+    report = text_jobs.page_schema_check(spark, tables, quarantine=f"{scratch}/quarantine")
+    stored = spark.read.parquet(f"{scratch}/quarantine")
+    assert stored.count() == report.count() > 0
+    assert set(stored.columns) >= {"id", "url", "urlhash", "date", "title", "body", "paragraph", "null_columns"}
+    from topicloom.sources.pages import check_page_schema
+
+    complete, violations = check_page_schema(text_jobs.page_scan(spark, tables))
+    assert complete.count() + violations.count() == text_jobs.page_scan(spark, tables).count()
