@@ -85,3 +85,22 @@ def test_lexicon_is_broadcast_and_bodies_move_once(spark, data_dir):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_lookup_join_falls_back_to_a_shuffle_join(spark):
+    from topicloom.operators.joins import lookup_join
+
+    big = spark.createDataFrame([(i, f"w{i % 5}") for i in range(100)], "id long, word string")
+    small = spark.createDataFrame([(f"w{i}", i) for i in range(3)], "word string, v long")
+    broadcast = sorted(map(tuple, lookup_join(big, small, "word", how="left", max_broadcast_rows=10).collect()))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = lookup_join(big, small, "word", how="left", max_broadcast_rows=2)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(tuple, shuffled.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
+    assert rows == broadcast
+    assert sum(1 for r in rows if r[2] is None) == 40

@@ -63,3 +63,18 @@ def test_invalid_stored_vectors_are_rejected(spark, scratch):
 
     assert [r["word"] for r in unwrap_model(stored, 2).collect()] == ["ok"]
     assert sorted(r["word"] for r in invalid_vectors(stored, 2).collect()) == ["none", "null", "short"]
+
+
+def test_per_key_means_with_keys_spread_over_partitions(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    rows = [(int(k), float(w), rng.normal(size=3).tolist()) for k, w in zip(rng.integers(0, 40, 3000), rng.integers(1, 4, 3000))]
+    df = spark.createDataFrame(rows, "id long, w double, vector array<double>").repartition(7)
+    got = {r["id"]: (r["vector"], r["n"]) for r in
+           vec.mean_vectors(df, "id", 3, count_col="n", weight_col="w", per_row_keys=True).collect()}
+    for key in {r[0] for r in rows}:
+        ws = np.array([w for k, w, _ in rows if k == key])
+        xs = np.array([v for k, _, v in rows if k == key])
+        assert got[key][1] == int(ws.sum())
+        assert got[key][0] == pytest.approx((xs * ws[:, None]).sum(axis=0) / ws.sum(), abs=1e-12)
