@@ -98,34 +98,51 @@ def assign_centres(
     exact: bool = True,
     keep_vector: bool = True,
     id_col: str = "id",
+    with_sums: bool = False,
 ) -> DataFrame:
     """Label ``(id, vector)`` rows with their nearest centre.
 
     Output: ``id, [vector,] center, distance``. With no centres every label
     is -1 and the distance null. ``centre_ids`` and ``centres`` are the
     (at most draw-count many) centre ids and vectors, sent as one broadcast.
+
+    With ``with_sums`` each task also folds its documents into one weighted
+    sum per centre while labelling them, and appends those partial sums as
+    extra rows (``_sums`` true, ``id`` null, ``vector`` holding the sum
+    followed by the member count). The group means of the next update then
+    need no second pass over the document vectors.
     """
     order = np.argsort(centre_ids, kind="stable")
     ids_sorted = np.asarray(centre_ids, dtype=np.int64)[order]
     matrix = np.asarray(centres, dtype=np.float64).reshape(len(ids_sorted), dim)[order]
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((ids_sorted, matrix))
+    keep_vector = keep_vector or with_sums
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c_ids, C = shared.value
+        slots = max(len(c_ids), 1)
+        acc = np.zeros((slots, dim + 1)) if with_sums else None
         for batch in batches:
             rows = batch.num_rows
             if rows == 0:
                 continue
             vec = batch.column(1)
+            X = vector_matrix(vec, rows, dim) if (len(c_ids) or with_sums) else None
             if len(c_ids) == 0:
+                j = np.zeros(rows, dtype=np.int64)
                 centre = np.full(rows, NO_CENTRE, dtype=np.int64)
                 distance = pa.nulls(rows, pa.float64())
             else:
-                X = vector_matrix(vec, rows, dim)
                 j, d = nearest(X, C, decimals, exact)
                 centre = c_ids[j]
                 distance = pa.array(d, pa.float64())
+            if with_sums:
+                order = np.argsort(j, kind="stable")
+                js = j[order]
+                starts = np.flatnonzero(np.r_[True, js[1:] != js[:-1]])
+                acc[js[starts], :dim] += np.add.reduceat(X[order], starts, axis=0)
+                acc[js[starts], dim] += np.diff(np.r_[starts, rows])
             cols = [batch.column(0)]
             names = [id_col]
             if keep_vector:
@@ -133,10 +150,30 @@ def assign_centres(
                 names.append("vector")
             cols += [pa.array(centre, pa.int64()), distance]
             names += ["center", "distance"]
+            if with_sums:
+                cols.append(pa.array(np.zeros(rows, dtype=bool)))
+                names.append("_sums")
             yield pa.RecordBatch.from_arrays(cols, names=names)
+        if with_sums:
+            used = np.flatnonzero(acc[:, dim] > 0)
+            if len(used):
+                keys = c_ids[used] if len(c_ids) else np.full(len(used), NO_CENTRE, dtype=np.int64)
+                values = pa.FixedSizeListArray.from_arrays(pa.array(acc[used].ravel(), pa.float64()), dim + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.nulls(len(used), pa.int64()),
+                        values.cast(pa.list_(pa.float64())),
+                        pa.array(keys, pa.int64()),
+                        pa.nulls(len(used), pa.float64()),
+                        pa.array(np.ones(len(used), dtype=bool)),
+                    ],
+                    names=[id_col, "vector", "center", "distance", "_sums"],
+                )
 
     schema = f"{id_col} bigint, " + ("vector array<double>, " if keep_vector else "")
     schema += "center bigint, distance double"
+    if with_sums:
+        schema += ", _sums boolean"
     return docs.select(id_col, "vector").mapInArrow(label, schema)
 
 

@@ -17,7 +17,9 @@ relabels all documents against the new centres. Two centre updates exist:
 
 Only the centres (at most the number of seeds) and the group means reach the
 driver between rounds. Document vectors are checkpointed once and reused by
-every round; labelled rows of a round are cached and dropped after it.
+every round. A round passes the vectors through the assignment kernel, which
+also folds them into per-centre sums, and once more to measure each member's
+distance to its group mean; its labelled rows are cached and dropped after it.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.assign import assign_centres, distance_to_group_mean
-from topicloom.operators.vectors import mean_vectors
+from topicloom.operators.vectors import mean_vectors, merge_partial_sums
 from topicloom.sources import fs
 
 log = logging.getLogger(__name__)
@@ -232,35 +234,38 @@ def cluster(
     history: list[list[int]] = [c_ids.tolist()]
     r = start
     while True:
-        labelled = assign_centres(docs, c_ids, c_vecs, dim, decimals)
         if keep_rounds:
-            round_labels.append(labelled.select(F.lit(r).alias("round"), "id", "center"))
+            round_labels.append(
+                assign_centres(docs, c_ids, c_vecs, dim, decimals, keep_vector=False).select(
+                    F.lit(r).alias("round"), "id", "center"
+                )
+            )
         if r >= rounds:
             break
-        labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-        means = group_means(labelled, dim)
+        # One pass labels the documents and folds them into per-centre sums.
+        combined = assign_centres(docs, c_ids, c_vecs, dim, decimals, with_sums=True)
+        combined = combined.persist(StorageLevel.MEMORY_AND_DISK)
+        labelled = combined.where(~F.col("_sums")).drop("_sums")
+        partial = combined.where(F.col("_sums")).select("center", F.col("vector").alias("_s"))
+        means = merge_partial_sums(partial, "center", dim, count_col="members")
         reps = representatives(labelled, means, dim, update, decimals)
         # One job picks the representatives and reads their vectors.
         chosen = reps.select(F.col("representative").alias("id")).distinct()
         picked = docs.join(F.broadcast(chosen), "id").select("id", "vector").collect()
-        labelled.unpersist()
+        combined.unpersist()
         new_ids = sorted(int(row["id"]) for row in picked)
         r += 1
         if new_ids == c_ids.tolist():
             log.info("centres unchanged after round %d; later rounds repeat it", r - 1)
             if keep_rounds:
+                fixed = assign_centres(docs, c_ids, c_vecs, dim, decimals, keep_vector=False)
                 for later in range(r, rounds + 1):
-                    round_labels.append(
-                        assign_centres(docs, c_ids, c_vecs, dim, decimals).select(
-                            F.lit(later).alias("round"), "id", "center"
-                        )
-                    )
+                    round_labels.append(fixed.select(F.lit(later).alias("round"), "id", "center"))
             if state_dir:
                 # The centres no longer change: storing them as the last round
                 # lets a resumed run go straight to the final assignment.
                 _store_round(spark, state_dir, rounds, c_ids, c_vecs)
             r = rounds
-            labelled = assign_centres(docs, c_ids, c_vecs, dim, decimals)
             break
         picked.sort(key=lambda row: row["id"])
         c_ids = np.array(new_ids, dtype=np.int64)
@@ -269,9 +274,10 @@ def cluster(
         if state_dir:
             _store_round(spark, state_dir, r, c_ids, c_vecs)
         log.info("round %d: %d centres", r, len(c_ids))
+    labelled = assign_centres(docs, c_ids, c_vecs, dim, decimals, keep_vector=False)
     return ClusterRun(
         labels=labelled.select("id", "center"),
         centres=history,
         round_labels=round_labels,
-        distances=labelled.select("id", "center", "distance"),
+        distances=labelled,
     )

@@ -162,12 +162,24 @@ def mean_vectors(
         cols = [key, F.transform(F.slice("_t", 1, dim), lambda v: v / total).alias("vector")]
     else:
         narrow = rows.select(F.col(key).cast("bigint").alias(key), weight.alias("_w"), "vector")
-        partial = narrow.mapInArrow(_task_sums(key, dim), schema)
-        cells = partial.select(key, F.posexplode("_s").alias("_d", "_v"))
-        summed = cells.groupBy(key, "_d").agg(F.sum("_v").alias("_v"))
-        whole = summed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_d", "_v"))).alias("_c"))
-        total = F.col("_c")[dim]["_v"]
-        cols = [key, F.transform(F.slice("_c", 1, dim), lambda c: c["_v"] / total).alias("vector")]
+        return merge_partial_sums(narrow.mapInArrow(_task_sums(key, dim), schema), key, dim, count_col)
+    if count_col:
+        cols.append(total.cast("bigint").alias(count_col))
+    return whole.select(*cols)
+
+
+def merge_partial_sums(partial: DataFrame, key: str, dim: int, count_col: str | None = None) -> DataFrame:
+    """Means from partial sums ``(key, _s)``, ``_s`` = sum vector then weight.
+
+    The partial sums are merged as ``(key, dimension)`` cells: a narrow sum
+    Spark combines map-side, then exactly ``dim + 1`` cells per key are
+    reassembled, so no key ever gathers more than that in one place.
+    """
+    cells = partial.select(key, F.posexplode("_s").alias("_d", "_v"))
+    summed = cells.groupBy(key, "_d").agg(F.sum("_v").alias("_v"))
+    whole = summed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_d", "_v"))).alias("_c"))
+    total = F.col("_c")[dim]["_v"]
+    cols = [key, F.transform(F.slice("_c", 1, dim), lambda c: c["_v"] / total).alias("vector")]
     if count_col:
         cols.append(total.cast("bigint").alias(count_col))
     return whole.select(*cols)
