@@ -61,3 +61,23 @@ def test_assign_stream_keeps_its_centres(spark, data_dir, scratch):
     assert calls == [1]
     assert {r["center"] for r in out.collect()} == {0}
     assert again.count() == out.count()
+
+
+def test_batch_sink_is_exactly_once(spark, scratch):
+    from topicloom.streaming.batches import BatchSink
+
+    sink = BatchSink(spark, f"{scratch}/sink", "id bigint")
+    rows = spark.createDataFrame([(1,), (2,)], "id bigint")
+    sink.write(rows, 0)
+    sink.write(rows, 0)  # a replayed batch is skipped
+    # A batch stopped part-way: a data file but no _SUCCESS marker.
+    import os
+
+    import pyarrow as pa
+
+    stopped = f"{scratch}/sink/batch=000000000001/attempt=stopped"
+    os.makedirs(stopped)
+    pq.write_table(pa.table({"id": pa.array([99], pa.int64())}), f"{stopped}/part-00000.parquet")
+    assert sorted(r["id"] for r in sink.read().collect()) == [1, 2]
+    sink.write(spark.createDataFrame([(3,)], "id bigint"), 1)
+    assert sorted(r["id"] for r in sink.read().collect()) == [1, 2, 3]
