@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm import line_dedup, mixing, packing, simhash, token_files, toxicity
+from topicloom.llm import line_dedup, mixing, neighbours, packing, simhash, token_files, toxicity
 from topicloom.llm.storage import new_folder
 from topicloom.llm.tokens import tokenizer_json
 
@@ -117,12 +117,10 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     it and all stay.
     """
     found = simhash.near_duplicates(docs.select("doc_id", "text"))
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    unique = docs.join(kept, "doc_id", "left_semi")
-    once = unique.join(repeated, "doc_id", "left_anti")
-    first = unique.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(first).unionByName(docs.where(F.col("doc_id").isNull()))
+    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(*_columns(docs)).dropDuplicates(["doc_id"]).unionByName(
+        docs.where(F.col("doc_id").isNull())
+    )
 
 
 def repeated_for_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -130,3 +128,9 @@ def repeated_for_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
     row = docs.select(F.struct(*_columns(docs)).alias("row"), "doc_id", "text")
     mixed = mix_by_quality(row, labels)
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest of all vectors for every vector whose id is divisible by 50."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))

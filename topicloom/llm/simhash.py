@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.components import smallest_reachable
+from topicloom.llm.grouped import whole_groups
 from topicloom.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -106,40 +107,22 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in _and_end(batches):
-            if batch is not None:
-                columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)]
-                rest = columns if rest is None else [np.concatenate(pair) for pair in zip(rest, columns)]
-            if rest is None or not len(rest[0]):
-                continue
-            half, value, part, prints, lookup = rest
-            changes = np.flatnonzero((np.diff(value) != 0) | (np.diff(half) != 0) | (np.diff(part) != 0)) + 1
-            ends = changes if batch is not None else np.append(changes, len(value))
-            begins = np.concatenate([[0], ends])[: len(ends)].astype(np.int64)
+        for table, begins, ends in whole_groups(batches, keys=3):
+            prints, lookup = (table.column(i).to_numpy() for i in (3, 4))
             # Only groups with an entry and a lookup by another fingerprint can hold a link.
-            done = int(ends[-1]) if len(ends) else 0
-            n_lookups = np.add.reduceat(lookup[:done].astype(np.int64), begins) if done else np.empty(0, np.int64)
+            n_lookups = np.add.reduceat(lookup.astype(np.int64), begins)
             useful = (n_lookups > 1) & (n_lookups < ends - begins)
-            found = []
             for a, b in zip(begins[useful], ends[useful]):
                 own, asks = prints[a:b].view(np.uint64), lookup[a:b]
-                found.append(_spanning_links(own[asks], own[~asks], max_bits))
-            rest = [column[done:] for column in rest]
-            if found:
-                a, b = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(x[a != b].view(np.int64)) for x in (a, b)], names=["a", "b"])
+                found = _spanning_links(own[asks], own[~asks], max_bits)
+                different = found[0] != found[1]
+                yield pa.RecordBatch.from_arrays([pa.array(x[different].view(np.int64)) for x in found], names=["a", "b"])
 
     order = ["half", "value", "slice"]
     dealt = entries.unionByName(probes).repartition(*order).sortWithinPartitions(*order)
     return dealt.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _and_end(batches: Iterator) -> Iterator:
-    yield from batches
-    yield None
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint`` (signed), ``component_id`` for every row of ``docs``.
 
