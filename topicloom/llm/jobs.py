@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm import line_dedup, mixing, neighbours, packing, simhash, token_files, toxicity
+from topicloom.llm import line_dedup, mixing, neighbours, packing, passages, simhash, token_files, toxicity
 from topicloom.llm.storage import new_folder
 from topicloom.llm.tokens import tokenizer_json
 
@@ -77,7 +77,7 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 #: Parts of the tokens that texts of low (0) and high (1) quality shall have.
-QUALITY_MIX = {"0": 0.12, "1": 0.88}
+QUALITY_MIX = {"0": 0.15, "1": 0.85}
 
 
 def mix_by_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -134,3 +134,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest of all vectors for every vector whose id is divisible by 50."""
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document earlier documents already hold, and a digest of the rest."""
+    cut = passages.remove_repeats(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["begin"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

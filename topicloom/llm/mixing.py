@@ -21,27 +21,23 @@ from pyspark.sql import functions as F
 from topicloom.llm.storage import stored
 
 #: Steps that each trait of a text is kept in.
-STEPS = 12
+STEPS = 24
 #: Weight of staying near rate 1 against meeting the targets.
 PULL = 1e-4
 MAX_ROUNDS = 200
 TOLERANCE = 2e-4
-_SHOUTS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ#%*&@$!^~|<>{}[]+=_"
+BYTES_PER_TOKEN = 4
+TRAITS = 2
 
 
 def traits(text: Column) -> Column:
-    """``tokens`` (words) of a text and its ``steps`` in three traits: repetition, word length, capitals and symbols."""
+    """Estimated ``tokens`` of a text and its ``steps`` in two traits: repetition and word length."""
     text = F.coalesce(text.cast("string"), F.lit(""))
-    words = F.filter(F.split(text, r"\s+"), lambda word: word != "")
-    n, chars = F.size(words), F.greatest(F.length(text), F.lit(1))
+    words = F.split(text, " ")
     step = lambda share: F.least(F.greatest(F.floor(share * STEPS), F.lit(0)), F.lit(STEPS - 1)).cast("int")
     return F.struct(
-        n.cast("bigint").alias("tokens"),
-        F.array(
-            step(F.size(F.array_distinct(words)) / F.greatest(n, F.lit(1))),
-            step(F.length(text) / F.greatest(n, F.lit(1)) / 15),
-            step((F.length(text) - F.length(F.translate(text, _SHOUTS, ""))) / chars * 4),
-        ).alias("steps"),
+        F.ceil(F.octet_length(text) / BYTES_PER_TOKEN).alias("tokens"),
+        F.array(step(F.size(F.array_distinct(words)) / F.size(words)), step(F.length(text) / F.size(words) / 15)).alias("steps"),
     )
 
 
@@ -64,7 +60,7 @@ def domain_shares(labelled: DataFrame, domains: list[str]):
 
     def shares(steps: Column) -> Column:
         scores = [
-            sum((F.get(evidence(d, trait), F.get(steps, F.lit(trait))) for trait in range(3)),
+            sum((F.get(evidence(d, trait), F.get(steps, F.lit(trait))) for trait in range(TRAITS)),
                 F.lit(math.log((totals[d] + 1) / (everything + len(domains)))))
             for d in domains
         ]
