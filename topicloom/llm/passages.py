@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.storage import stored
+from topicloom.llm.storage import stored, with_lookup
 
 LENGTH = 50
 ANCHOR = 25
@@ -93,7 +93,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     """``doc_id, start, places``: strings that also start in a text with a smaller id.
 
     Bit ``i`` of ``places`` stands for the string that starts at ``start + i``.
-    ``texts`` has ``doc_id`` and ``data`` (binary), each text once.
+    ``texts`` has ``doc_id`` and ``data`` (binary).
     """
     table = texts.sparkSession.sparkContext.broadcast(_shared_anchor_filter(texts))
 
@@ -155,19 +155,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     are ignored. A text that an earlier document has whole is found by its digest.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("data"))
-    digests = rows.where(F.col("doc_id").isNotNull()).select("doc_id", F.sha2("data", 256).alias("digest"))
-    firsts = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "first-copies").select("doc_id").distinct()
-    texts = rows.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]) if _repeats_ids(digests) else rows.join(firsts, "doc_id", "left_semi")
+    digests = stored(rows.where(F.col("doc_id").isNotNull()).select("doc_id", F.sha2("data", 256).alias("digest")), "digests")
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = stored(digests.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(True).alias("copy")).distinct(), "copies")
+    flagged = with_lookup(rows, copies, ["doc_id"])
+    texts = flagged.where(F.col("copy").isNull() & F.col("doc_id").isNotNull()).select("doc_id", "data")
     marks = repeated_strings(texts).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("places").alias("places"))
-    marked = rows.join(marks, "doc_id", "left").join(firsts.withColumn("first", F.lit(True)), "doc_id", "left")
+    marked = flagged.join(marks, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, data, starts, places, first in zip(batch.column(0).to_pylist(), *(batch.column(i) for i in range(1, 5))):
+            for doc_id, data, starts, places, copy in zip(batch.column(0).to_pylist(), *(batch.column(i) for i in range(1, 5))):
                 data = data.as_py()
                 change = np.zeros(len(data) + 1, dtype=np.int64)
-                if doc_id is not None and not first.as_py() and len(data) >= LENGTH:
+                if copy.as_py() and len(data) >= LENGTH:
                     change[0], change[-1] = 1, -1
                 elif starts.is_valid:
                     held = (places.values.to_numpy()[:, None] >> np.arange(PLACES)) & 1 == 1
@@ -182,9 +184,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(zip(*out), kinds)], names=["doc_id", "n_bytes", "kept", "spans"])
 
-    ready = marked.select("doc_id", "data", "starts", "places", F.coalesce("first", F.lit(False)).alias("first"))
+    ready = marked.select("doc_id", "data", "starts", "places", F.coalesce("copy", F.lit(False)).alias("copy"))
     return ready.mapInArrow(cut, "doc_id bigint, n_bytes bigint, kept binary, spans array<struct<begin:bigint,end:bigint>>")
-
-
-def _repeats_ids(digests: DataFrame) -> bool:
-    return not digests.groupBy("doc_id").count().where("count > 1").isEmpty()
