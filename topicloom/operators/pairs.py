@@ -1,9 +1,9 @@
 """All-pairs Euclidean distance within a document set.
 
-The output is quadratic by definition. Documents are numbered in id order
-and cut into blocks of ``block_size``; every document is sent to each block
+The output is quadratic by definition. Documents are dealt
+to blocks of about ``block_size`` by a hash of their id; every document is sent to each block
 pair it belongs to, and each block pair is one group computed with NumPy.
-A group never holds more than two blocks, whatever the set's size, and no
+A group holds two blocks at most, whatever the set's size, and no
 document pairs are formed outside the group that reports them.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.assign import vector_matrix
-from topicloom.operators.selection import _global_rank
 
 DEFAULT_BLOCK = 512
 
@@ -28,9 +27,8 @@ def pairwise_distances(docs: DataFrame, dim: int, block_size: int = DEFAULT_BLOC
     if n < 2:
         return spark.createDataFrame([], empty)
     blocks = (n + block_size - 1) // block_size
-    ranked = _global_rank(docs.select("id", "vector"), ["id"])
-    ranked = ranked.withColumn("_block", ((F.col("rank") - 1) / F.lit(block_size)).cast("int"))
-    fanned = ranked.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+    dealt = docs.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("_block"))
+    fanned = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
         F.least("_block", "_other").alias("_lo"),
         F.greatest("_block", "_other").alias("_hi"),
         "_block",
@@ -61,8 +59,9 @@ def pairwise_distances(docs: DataFrame, dim: int, block_size: int = DEFAULT_BLOC
         for s in range(0, len(i), step):
             diff = A[i[s : s + step]] - B[j[s : s + step]]
             out_d[s : s + step] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+        first, second = np.minimum(a_ids[i], b_ids[j]), np.maximum(a_ids[i], b_ids[j])
         return pa.table(
-            {"id_a": pa.array(a_ids[i], pa.int64()), "id_b": pa.array(b_ids[j], pa.int64()),
+            {"id_a": pa.array(first, pa.int64()), "id_b": pa.array(second, pa.int64()),
              "distance": pa.array(out_d, pa.float64())}
         )
 

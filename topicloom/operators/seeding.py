@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.hashing import seed_key
-from topicloom.operators.selection import _global_rank
+from topicloom.operators.selection import global_rank
 
 DEFAULT_DRAWS = 1000
 DEFAULT_SEED = 42
@@ -30,7 +30,7 @@ def draw_with_replacement(
     n = ids.count()
     if n == 0:
         return spark.createDataFrame([], "draw int, id bigint")
-    ranked = _global_rank(ids, ["id"])
+    ranked = global_rank(ids, ["id"])
     picks = spark.range(draws).select(
         F.col("id").cast("int").alias("draw"),
         (F.pmod(seed_key(seed, F.col("id")), F.lit(n)) + 1).cast("bigint").alias("rank"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.schemas import PROJECTED_PAGE_COLUMNS
+from topicloom.session import work_root
 
 DEFAULT_SAMPLE_SIZE = 5000
 
@@ -13,9 +14,23 @@ DEFAULT_SAMPLE_SIZE = 5000
 def earliest(pages: DataFrame, n: int = DEFAULT_SAMPLE_SIZE) -> DataFrame:
     """The ``n`` earliest rows by ``date``, ties broken by the smaller id.
 
-    Planned as a top-k (each task keeps its best ``n``), never a full sort.
+    The last ``(date, id)`` to keep is found first, from these two columns alone.
+    It then filters the scan, so no task sees more whole rows than are kept
+    (and those that repeat the last one).
     """
-    return pages.orderBy(F.col("date").asc(), F.col("id").asc()).limit(n)
+    order = [F.col("date").asc(), F.col("id").asc()]
+    keys = pages.select("date", "id").orderBy(*order).limit(n)
+    last = keys.agg(F.max(F.struct("date", "id")).alias("last")).first()["last"]
+    if last is None:
+        return pages.limit(0)
+    early = F.col("date").isNull()
+    if last["date"] is not None:
+        early = early | (F.col("date") <= last["date"])
+    kinds = pages.schema
+    bound = F.struct(
+        F.lit(last["date"]).cast(kinds["date"].dataType).alias("date"), F.lit(last["id"]).cast(kinds["id"].dataType).alias("id")
+    )
+    return pages.where(early & (F.struct("date", "id") <= bound)).orderBy(*order).limit(n)
 
 
 def rank_by_date(pages: DataFrame) -> DataFrame:
@@ -26,25 +41,31 @@ def rank_by_date(pages: DataFrame) -> DataFrame:
     earlier partitions, so no single task sees every row.
     """
     keyed = pages.select("id", "date")
-    return _global_rank(keyed, ["date", "id"]).select("id", "rank")
-
+    return global_rank(keyed, ["date", "id"]).select("id", "rank")
 
-def _global_rank(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``rank``: the 1-based position of each row in ``order`` (a total order).
 
-    Rows are range-partitioned and sorted inside each partition; a row's
-    position inside its partition comes from ``monotonically_increasing_id``
-    (consecutive within a partition), and the sizes of the earlier partitions
-    (one small row per partition) give its offset. One shuffle, no Python.
-    """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+def number_in_ranges(df: DataFrame, order: list[str]) -> DataFrame:
+    """Range-partition and sort ``df``; add each row's partition and place in it."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
     )
+
+
+def global_rank(df: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``rank``: the 1-based position of each row in ``order`` (a total order).
+
+    Rows are range-partitioned and sorted inside each partition; the sizes of
+    the earlier partitions (one small row per partition) give a partition's
+    offset. The partitioning is checkpointed, because Spark samples the rows to
+    choose the ranges: rows and sizes must come from one and the same choice.
+    Pass only the columns that the order needs.
+    """
+    work_root(df.sparkSession)
+    ranged = number_in_ranges(df, order).checkpoint(eager=True)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",

@@ -23,7 +23,6 @@ from topicloom.operators.tokens import LEXICON_BROADCAST_ROWS
 
 # A particle must end at least this many lexicon forms to be learned.
 MIN_PARTICLE_FORMS = 10
-MAX_PARTICLES = 64
 
 
 @F.pandas_udf(StringType())
@@ -33,7 +32,7 @@ def nfc(text: pd.Series) -> pd.Series:
 
 
 def particles(lexicon: DataFrame, min_forms: int = MIN_PARTICLE_FORMS) -> list[str]:
-    """Particle endings learned from the lexicon, longest first (at most 64)."""
+    """Particle endings learned from the lexicon, longest first."""
     lex = lexicon.select(nfc("surface").alias("surface"), nfc("lemma").alias("lemma"), "pos")
     endings = lex.where(
         (F.col("pos") == "Noun") & (F.col("surface") != F.col("lemma"))
@@ -44,7 +43,7 @@ def particles(lexicon: DataFrame, min_forms: int = MIN_PARTICLE_FORMS) -> list[s
     )
     counted = endings.groupBy("p").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_forms)
     found = counted.select("p").unionByName(josa).where(F.col("p").rlike(r"^\p{L}+$")).distinct()
-    rows = found.orderBy(F.length("p").desc(), "p").limit(MAX_PARTICLES).collect()
+    rows = found.orderBy(F.length("p").desc(), "p").collect()
     return [r["p"] for r in rows]
 
 
@@ -56,8 +55,10 @@ def stem_tokens(pages: DataFrame, lexicon: DataFrame, id_col: str = "id", text_c
         F.posexplode(letter_runs(nfc(F.col(text_col)))).alias("token_no", "surface"),
     )
     lex = lexicon.select(
-        nfc("surface").alias("surface"), nfc("lemma").alias("lex_lemma"), F.col("pos").alias("lex_pos")
-    ).where(F.col("surface").rlike(r"^\p{L}+$")).dropDuplicates(["surface"])
+        nfc("surface").alias("surface"), F.struct(nfc("lemma").alias("lemma"), "pos").alias("entry")
+    ).where(F.col("surface").rlike(r"^\p{L}+$")).groupBy("surface").agg(F.min("entry").alias("entry")).select(
+        "surface", F.col("entry.lemma").alias("lex_lemma"), F.col("entry.pos").alias("lex_pos")
+    )
     tagged = lookup_join(tokens, lex, "surface", how="left", max_broadcast_rows=LEXICON_BROADCAST_ROWS)
     if ends:
         pattern = "^(\\p{L}+?)(" + "|".join(ends) + ")$"

@@ -41,8 +41,8 @@ def attach_vectors(words: DataFrame, model: DataFrame) -> DataFrame:
     return joined.select("id", "token_no", "word", "vector")
 
 
-def _fold_batch(batch: pa.RecordBatch, dim: int):
-    """Keys (ascending), weighted sums and total weights of one Arrow batch."""
+def _sorted_batch(batch: pa.RecordBatch, dim: int):
+    """Weighted vectors and weights of one Arrow batch by key, its keys, and where each begins."""
     rows = batch.num_rows
     keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
     weights = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
@@ -50,7 +50,32 @@ def _fold_batch(batch: pa.RecordBatch, dim: int):
     order = np.argsort(keys, kind="stable")
     sorted_keys = keys[order]
     starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
-    return sorted_keys[starts], np.add.reduceat(X[order], starts, axis=0), np.add.reduceat(weights[order], starts)
+    return X[order], weights[order], sorted_keys[starts], starts
+
+
+def _fold_batch(batch: pa.RecordBatch, dim: int):
+    """Keys (ascending), weighted sums and total weights of one Arrow batch."""
+    X, weights, keys, starts = _sorted_batch(batch, dim)
+    return keys, np.add.reduceat(X, starts, axis=0), np.add.reduceat(weights, starts)
+
+
+def _fold_in_order(batch: pa.RecordBatch, dim: int, carried: tuple[int, np.ndarray, float] | None):
+    """As ``_fold_batch``, but adding the rows of a key one after the other.
+
+    A sum ``carried`` from earlier rows of the first key comes before its rows
+    here, so sums don't depend on where batches end.
+    """
+    X, weights, keys, starts = _sorted_batch(batch, dim)
+    sums = X[starts]
+    if carried is not None and carried[0] == keys[0]:
+        sums[0] += carried[1]
+        weights[0] += carried[2]
+    counts = np.diff(starts, append=len(X))
+    longest_first = np.argsort(-counts, kind="stable")
+    for place in range(1, int(counts.max())):
+        going = longest_first[: np.searchsorted(-counts[longest_first], -place)]
+        sums[going] += X[starts[going] + place]
+    return keys, sums, np.add.reduceat(weights, starts)
 
 
 def _emit(key: str, keys: np.ndarray, sums: np.ndarray, totals: np.ndarray, dim: int) -> pa.RecordBatch:
@@ -102,11 +127,9 @@ def _run_sums(key: str, dim: int):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            keys, sums, totals = _fold_batch(batch, dim)
-            if open_key is not None and keys[0] == open_key:
-                sums[0] += open_sum
-                totals[0] += open_total
-            elif open_key is not None:
+            carried = None if open_key is None else (open_key, open_sum, open_total)
+            keys, sums, totals = _fold_in_order(batch, dim, carried)
+            if open_key is not None and keys[0] != open_key:
                 yield _emit(key, np.array([open_key]), open_sum[None, :], np.array([open_total]), dim)
             if len(keys) > 1:
                 yield _emit(key, keys[:-1], sums[:-1], totals[:-1], dim)

@@ -320,15 +320,17 @@ def cluster_all_articles(
     """``(id, center)``: cluster every vectorised article, resumably.
 
     Each finished round's centres are stored in ``state_dir`` (by default a
-    folder keyed by the document vectors' content), so a stopped run
-    resumes from its last finished round with the same result.
+    folder keyed by the articles, the lexicon and the word model), so a stopped
+    run resumes from its last finished round, however the data is partitioned.
     """
     docs = corpus_vectors(spark, tables_dir)
-    state = state_dir or folder(
-        spark, tables_dir, "state", f"cluster-all-{fingerprint(docs)}-d{draws}-s{seed}-r{rounds}"
-    )
+    if not state_dir:
+        inputs = fingerprint(
+            articles(spark, tables_dir).select("id", "body"), lexicon(spark, tables_dir), stored_model(spark, tables_dir).select("word", "vector")
+        )
+        state_dir = folder(spark, tables_dir, "state", f"cluster-all-{inputs}-d{draws}-s{seed}-r{rounds}")
     run = cluster(docs, seed_ids(docs, draws, seed), MODEL_DIM, rounds=rounds,
-                  state_dir=state, checkpoint_docs=False)
+                  state_dir=state_dir, checkpoint_docs=False)
     return run.labels
 
 

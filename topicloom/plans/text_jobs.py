@@ -19,7 +19,7 @@ from topicloom.operators.selection import (
 )
 from topicloom.plans.workspace import articles, folder, lexicon
 from topicloom.sources.pages import check_page_schema, filter_ids_below, project_pages
-from topicloom.sources.tables import replace_table
+from topicloom.sources.tables import current_version, replace_table
 
 # Default id bound for selecting a slice of the crawl.
 DEFAULT_ID_BOUND = 5_000_020_000
@@ -58,13 +58,14 @@ def renumber(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_schema_check(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """``(id, null_columns)`` for articles breaking the all-non-null page schema.
 
-    The offending rows are written whole to the quarantine table (replacing
-    it); the complete rows are what later jobs should read.
+    The offending rows are written whole to the quarantine table, the complete
+    ones to a table beside it (``<quarantine>_passed``) for later jobs to read.
     """
     complete, violations = check_page_schema(articles(spark, tables_dir))
     target = quarantine or folder(spark, tables_dir, "tables", "page_quarantine")
     replace_table(violations, target)
-    return spark.read.parquet(target).select("id", "null_columns")
+    replace_table(complete, f"{target}_passed")
+    return spark.read.parquet(current_version(spark, target)).select("id", "null_columns")
 
 
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,21 @@
 """Stored tables: the working set (``sample_page``) and quarantine tables.
 
-A table target is either a folder (Parquet) or a JDBC connection. Replacing a
-table is a single overwrite; reading goes by column name with declared types.
+A table target is either a folder (Parquet) or a JDBC connection. In a folder,
+replacing a table writes a new version beside the old ones, and readers take the
+newest finished one: a stopped write changes nothing, and results that were read
+from an older version stay readable. Old versions are for the owner to remove.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.schemas import SAMPLE_PAGE_COLUMNS, conform
+from topicloom.sources.fs import is_finished, list_subfolders
 
 
 @dataclass(frozen=True)
@@ -31,7 +36,16 @@ def replace_table(df: DataFrame, target: str | JdbcTable) -> None:
             writer = writer.option(key, value)
         writer.save()
     else:
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(f"{target.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """The newest finished version of the table in folder ``target``."""
+    target = target.rstrip("/")
+    finished = [v for v in list_subfolders(spark, target) if v.startswith("v") and is_finished(spark, f"{target}/{v}")]
+    if not finished:
+        raise FileNotFoundError(f"no finished table in {target}")
+    return f"{target}/{max(finished)}"
 
 
 def read_table(
@@ -45,7 +59,7 @@ def read_table(
             reader = reader.option(key, value)
         raw = reader.load()
     else:
-        raw = spark.read.parquet(target)
+        raw = spark.read.parquet(current_version(spark, target))
     return conform(raw, columns)
 
 
