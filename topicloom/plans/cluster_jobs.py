@@ -42,7 +42,7 @@ from topicloom.plans.workspace import (
     table_path,
 )
 from topicloom.session import work_root
-from topicloom.sources.tables import load_sample, replace_table, store_sample
+from topicloom.sources.tables import current_version, load_sample, replace_table, store_sample
 
 log = logging.getLogger(__name__)
 
@@ -231,7 +231,7 @@ def _report(spark: SparkSession, tables_dir: str, labels: DataFrame, name: str)
     """Store each final centre with its member ids and log a summary."""
     target = folder(spark, tables_dir, "reports", name)
     replace_table(membership(labels), target)
-    summary = spark.read.parquet(target).agg(
+    summary = spark.read.parquet(current_version(spark, target)).agg(
         F.count(F.lit(1)).alias("clusters"), F.max("size").alias("largest")
     ).first()
     log.info("%s: %s clusters, largest has %s members (report: %s)",
