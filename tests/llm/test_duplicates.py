@@ -1,6 +1,8 @@
 
 import numpy as np
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, texts_by_id
 from topicloom.llm import passages, simhash
@@ -55,8 +57,13 @@ def test_components_of_a_long_chain(spark):
     assert got == dict.fromkeys(range(301), 0)
 
 
-def test_repeated_passages_match_all_strings(spark):
+@pytest.mark.parametrize("crowd", [passages.CROWD, 2])
+def test_repeated_passages_match_all_strings(spark, monkeypatch, crowd):
+    """Also with nearly every shared anchor counted as crowded."""
+    monkeypatch.setattr(passages, "CROWD", crowd)
     docs = documents(spark)
+    often = "a phrase that stands in many texts, and very often in some of them "  # made up
+    docs = docs.withColumn("text", F.when(F.col("doc_id") % 2 == 0, F.concat("text", F.repeat(F.lit(often), (F.col("doc_id") % 5).cast("int")), "text")).otherwise(F.col("text")))
     got = {r["doc_id"]: r for r in passages.remove_repeats(docs).collect()}
     seen: set[bytes] = set()
     removed = 0

@@ -4,6 +4,9 @@ Every string of ``LENGTH`` bytes holds at least one anchor: a shorter string who
 hash is the smallest of its neighbourhood, wherever the text stands. Equal strings
 have equal anchors in equal places, so only the surroundings of anchors that occur in
 more than one document are compared, and each comparison sees the bytes themselves.
+
+An anchor that stands in very many places is not gathered in one task: its strings are
+dealt out one by one, and each task first settles those that its own texts settle.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ ANCHOR = 25
 PLACES = LENGTH - ANCHOR + 1
 #: Bits of the table that tells which anchors may be shared; a full table costs time, not results.
 FILTER_BITS = 26
+#: Places from which on an anchor's strings are dealt out one by one.
+CROWD = 2000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _power = lambda n: np.uint64(pow(_BASE, n, 1 << 64))
 
@@ -73,72 +78,118 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]
                 yield doc_id, data
 
 
-def _shared_anchor_filter(texts: DataFrame) -> np.ndarray:
-    """A bit for each value of the low hash bits: may such an anchor be in several texts?"""
+def _keys(around: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Hashes of the strings around each anchor, by place, within the row's group."""
+    keys = _string_hashes(around) * np.uint64(0x94D049BB133111EB) ^ (group.view(np.uint64) * np.uint64(_BASE))[:, None]
+    return keys + np.arange(PLACES, dtype=np.uint64)
+
+
+def _bits(row: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` rows, a number with the bits of its places set; no place repeats."""
+    return np.bincount(row, weights=np.exp2(place), minlength=n).astype(np.int64)
+
+
+def _places(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, place)`` of every set bit."""
+    return np.nonzero((bits[:, None] >> np.arange(PLACES)) & 1)
+
+
+def _anchor_filters(texts: DataFrame) -> np.ndarray:
+    """Two bits for each value of the low hash bits: may such an anchor be in several texts, and be crowded?"""
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data in _texts(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(anchors(data)[1]))], names=["anchor"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(anchors(data)[1], return_counts=True)], names=["anchor", "n"])
 
-    shared = texts.mapInArrow(distinct, "anchor bigint").groupBy("anchor").count().where("count > 1")
-    low = shared.select((F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))).cast("int").alias("low"))
-    words = low.groupBy(F.expr("shiftright(low, 5)")).agg(F.expr("bit_or(shiftleft(1L, low & 31))"))
+    counts = texts.mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"))
+    low = counts.where("texts > 1").select(F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).cast("int").alias("low"), "n")
+    bit = F.expr("shiftleft(1L, low & 31)")
+    words = low.groupBy(F.expr("shiftright(low, 5)")).agg(F.bit_or(bit), F.bit_or(F.when(F.col("n") > CROWD, bit).otherwise(0)))
     rows = words.toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 5), dtype="<u4")
-    table[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
+    table = np.zeros((2, 1 << (FILTER_BITS - 5)), dtype="<u4")
+    for i in range(2):
+        table[i, rows.column(0).to_numpy()] = rows.column(i + 1).to_numpy()
     return table
 
 
+def _dealt_by_string(doc_id: np.ndarray, start: np.ndarray, inside: np.ndarray, anchor: np.ndarray, around: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows of crowded anchors, one for each string that no smaller id among them has.
+
+    The other strings are settled here; their rows carry the answer and no bytes.
+    """
+    keys, (row, place) = _keys(around, anchor), _places(inside)
+    strings, which = np.unique(keys[row, place], return_inverse=True)
+    smallest = np.full(len(strings), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, which, doc_id[row])
+    again = smallest[which] < doc_id[row]
+    known = _bits(row[again], place[again], len(doc_id))
+    settled = np.flatnonzero(known)
+    spread = doc_id[settled] * 0x9E3779B1 + start[settled]
+    yield spread, doc_id[settled], start[settled], np.zeros(len(settled), np.int64), known[settled], np.zeros((len(settled), around.shape[1]), np.uint8)
+    row, place, own = row[~again], place[~again], strings[which[~again]]
+    yield own.view(np.int64), doc_id[row], start[row], np.int64(1) << place, np.zeros(len(row), np.int64), around[row]
+
+
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """``doc_id, start, places``: strings that also start in a text with a smaller id.
 
     Bit ``i`` of ``places`` stands for the string that starts at ``start + i``.
     ``texts`` has ``doc_id`` and ``data`` (binary).
     """
-    table = texts.sparkSession.sparkContext.broadcast(_shared_anchor_filter(texts))
+    table = texts.sparkSession.sparkContext.broadcast(_anchor_filters(texts))
+    width = PLACES - 1 + LENGTH
+
+    def rows_of(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        *numbers, around = columns
+        data = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(around), [None, pa.py_buffer(np.ascontiguousarray(around))])
+        return pa.RecordBatch.from_arrays([*map(pa.array, numbers), data.cast(pa.binary())], names=["key", "doc_id", "start", "asked", "known", "around"])
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, data in _texts(batches):
-            places, hashes = anchors(data)
-            low = hashes & ((1 << FILTER_BITS) - 1)
-            may = (table.value[low >> 5] >> (low & 31).astype(np.uint32)) & 1 == 1
-            places, hashes = places[may], hashes[may]
-            if not len(places):
-                continue
-            padded = np.concatenate([np.zeros(PLACES, np.uint8), data, np.zeros(LENGTH, np.uint8)])
-            width = PLACES - 1 + LENGTH
-            rows = np.lib.stride_tricks.sliding_window_view(padded, width)[places + 1]
-            around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(places), [None, pa.py_buffer(np.ascontiguousarray(rows))])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes), pa.array(np.full(len(places), doc_id)), pa.array(places - PLACES + 1), pa.array(np.full(len(places), len(data))), around.cast(pa.binary())],
-                names=["anchor", "doc_id", "start", "size", "around"],
-            )
+        for batch in batches:
+            crowds = []
+            for doc_id, data in _texts([batch]):
+                places, hashes = anchors(data)
+                low = hashes & ((1 << FILTER_BITS) - 1)
+                shared, crowded = (table.value[:, low >> 5] >> (low & 31).astype(np.uint32)) & 1 == 1
+                places, hashes, crowded = places[shared], hashes[shared], crowded[shared]
+                if not len(places):
+                    continue
+                padded = np.concatenate([np.zeros(PLACES, np.uint8), data, np.zeros(LENGTH, np.uint8)])
+                around = np.lib.stride_tricks.sliding_window_view(padded, width)[places + 1]
+                start = places - PLACES + 1
+                # Bits of the places whose strings lie within the text.
+                first, last = np.maximum(-start, 0), np.minimum(len(data) - LENGTH - start, PLACES - 1)
+                inside = (np.int64(2) << last) - (np.int64(1) << first)
+                docs = np.full(len(places), doc_id)
+                if crowded.any():
+                    crowds.append([x[crowded] for x in (docs, start, inside, hashes, around)])
+                alone = ~crowded
+                yield rows_of((hashes[alone], docs[alone], start[alone], inside[alone], np.zeros(alone.sum(), np.int64), around[alone]))
+            if crowds:
+                yield from map(rows_of, _dealt_by_string(*map(np.concatenate, zip(*crowds))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen_keys, seen_docs, seen_anchor = np.empty(0, np.uint64), np.empty(0, np.int64), None
+        seen_strings, seen_docs, seen_key = np.empty(0, np.uint64), np.empty(0, np.int64), None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            anchor, doc_id, start, size = (batch.column(i).to_numpy() for i in range(4))
-            around = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-            keys = _string_hashes(around) * np.uint64(0x94D049BB133111EB) ^ anchor.view(np.uint64)[:, None]
-            at = start[:, None] + np.arange(PLACES)
-            inside = (at >= 0) & (at + LENGTH <= size[:, None])
-            row, place = np.nonzero(inside)
-            # Rows come by anchor and id, so the first row with a string has its smallest id.
-            carried = len(seen_keys) if seen_anchor == anchor[0] else 0
-            own = keys[row, place] + place.astype(np.uint64)
-            every, docs = np.concatenate([seen_keys[:carried], own]), np.concatenate([seen_docs[:carried], doc_id[row]])
+            key, doc_id, start, asked, known = (batch.column(i).to_numpy() for i in range(5))
+            around = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            row, place = _places(asked)
+            # Rows come by key and id, so the first row with a string has its smallest id.
+            carried = len(seen_strings) if seen_key == key[0] else 0
+            every = np.concatenate([seen_strings[:carried], _keys(around, key)[row, place]])
+            docs = np.concatenate([seen_docs[:carried], doc_id[row]])
             strings, first, which = np.unique(every, return_index=True, return_inverse=True)
             again = docs[first][which[carried:]] < doc_id[row]
-            places = np.bincount(row[again], weights=np.exp2(place[again]), minlength=len(anchor)).astype(np.int64)
+            places = known | _bits(row[again], place[again], len(key))
             found = np.flatnonzero(places)
             yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (doc_id, start, places)], names=["doc_id", "start", "places"])
-            last = np.concatenate([np.full(carried, anchor[0]), anchor[row]])[first] == anchor[-1]
-            seen_keys, seen_docs, seen_anchor = strings[last], docs[first][last], anchor[-1]
+            last = np.concatenate([np.full(carried, key[0]), key[row]])[first] == key[-1]
+            seen_strings, seen_docs, seen_key = strings[last], docs[first][last], key[-1]
 
-    near = texts.mapInArrow(surroundings, "anchor bigint, doc_id bigint, start bigint, size bigint, around binary")
-    dealt = near.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    near = texts.mapInArrow(surroundings, "key bigint, doc_id bigint, start bigint, asked bigint, known bigint, around binary")
+    dealt = near.repartition("key").sortWithinPartitions("key", "doc_id")
     return dealt.mapInArrow(compare, "doc_id bigint, start bigint, places bigint")
 
 
