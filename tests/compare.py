@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("articles", "lexicon", "word_vectors", "embeddings", "documents")
+TABLES = ("articles", "later_articles", "lexicon", "word_vectors", "embeddings", "documents")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.operators.joins import lookup_join
+
 
 def term_frequency(words: DataFrame) -> DataFrame:
     """``(id, word, occurrences, tf)`` from ``(id, token_no, word)`` rows.
@@ -80,3 +82,18 @@ def top_words(words: DataFrame, k: int = 100) -> DataFrame:
     """
     counts = words.groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("occurrences"))
     return counts.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(k)
+
+
+def keywords(tf: DataFrame, k: int = 10) -> DataFrame:
+    """``(id, rank, word, score)``: the ``k`` words that best set each article apart.
+
+    ``score`` is ``tf * ln(articles / articles with the word)``, where only articles
+    with a content word count. Scores are compared to 9 decimals, ties go to the
+    smaller word. ``tf`` is read three times, so pass a stored one.
+    """
+    articles = tf.select("id").distinct().count()
+    spread = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    scored = lookup_join(tf, spread, "word").withColumn("score", F.col("tf") * F.log(F.lit(articles) / F.col("df")))
+    order = Window.partitionBy("id").orderBy(F.round("score", 9).desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("id", F.col("rank").cast("int").alias("rank"), "word", "score")

@@ -382,3 +382,37 @@ w AS (SELECT l.center, tf.word, sum(tf.tf) AS weight FROM tf JOIN l ON tf.id = l
 r AS (SELECT *, row_number() OVER (PARTITION BY center ORDER BY weight DESC, word) AS rank FROM w)
 SELECT center, CAST(rank AS INTEGER) AS rank, word, weight FROM r WHERE rank <= 10
 """
+
+ARTICLE_KEYWORDS = f"""
+WITH tf AS ({TERM_FREQUENCY}), n AS (SELECT count(DISTINCT id) AS n FROM tf),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+s AS (SELECT id, word, tf * ln(n / df) AS score FROM tf JOIN df USING (word), n),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(score, 9) DESC, word) AS rank FROM s)
+SELECT id, CAST(rank AS INTEGER) AS rank, word, score FROM r WHERE rank <= 10
+"""
+
+# The same over the later crawl.
+LATER_DOCS = doc_vectors_of("SELECT id, body FROM later_articles")
+_FINAL_CENTRES = centres_from_ids(WORKING_SET_DOCS, f"SELECT DISTINCT center AS id FROM ({CLUSTER_DOCUMENTS})")
+_LATER_LABELS = nearest_of(LATER_DOCS, _FINAL_CENTRES)
+
+CLUSTER_DRIFT = f"""
+WITH c AS (
+  SELECT CAST(epoch_ms(CAST(date_trunc('week', make_timestamp_ms(a.date)) AS TIMESTAMP)) AS BIGINT) AS week_start, l.center, count(*) AS articles
+  FROM ({_LATER_LABELS}) l JOIN later_articles a USING (id) WHERE a.date IS NOT NULL GROUP BY ALL
+)
+SELECT week_start, center, articles, articles / sum(articles) OVER (PARTITION BY week_start) AS share FROM c
+"""
+
+RELATED_ARTICLES = f"""
+WITH q AS ({LATER_DOCS}), d AS ({CORPUS_DOCS}),
+x AS (SELECT q.id, d.id AS related_id, round(list_distance(q.vector, d.vector), 9) AS distance FROM q CROSS JOIN d),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance, related_id) AS rank FROM x)
+SELECT id, CAST(rank AS INTEGER) AS rank, related_id, distance FROM r WHERE rank <= 10
+"""
+
+CLASSIFY_PAGES = f"""
+SELECT a.id, a.url, a.date, a.title, a.body, CAST(coalesce(l.center, 0) AS INTEGER) AS type
+FROM (SELECT * FROM articles UNION ALL SELECT * FROM later_articles) a
+LEFT JOIN (SELECT id, center FROM ({ASSIGN_ALL_ARTICLES}) UNION ALL SELECT id, center FROM ({_LATER_LABELS})) l USING (id)
+"""

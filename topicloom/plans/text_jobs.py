@@ -18,6 +18,7 @@ from topicloom.operators.selection import (
     with_sample_type,
 )
 from topicloom.plans.workspace import articles, folder, lexicon
+from topicloom.session import work_root
 from topicloom.sources.pages import check_page_schema, filter_ids_below, project_pages
 from topicloom.sources.tables import current_version, replace_table
 
@@ -154,3 +155,9 @@ def korean_stemming(spark: SparkSession, tables_dir: str) -> DataFrame:
     from topicloom.operators.stemming import stem_tokens
 
     return stem_tokens(articles(spark, tables_dir).select("id", "body"), lexicon(spark, tables_dir))
+
+
+def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(id, rank, word, score)``: the ``k`` words that best set each article apart."""
+    work_root(spark)
+    return terms.keywords(term_frequency(spark, tables_dir).checkpoint(eager=True), k)

@@ -35,15 +35,16 @@ def stream_folder(spark: SparkSession, source: str, name: str) -> str:
     return posixpath.join(work_root(spark), "topicloom", "streams", f"{name}-{key}")
 
 
-def _run(
+def stream_rows(
     spark: SparkSession,
     source: str,
     name: str,
     schema: str,
     transform: Callable[[DataFrame], DataFrame],
-    state_dir: str | None,
-    max_files_per_trigger: int | None,
+    state_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Store ``transform`` of every arriving batch once; returns all rows stored so far."""
     base = state_dir or stream_folder(spark, source, name)
     sink = BatchSink(spark, posixpath.join(base, "out"), schema)
     stream = read_article_stream(spark, source, max_files_per_trigger)
@@ -54,7 +55,7 @@ def _run(
 
 def stream_sentences(spark, source, lexicon=None, state_dir=None, max_files_per_trigger=None):
     """Sentences of arriving articles: ``(id, sentence_no, line)``."""
-    return _run(spark, source, "sentences", "id bigint, sentence_no int, line string",
+    return stream_rows(spark, source, "sentences", "id bigint, sentence_no int, line string",
                 lambda b: sent.split_sentences(b.select("id", "body")), state_dir, max_files_per_trigger)
 
 
@@ -64,13 +65,13 @@ def stream_term_frequency(spark, source, lexicon, state_dir=None, max_files_per_
     def transform(batch: DataFrame) -> DataFrame:
         return terms.term_frequency(tokens.doc_words(batch, lexicon, co_partition=True))
 
-    return _run(spark, source, "term_frequency", "id bigint, word string, occurrences bigint, tf double",
+    return stream_rows(spark, source, "term_frequency", "id bigint, word string, occurrences bigint, tf double",
                 transform, state_dir, max_files_per_trigger)
 
 
 def stream_training_corpus(spark, source, lexicon, state_dir=None, max_files_per_trigger=None):
     """Word2vec training rows of arriving articles: ``(id, sentence_no, words)``."""
-    return _run(spark, source, "training_corpus", "id bigint, sentence_no int, words array<string>",
+    return stream_rows(spark, source, "training_corpus", "id bigint, sentence_no int, words array<string>",
                 lambda b: training.training_corpus(b, lexicon), state_dir, max_files_per_trigger)
 
 
@@ -80,7 +81,7 @@ def stream_doc_vectors(spark, source, lexicon, model, dim=MODEL_DIM, state_dir=N
     def transform(batch: DataFrame) -> DataFrame:
         return vec.doc_vectors(tokens.doc_words(batch, lexicon, co_partition=True), model, dim)
 
-    return _run(spark, source, "doc_vectors", "id bigint, vector array<double>",
+    return stream_rows(spark, source, "doc_vectors", "id bigint, vector array<double>",
                 transform, state_dir, max_files_per_trigger)
 
 
@@ -98,7 +99,7 @@ def stream_stage_counts(spark, source, lexicon, model, dim=MODEL_DIM, state_dir=
         return stages.agg(F.sum("a").cast("bigint").alias("articles"),
                           F.sum("v").cast("bigint").alias("vectorised_articles"))
 
-    per_batch = _run(spark, source, "stage_counts", "articles bigint, vectorised_articles bigint",
+    per_batch = stream_rows(spark, source, "stage_counts", "articles bigint, vectorised_articles bigint",
                      transform, state_dir, max_files_per_trigger)
     return per_batch.agg(
         F.coalesce(F.sum("articles"), F.lit(0)).cast("bigint").alias("articles"),
@@ -106,8 +107,8 @@ def stream_stage_counts(spark, source, lexicon, model, dim=MODEL_DIM, state_dir=
     )
 
 
-def fixed_centres(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
-    """Centres stored once below ``folder``; ``make`` runs only if none are stored.
+def stored_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Rows stored once below ``folder``; ``make`` runs only if none are stored.
 
     Each attempt writes a new ``attempt=<id>`` folder; the first committed one
     (with ``_SUCCESS``) is used, so a start stopped while storing them simply
@@ -133,7 +134,7 @@ def stream_assign_centers(
     same centres.
     """
     base = state_dir or stream_folder(spark, source, "assign_centers")
-    rows = fixed_centres(spark, posixpath.join(base, "centres"), centres).collect()
+    rows = stored_once(spark, posixpath.join(base, "centres"), centres).collect()
     rows.sort(key=lambda r: r["id"])
     c_ids = np.array([r["id"] for r in rows], dtype=np.int64)
     c_vecs = np.array([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
@@ -142,5 +143,5 @@ def stream_assign_centers(
         docs = vec.doc_vectors(tokens.doc_words(batch, lexicon, co_partition=True), model, dim)
         return assign_centres(docs, c_ids, c_vecs, dim, keep_vector=False)
 
-    return _run(spark, source, "assign_centers", "id bigint, center bigint, distance double",
+    return stream_rows(spark, source, "assign_centers", "id bigint, center bigint, distance double",
                 transform, base, max_files_per_trigger)
