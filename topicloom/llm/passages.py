@@ -2,8 +2,8 @@
 
 Every string of ``LENGTH`` bytes holds at least one anchor: a shorter string whose
 hash is the smallest of its neighbourhood, wherever the text stands. Equal strings
-have equal anchors in equal places, so only the surroundings of anchors that occur in
-more than one document are compared, and each comparison sees the bytes themselves.
+have equal anchors in equal places, so each string is looked for only under its own
+anchor, and only around anchors that occur in more than one document.
 
 An anchor that stands in very many places is not gathered in one task: its strings are
 dealt out one by one, and each task first settles those that its own texts settle.
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from topicloom.llm.storage import stored, with_lookup
 
 LENGTH = 50
-ANCHOR = 25
+ANCHOR = 16
 #: Places that an anchor can have in a string that holds it.
 PLACES = LENGTH - ANCHOR + 1
 #: Bits of the table that tells which anchors may be shared; a full table costs time, not results.
 FILTER_BITS = 26
 #: Places from which on an anchor's strings are dealt out one by one.
-CROWD = 2000
+CROWD = 20_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _power = lambda n: np.uint64(pow(_BASE, n, 1 << 64))
 
@@ -49,18 +49,19 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(places, hashes)`` of the anchors of a text of at least ``LENGTH`` bytes."""
-    part = _hashes(data, (16,))
-    n = len(data) - ANCHOR + 1
-    hashes = (part[16][:n] * _power(8) + part[8][16 : 16 + n]) * _power(1) + part[1][24 : 24 + n]
+def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors of a text of at least ``LENGTH`` bytes.
+
+    The last array has a row for each place in the text: the hashes of the anchors of
+    the ``PLACES`` strings that hold it, 0 for strings that would leave the text.
+    """
+    hashes = _hashes(data, (ANCHOR,))[ANCHOR]
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(29)
-    smallest = _sliding(hashes, PLACES, np.minimum)
+    hashes = (hashes ^ (hashes >> np.uint64(29))) | np.uint64(1 << 63)
     edge = np.zeros(PLACES - 1, dtype=np.uint64)
-    highest = _sliding(np.concatenate([edge, smallest, edge]), PLACES, np.maximum)
-    places = np.flatnonzero(hashes == highest)
-    return places, hashes[places].view(np.int64)
+    smallest = np.concatenate([edge, _sliding(hashes, PLACES, np.minimum), edge])
+    places = np.flatnonzero(hashes == _sliding(smallest, PLACES, np.maximum))
+    return places, hashes[places].view(np.int64), np.lib.stride_tricks.sliding_window_view(smallest, PLACES).view(np.int64)
 
 
 def _string_hashes(surroundings: np.ndarray) -> np.ndarray:
@@ -112,12 +113,12 @@ def _anchor_filters(texts: DataFrame) -> np.ndarray:
     return table
 
 
-def _dealt_by_string(doc_id: np.ndarray, start: np.ndarray, inside: np.ndarray, anchor: np.ndarray, around: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _dealt_by_string(doc_id: np.ndarray, start: np.ndarray, asked: np.ndarray, anchor: np.ndarray, around: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Rows of crowded anchors, one for each string that no smaller id among them has.
 
     The other strings are settled here; their rows carry the answer and no bytes.
     """
-    keys, (row, place) = _keys(around, anchor), _places(inside)
+    keys, (row, place) = _keys(around, anchor), _places(asked)
     strings, which = np.unique(keys[row, place], return_inverse=True)
     smallest = np.full(len(strings), np.iinfo(np.int64).max)
     np.minimum.at(smallest, which, doc_id[row])
@@ -148,23 +149,24 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
         for batch in batches:
             crowds = []
             for doc_id, data in _texts([batch]):
-                places, hashes = anchors(data)
+                places, hashes, anchor_of = anchors(data)
                 low = hashes & ((1 << FILTER_BITS) - 1)
                 shared, crowded = (table.value[:, low >> 5] >> (low & 31).astype(np.uint32)) & 1 == 1
                 places, hashes, crowded = places[shared], hashes[shared], crowded[shared]
                 if not len(places):
                     continue
+                # The strings of an anchor start one after the other; bytes outside them aren't sent.
+                own = anchor_of[places] == hashes[:, None]
+                first, n = own.argmax(axis=1)[:, None], own.sum(axis=1)[:, None]
                 padded = np.concatenate([np.zeros(PLACES, np.uint8), data, np.zeros(LENGTH, np.uint8)])
                 around = np.lib.stride_tricks.sliding_window_view(padded, width)[places + 1]
-                start = places - PLACES + 1
-                # Bits of the places whose strings lie within the text.
-                first, last = np.maximum(-start, 0), np.minimum(len(data) - LENGTH - start, PLACES - 1)
-                inside = (np.int64(2) << last) - (np.int64(1) << first)
-                docs = np.full(len(places), doc_id)
+                around = around * ((np.arange(width) >= first) & (np.arange(width) < first + n + LENGTH - 1))
+                asked = ((np.int64(1) << n) - 1 << first)[:, 0]
+                start, docs = places - PLACES + 1, np.full(len(places), doc_id)
                 if crowded.any():
-                    crowds.append([x[crowded] for x in (docs, start, inside, hashes, around)])
+                    crowds.append([x[crowded] for x in (docs, start, asked, hashes, around)])
                 alone = ~crowded
-                yield rows_of((hashes[alone], docs[alone], start[alone], inside[alone], np.zeros(alone.sum(), np.int64), around[alone]))
+                yield rows_of((hashes[alone], docs[alone], start[alone], asked[alone], np.zeros(alone.sum(), np.int64), around[alone]))
             if crowds:
                 yield from map(rows_of, _dealt_by_string(*map(np.concatenate, zip(*crowds))))
 
@@ -212,7 +214,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     flagged = with_lookup(rows, copies, ["doc_id"])
     texts = flagged.where(F.col("copy").isNull() & F.col("doc_id").isNotNull()).select("doc_id", "data")
     marks = repeated_strings(texts).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("places").alias("places"))
-    marked = flagged.join(marks, "doc_id", "left")
+    # Only texts that can have marks are shuffled to them.
+    others = flagged.where(F.col("copy").isNotNull() | F.col("doc_id").isNull())
+    marked = texts.join(marks, "doc_id", "left").unionByName(others, allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
