@@ -2,8 +2,9 @@
 
 NN-descent builds the graph: every vector starts with neighbours found in small
 blocks of similar vectors, then meets the neighbours of its neighbours and keeps the
-nearest. A query walks the graph greedily, always opening the nearest vectors it has
-not opened yet, until none of those it holds is left to open.
+nearest, until few neighbours change. A query walks the graph greedily, always opening
+the nearest vectors it has not opened yet, until none of the nearest is left to open.
+How many that are is settled by comparing a sample of queries with every vector.
 
 Equal vectors are one node, named by the smallest id, so that a vector which a large
 part of all rows share costs no more than any other.
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm.grouped import whole_groups
@@ -25,14 +26,19 @@ from topicloom.llm.storage import Rounds, stored
 DEGREE, MEETING = 32, 16
 #: Orders by random planes, planes in each, and vectors compared with each other at the start.
 ORDERS, PLANES, BLOCK = 8, 16, 2048
-DESCENT_ROUNDS = 1
+#: Descent ends when less than this part of the neighbours that meet is new.
+CHANGING = 0.02
 #: Nodes of a group that meet at once; the neighbours of a popular node meet in several groups.
 GROUP = 128
-#: Nodes that a query holds, and how many it opens per step.
-BEAM, OPENED, STEPS = 200, 40, 10
+#: Nearest nodes that a query opens at first, and how many per step.
+BEAM, OPENED = 200, 100
+#: Queries compared with every vector, and the part of their nearest that the search must find.
+SAMPLE, FOUND = 200, 0.95
+#: Bound for the error of a distance's root that comes from 16-bit vectors.
+ROUNDING = 2.0**-9
 #: Nodes per query whose exact similarity is computed.
 EXACT = 12
-_NEAR = "array<struct<distance:float,node:bigint>>"
+_NEAR = "array<struct<distance:float,node:bigint,fresh:boolean>>"
 
 
 def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
@@ -64,26 +70,41 @@ def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
 def _matrix(units: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """One row per vector; the vectors of a table have one length."""
     data = b"".join(units.to_pylist())
-    return np.frombuffer(data, dtype="<f2").reshape(len(units), -1).astype(np.float32)
-
-
-def _nearest(ids: np.ndarray, matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(distances, nodes)`` of each row's ``k`` nearest other rows."""
-    likeness = matrix @ matrix.T
-    np.fill_diagonal(likeness, -np.inf)
-    best = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
-    return -np.take_along_axis(likeness, best, axis=1), ids[best]
-
-
-def _near_batch(nodes: np.ndarray, distances: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-    pairs = pa.StructArray.from_arrays([pa.array(distances.ravel().astype(np.float32)), pa.array(near.ravel())], names=["distance", "node"])
-    offsets = pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * near.shape[1])
-    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.ListArray.from_arrays(offsets, pairs)], names=["node", "near"])
+    return np.frombuffer(data, dtype="<f2").reshape(len(units), -1).astype(np.float64)
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Half the squared distance of each row of ``a`` to each of ``b``: 1 - cosine, without its rounding."""
+    squares = [np.einsum("ij,ij->i", x, x) / 2 for x in (a, b)]
+    return np.maximum(squares[0][:, None] + squares[1] - a @ b.T, 0)
+
+
+def _lists(node: np.ndarray, other: np.ndarray, distance: np.ndarray, fresh: np.ndarray) -> pa.RecordBatch:
+    """The nearest ``DEGREE`` others of each node; of a repeated pair, one that isn't fresh stays."""
+    order = np.lexsort((fresh, other, node))
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = (np.diff(node[order]) != 0) | (np.diff(other[order]) != 0)
+    order = order[first]
+    order = order[np.lexsort((other[order], distance[order], node[order]))]
+    _, begins, counts = np.unique(node[order], return_index=True, return_counts=True)
+    order = order[np.arange(len(order)) - np.repeat(begins, counts) < DEGREE]
+    nodes, counts = np.unique(node[order], return_counts=True)
+    near = pa.StructArray.from_arrays(
+        [pa.array(distance[order].astype(np.float32)), pa.array(other[order]), pa.array(fresh[order])], names=["distance", "node", "fresh"]
+    )
+    offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.ListArray.from_arrays(offsets, near)], names=["node", "near"])
 
 
 def _merge(found: DataFrame) -> DataFrame:
-    near = F.array_distinct(F.flatten(F.collect_list("near")))
-    return found.groupBy("node").agg(F.slice(F.array_sort(near), 1, DEGREE).alias("near"))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _, _ in whole_groups(batches, keys=1):
+            near = table.column(1).combine_chunks()
+            node = np.repeat(table.column(0).to_numpy(), near.value_lengths().to_numpy())
+            distance, other, fresh = near.flatten().flatten()
+            yield _lists(node, other.to_numpy(), distance.to_numpy(), fresh.to_numpy(zero_copy_only=False))
+
+    return found.repartition("node").sortWithinPartitions("node").mapInArrow(merge, f"node bigint, near {_NEAR}")
 
 
 def _block_neighbours(nodes: DataFrame) -> DataFrame:
@@ -105,7 +126,11 @@ def _block_neighbours(nodes: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(ids: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
             if len(ids) > 1:
-                yield _near_batch(ids, *_nearest(ids, matrix, min(DEGREE, len(ids) - 1)))
+                k, distances = min(DEGREE, len(ids) - 1), _distances(matrix, matrix)
+                np.fill_diagonal(distances, np.inf)
+                best = np.argpartition(distances, k - 1, axis=1)[:, :k]
+                found = np.take_along_axis(distances, best, axis=1).ravel()
+                yield _lists(np.repeat(ids, k), ids[best].ravel(), found, np.ones(len(found), dtype=bool))
 
         ids, matrix = np.empty(0, np.int64), None
         for batch in batches:
@@ -124,52 +149,93 @@ def _block_neighbours(nodes: DataFrame) -> DataFrame:
     return coded.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(compare, f"node bigint, near {_NEAR}")
 
 
-def _meet(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round of descent: all neighbours of a node, in either direction, meet each other."""
-    out = graph.select("node", F.explode(F.slice("near", 1, MEETING)["node"]).alias("other"))
-    both = out.unionByName(out.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
-    popular = both.groupBy("node").count().where(F.col("count") > GROUP).select("node", F.ceil(F.col("count") / GROUP).alias("groups"))
-    dealt = both.join(popular, "node", "left").select(
-        F.col("node").alias("host"), F.pmod(F.xxhash64("other"), F.coalesce("groups", F.lit(1))).alias("part"), F.col("other").alias("node")
+def _meet(graph: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """One round of descent: all neighbours of a node, in either direction, meet those they haven't met."""
+    out = graph.select("node", F.explode(F.slice("near", 1, MEETING)).alias("near")).select("node", F.col("near.node").alias("other"), "near.fresh")
+    back = out.select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh")
+    both = out.unionByName(back).groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
+    hosts = both.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("groups"), F.max("fresh").alias("any")).where("any")
+    # Other groups in each turn, so that all neighbours of a popular node can meet.
+    dealt = both.join(hosts.select("node", "groups"), "node").select(
+        F.col("node").alias("host"), F.pmod(F.xxhash64("other", F.lit(turn)), "groups").alias("part"), F.col("other").alias("node"), "fresh"
     )
+    farthest = F.when(F.size("near") == DEGREE, F.col("near")[DEGREE - 1]["distance"])
+    guests = nodes.select("node", "unit").join(graph.select("node", farthest.alias("bound")), "node", "left")
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, begins, ends in whole_groups(batches, keys=2):
-            ids, matrix = table.column(2).to_numpy(), _matrix(table.column(3))
-            met: dict[int, list] = {}
+            ids, matrix = table.column(2).to_numpy(), _matrix(table.column(5))
+            old, bound = ~table.column(3).to_numpy(), table.column(4).to_numpy()
+            met = []
             for a, b in zip(begins, ends):
-                k = min(8, b - a - 1)
-                if k > 0:
-                    met.setdefault(k, []).append((ids[a:b], *_nearest(ids[a:b], matrix[a:b], k)))
-            for parts in met.values():
-                yield _near_batch(*(np.concatenate(x) for x in zip(*parts)))
+                distances = _distances(matrix[a:b], matrix[a:b])
+                nearer = (distances < bound[a:b, None]) & ~(old[a:b, None] & old[a:b])
+                np.fill_diagonal(nearer, False)
+                row, col = np.nonzero(nearer)
+                met.append((ids[a + row], ids[a + col], distances[row, col]))
+            node, other, distance = map(np.concatenate, zip(*met))
+            if len(node):
+                yield _lists(node, other, distance, np.ones(len(node), dtype=bool))
 
-    guests = dealt.join(nodes.select("node", "unit"), "node").select("host", "part", "node", "unit")
-    sorted_guests = guests.repartition("host", "part").sortWithinPartitions("host", "part")
-    return sorted_guests.mapInArrow(introduce, f"node bigint, near {_NEAR}")
+    rows = dealt.join(guests, "node").select("host", "part", "node", "fresh", F.coalesce("bound", F.lit(float("inf"))).alias("bound"), "unit")
+    return rows.repartition("host", "part").sortWithinPartitions("host", "part").mapInArrow(introduce, f"node bigint, near {_NEAR}")
 
 
-def neighbour_graph(nodes: DataFrame, rounds: int = DESCENT_ROUNDS) -> DataFrame:
+def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """``node, near``: each node's nearest known neighbours, nearest first."""
     kept = Rounds(nodes.sparkSession, "neighbours")
     graph = kept.store(_merge(_block_neighbours(nodes)))
-    for _ in range(rounds):
-        graph = kept.store(_merge(graph.unionByName(_meet(graph, nodes))))
+    fresh = F.size(F.filter(F.slice("near", 1, MEETING), lambda x: x["fresh"]))
+    share = F.sum(fresh) / F.sum(F.least(F.size("near"), F.lit(MEETING)))
+    turn = 0
+    while (graph.agg(share).first()[0] or 0) > CHANGING:
+        met = F.transform("near", lambda x, i: F.struct(x["distance"], x["node"], (x["fresh"] & (i >= MEETING)).alias("fresh")))
+        graph = kept.store(_merge(graph.select("node", met.alias("near")).unionByName(_meet(graph, nodes, turn))))
+        turn += 1
     kept.keep_last()
     return graph
 
 
-def greedy_search(graph: DataFrame, nodes: DataFrame, starts: DataFrame) -> DataFrame:
+def _true_bounds(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``query, bound``: for a sample of queries, the distance of the ``k``-th nearest of all other nodes."""
+    sample = queries.orderBy(F.xxhash64("query"), "query").limit(SAMPLE).toArrow()
+    names = sample.column(0).to_numpy()
+    units = _matrix(sample.column(1)) if len(names) else None
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(names), k), np.inf)
+        for batch in batches:
+            if batch.num_rows and len(names):
+                distances = _distances(units, _matrix(batch.column(1)))
+                distances[names[:, None] == batch.column(0).to_numpy()] = np.inf
+                best = np.partition(np.concatenate([best, distances], axis=1), k - 1, axis=1)[:, :k]
+        row, col = np.nonzero(best < np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(names[row]), pa.array(best[row, col])], names=["query", "distance"])
+
+    found = nodes.select("node", "unit").mapInArrow(nearest, "query bigint, distance double")
+    lists = found.groupBy("query").agg(F.slice(F.array_sort(F.collect_list("distance")), 1, k).alias("best"))
+    return lists.select("query", F.element_at("best", -1).alias("bound"), F.size("best").alias("wanted"))
+
+
+def _within(distance: Column, bound: Column) -> Column:
+    """Is ``distance`` at most ``bound``, as far as 16-bit vectors can tell?"""
+    return F.sqrt(distance) <= F.sqrt(bound) + ROUNDING
+
+
+def greedy_search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, k: int) -> DataFrame:
     """``query, node, distance``: the nodes that greedy search from ``starts`` holds at its end.
 
-    ``starts`` has ``query`` (a name), ``unit`` (its vector) and ``node`` to start from.
+    ``starts`` has ``query`` (a node), ``unit`` (its vector) and ``node`` to start from.
+    The search goes on with twice as many nodes until it has found enough of the ``k``
+    nearest of a sample of queries, or has opened all it can reach.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                likeness = np.einsum("ij,ij->i", _matrix(batch.column(2)), _matrix(batch.column(3)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(-likeness)], names=["query", "node", "distance"])
+                apart = _matrix(batch.column(2)) - _matrix(batch.column(3))
+                distance = np.einsum("ij,ij->i", apart, apart) / 2
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(distance.astype(np.float32))], names=["query", "node", "distance"])
 
     queries = starts.select("query", F.col("unit").alias("query_unit")).dropDuplicates(["query"])
 
@@ -179,17 +245,27 @@ def greedy_search(graph: DataFrame, nodes: DataFrame, starts: DataFrame) -> Data
 
     kept = Rounds(graph.sparkSession, "search")
     nearest = Window.partitionBy("query").orderBy("distance", "node")
+    bounds = stored(_true_bounds(nodes, queries, k), "bounds")
     held = kept.store(measured(starts.select("query", "node")).withColumn("opened", F.lit(False)))
-    for _ in range(STEPS):
-        opening = held.where(~F.col("opened")).withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= OPENED).select("query", "node")
+    beam, widened = BEAM, False
+    while True:
+        closest = held.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= beam).where(~F.col("opened"))
+        opening = closest.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= OPENED).select("query", "node")
         if opening.isEmpty():
-            break
+            hits = held.where(F.col("node") != F.col("query")).join(bounds, "query").where(_within(F.col("distance"), F.col("bound")))
+            found = hits.groupBy("query", "wanted").count().agg(F.sum(F.least("count", "wanted"))).first()[0] or 0
+            if widened or found >= FOUND * (bounds.agg(F.sum("wanted")).first()[0] or 0):
+                break
+            beam, widened = 2 * beam, True
+            continue
+        widened = False
         found = opening.join(graph, "node").select("query", F.explode("near.node").alias("node")).distinct()
         fresh = measured(found.join(held, ["query", "node"], "left_anti")).withColumn("opened", F.lit(False))
         marked = held.join(opening.withColumn("now", F.lit(True)), ["query", "node"], "left").select(
             "query", "node", "distance", (F.col("opened") | F.col("now").isNotNull()).alias("opened")
         )
-        best = marked.unionByName(fresh).withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= BEAM)
+        # Twice the beam is held, so that a wider search can go on from there.
+        best = marked.unionByName(fresh).withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= 2 * beam)
         held = kept.store(best.drop("n"))
     kept.keep_last()
     return held.select("query", "node", "distance")
@@ -211,7 +287,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         .distinct().join(nodes.select("vector", "node", "unit"), "vector").select("query_id", "node", "unit"), "queries"
     )
     starts = asked.select("node", "unit").dropDuplicates(["node"]).withColumn("query", F.col("node"))
-    held = greedy_search(graph, nodes, starts)
+    held = greedy_search(graph, nodes, starts, k)
     nearest = Window.partitionBy("query").orderBy("distance", "node")
     close = held.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= max(EXACT, k + 1)).select("query", "node")
     own = nodes.select(F.col("node").alias("query"), F.col("vector").alias("query_vector"))
