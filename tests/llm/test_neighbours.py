@@ -21,3 +21,11 @@ def test_search_widens_until_neighbours_are_found(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BEAM", 10)
     vectors = np.random.default_rng(4).standard_normal((3000, 64)).astype(np.float32)
     assert recall(spark, vectors, 30) >= 0.9
+
+
+def test_near_copies_keep_their_order(spark):
+    """More slightly different copies than are asked for, closer than 16-bit numbers can tell."""
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((150, 64))
+    vectors[:120] = vectors[0] * (1 + 0.001 * rng.standard_normal((120, 64)))
+    assert recall(spark, vectors.astype(np.float32), 3) >= 0.95

@@ -34,10 +34,8 @@ GROUP = 128
 BEAM, OPENED = 200, 100
 #: Queries compared with every vector, and the part of their nearest that the search must find.
 SAMPLE, FOUND = 200, 0.95
-#: Bound for the error of a distance's root that comes from 16-bit vectors.
-ROUNDING = 2.0**-9
-#: Nodes per query whose exact similarity is computed.
-EXACT = 12
+#: Bound for the error of a distance's root that comes from 32-bit vectors.
+ROUNDING = 2.0**-21
 _NEAR = "array<struct<distance:float,node:bigint,fresh:boolean>>"
 
 
@@ -45,7 +43,7 @@ def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
     """``node, vector, unit, members``: distinct usable vectors of ``vec_id, embedding``.
 
     ``members`` are the ``k`` + 1 smallest ids that share the vector, ``unit`` the
-    normalised vector as 16-bit floats. Vectors that are null, zero or hold null or
+    normalised vector as 32-bit floats. Vectors that are null, zero or hold null or
     non-finite components are left out.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -59,7 +57,7 @@ def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = [(v / np.linalg.norm(v)).astype("<f2").tobytes() for v in (x.values.to_numpy() for x in batch.column(1))]
+            units = [(v / np.linalg.norm(v)).astype("<f4").tobytes() for v in (x.values.to_numpy() for x in batch.column(1))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(units, type=pa.binary())], names=["node", "vector", "members", "unit"])
 
     return members.select(F.col("members")[0].alias("node"), "vector", "members").mapInArrow(
@@ -70,7 +68,7 @@ def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
 def _matrix(units: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """One row per vector; the vectors of a table have one length."""
     data = b"".join(units.to_pylist())
-    return np.frombuffer(data, dtype="<f2").reshape(len(units), -1).astype(np.float64)
+    return np.frombuffer(data, dtype="<f4").reshape(len(units), -1).astype(np.float64)
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -218,7 +216,7 @@ def _true_bounds(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _within(distance: Column, bound: Column) -> Column:
-    """Is ``distance`` at most ``bound``, as far as 16-bit vectors can tell?"""
+    """Is ``distance`` at most ``bound``, as far as 32-bit vectors can tell?"""
     return F.sqrt(distance) <= F.sqrt(bound) + ROUNDING
 
 
@@ -289,7 +287,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     starts = asked.select("node", "unit").dropDuplicates(["node"]).withColumn("query", F.col("node"))
     held = greedy_search(graph, nodes, starts, k)
     nearest = Window.partitionBy("query").orderBy("distance", "node")
-    close = held.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= max(EXACT, k + 1)).select("query", "node")
+    # Every node that rounding may have put behind the nearest is scored too.
+    last = F.max(F.when(F.col("n") <= k + 1, F.col("distance"))).over(Window.partitionBy("query"))
+    close = held.withColumn("n", F.row_number().over(nearest)).withColumn("last", last).where(_within(F.col("distance"), F.col("last"))).select("query", "node")
     own = nodes.select(F.col("node").alias("query"), F.col("vector").alias("query_vector"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
