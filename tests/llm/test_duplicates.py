@@ -88,11 +88,11 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     header = "Home | News | Contact"  # made-up page header
     rows = [(i, f"{header}\nonly on page {i}, with more words than the header has\n\nshared by two {i // 2}", "a") for i in range(40)]
     rows += [(100 + i, f"{header}\nsmall site {i}", "b") for i in range(3)]
-    rows += [(200, None, "a"), (201, "", "a"), (202, header, "a"), (203, header + "\nx", None)]
+    rows += [(200, None, "a"), (201, "", "a"), (202, header, "a"), (203, header + "\nx", None), (204, header + "\nshort", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "'k' AS site", "'k' AS removed")
     got = {r["doc_id"]: r for r in remove_boilerplate(docs).collect()}
     for doc_id, text, _ in rows:
-        cut = doc_id < 40
-        assert got[doc_id]["text"] == (text.removeprefix(header + "\n") if cut else text)
+        cut = doc_id < 40 or doc_id in (202, 204)
+        assert got[doc_id]["text"] == (text.removeprefix(header).removeprefix("\n") if cut else text)
         assert got[doc_id]["lines_removed"] == int(cut) and got[doc_id]["site"] == "k"
     assert remove_boilerplate(docs.limit(0)).count() == 0

@@ -12,9 +12,6 @@ MAX_RATIO = 0.05
 #: A line on fewer pages than this is never boilerplate, so small sites keep theirs.
 MIN_PAGES = 5
 
-#: A page that would lose more than this part of its text is a copy, not a page with boilerplate.
-COPY_PART = 0.5
-
 
 def _line_key(line: Column) -> Column:
     """128 bits for a line: two hashes of its trimmed text, the second from another seed."""
@@ -49,9 +46,8 @@ def remove_boilerplate(
 
     Adds ``lines_removed``. All other columns and rows stay as they are, whatever
     their names. A null text stays null; a document without a site, blank lines and
-    empty texts stay whole; repeated rows are treated alike. So does a page whose
-    text is mostly such lines: it is a near copy of other pages of its site, which is
-    for document deduplication to judge.
+    empty texts stay whole; repeated rows are treated alike. A page that has nothing but
+    such lines keeps its row, with an empty text.
     """
     inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     common = stored(boilerplate_lines(docs, site, max_ratio, min_pages), "boilerplate")
@@ -59,14 +55,11 @@ def remove_boilerplate(
     joined = with_lookup(keyed, common, ["site"])
     lines = F.split(F.col("row.text"), "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains(F.col("boilerplate"), _line_key(line)))
-    shorter = joined.select(
+    marked = F.col("boilerplate").isNotNull() & F.col("row.text").isNotNull()
+    cleaned = joined.select(
         "row",
-        F.when(F.col("boilerplate").isNotNull(), F.array_join(kept, "\n")).alias("text"),
-        (F.size(lines) - F.size(kept)).alias("removed"),
-    )
-    cut = F.col("removed").isNotNull() & (F.length("text") >= (1 - COPY_PART) * F.length("row.text"))
-    cleaned = shorter.select(
-        "row", F.when(cut, F.col("text")).otherwise(F.col("row.text")).alias("text"), F.when(cut, F.col("removed")).otherwise(0).alias("removed")
+        F.when(marked, F.array_join(kept, "\n")).otherwise(F.col("row.text")).alias("text"),
+        F.when(marked, F.size(lines) - F.size(kept)).otherwise(0).alias("removed"),
     )
     columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_removed"]
     return cleaned.select(*columns, F.col("removed").cast("int").alias("lines_removed"))
