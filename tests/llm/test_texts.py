@@ -29,10 +29,14 @@ def test_chat_windows_round_trip(spark):
 def test_fingerprints_tell_texts_apart_and_find_edits(spark):
     text = "\n\n".join("\n".join(f"Line {s}.{p} begins. It goes on! Does it end?" for p in range(4)) for s in range(3))
     edited = text.replace("2.1 begins", "2.1 started")
-    rows = [(1, text, edited, text), (2, "", None, "a"), (3, "a. b", "a.  b", "a. b"), (4, "a\n\nb", "a\nb", "a\n\n\nb")]
+    plain, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("word", "other"))
+    same = "Ing " * 50
+    rows = [(6, same, same[:100] + other[:100], other), (5, plain, plain[: len(plain) // 2] + other[: len(plain) // 2], other), (1, text, edited, text), (2, "", None, "a"), (3, "a. b", "a.  b", "a. b"), (4, "a\n\nb", "a\nb", "a\n\n\nb")]
     got = {r["doc_id"]: r for r in merkle.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, next string")).collect()}
     assert got[1]["fingerprint"] != got[1]["edited_fingerprint"] and 0.9 < got[1]["near_edited"] < 1 == got[1]["near_next"]
     assert got[1]["first_change"] == 9
+    assert 0.3 < got[5]["near_edited"] < 0.7 and got[5]["near_next"] == 0
+    assert got[6]["near_edited"] > got[6]["near_next"] == 0
     assert got[2]["fingerprint"] == got[2]["edited_fingerprint"] and got[2]["first_change"] is None
     assert got[3]["fingerprint"] != got[3]["edited_fingerprint"] and got[4]["fingerprint"] != got[4]["edited_fingerprint"]
 

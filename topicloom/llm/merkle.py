@@ -1,7 +1,9 @@
 """Merkle-tree fingerprints of documents.
 
-A text is cut into sections (at empty lines), paragraphs (at line feeds) and
-sentences. Sentences are hashed, and each level above hashes the hashes below it.
+A text is cut into sections (at empty lines), paragraphs (at line feeds) and pieces:
+runs of a few words that end with a sentence or after a word whose hash says so.
+Pieces are hashed, and each level above hashes the hashes below it. Where a piece ends
+depends on its own words only, so an edit leaves the pieces before and after it alone.
 Equal roots mean equal texts; where roots differ, following the branches that differ
 leads to the edit. No cut loses a character, so unequal texts have unequal trees.
 """
@@ -11,20 +13,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SECTION, PARAGRAPH, SENTENCE = "\n\n", "\n", r"(?<=[.!?] )"
+SECTION, PARAGRAPH, WORD = "\n\n", "\n", "(?<= )"
+#: A piece ends after one word in so many, besides those that end a sentence.
+PIECE_WORDS = 2
+#: Ends of pieces: marks set for them, ends of sentences without one, and places before a word that repeats.
+PIECE = r"\n|(?<=[.!?] )(?!\n)|(?<= )(?=(\S++ )\1)"
 
 
 def _node(children: Column) -> Column:
     return F.sha2(F.array_join(children, ","), 256)
 
 
+def _pieces(paragraph: Column) -> Column:
+    """The paragraph's pieces; line feeds can mark their ends, because no paragraph holds one."""
+    ends = lambda word: word.endswith(" ") & (F.pmod(F.xxhash64(word), F.lit(PIECE_WORDS)) == 0)
+    marked = F.transform(F.split(paragraph, WORD), lambda word: F.when(ends(word), F.concat(word, F.lit("\n"))).otherwise(word))
+    return F.split(F.array_join(marked, ""), PIECE)
+
+
 def tree(text: Column) -> Column:
-    """``array<section: array<paragraph: array<hash of a sentence>>>``; null counts as empty."""
+    """``array<section: array<paragraph: array<hash of a piece>>>``; null counts as empty."""
     return F.transform(
         F.split(F.coalesce(text.cast("string"), F.lit("")), SECTION),
         lambda section: F.transform(
             F.split(section, PARAGRAPH),
-            lambda paragraph: F.transform(F.split(paragraph, SENTENCE), lambda sentence: F.sha2(sentence, 256)),
+            lambda paragraph: F.transform(_pieces(paragraph), lambda piece: F.sha2(piece, 256)),
         ),
     )
 
@@ -40,7 +53,7 @@ def root(tree: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Part of the two trees' distinct sentences that both have, 0 to 1 (1 for equal texts)."""
+    """Part of the two trees' distinct pieces that both have, 0 to 1 (1 for equal texts)."""
     a, b = (F.array_distinct(F.flatten(F.flatten(t))) for t in (a, b))
     return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
 
