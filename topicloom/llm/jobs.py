@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm import line_dedup, mixing, neighbours, packing, passages, simhash, token_files, toxicity
+from topicloom.llm import exact_search, line_dedup, mixing, neighbours, packing, passages, simhash, token_files, toxicity
 from topicloom.llm.storage import new_folder
 from topicloom.llm.tokens import tokenizer_json
 
@@ -136,6 +136,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the highest whole-number inner product for every vector whose id is divisible by 100."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return exact_search.exact_top(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document earlier documents already hold, and a digest of the rest."""
     cut = passages.remove_repeats(table(spark, tables_dir, "documents"))
