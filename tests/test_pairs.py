@@ -17,14 +17,14 @@ def test_every_pair_appears_once(spark, n, partitions):
     np.testing.assert_allclose(got.distance, np.linalg.norm(a - b, axis=1), rtol=1e-12)
 
 
-def test_equal_documents_get_equal_vectors_across_batches(spark):
-    """Each document has 7 rows, so Arrow batches end within documents."""
+def test_equal_documents_get_equal_vectors_however_dealt(spark):
+    """The 7 rows of each document lie in any order, batch and partition."""
     values = F.array(*[F.sin(F.col("word") * 1.7 + d) / 3 for d in range(5)])
     rows = spark.range(3000).select("id", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("word")).select("id", "word", values.alias("vector"))
     before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     try:
-        means = mean_vectors(rows.repartition(3, "id"), "id", 5, per_row_keys=True, order_cols=("word",))
+        means = mean_vectors(rows.orderBy(F.rand(3)).repartition(3), "id", 5, per_row_keys=True)
         assert means.select("vector").distinct().count() == 1
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)

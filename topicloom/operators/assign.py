@@ -22,8 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.exact_sums import ExactSums
+
 # Rows per NumPy block, chosen so a block's distance matrix stays near 32 MB.
 _BLOCK_CELLS = 4_000_000
+# Near ties whose differences are computed at once.
+_TIES = 1 << 16
 
 NO_CENTRE = -1
 
@@ -79,8 +83,11 @@ def nearest(
         lower = np.sqrt(np.maximum(d2 - bound, 0.0))
         upper_best = np.sqrt((d2 + bound).min(axis=1))
         rows, cols = np.nonzero(lower <= (upper_best + tie)[:, None])
-        diff = Xb[rows] - C[cols]
-        d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+        d = np.empty(len(rows))
+        for at in range(0, len(rows), _TIES):
+            part = slice(at, at + _TIES)
+            diff = Xb[rows[part]] - C[cols[part]]
+            d[part] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
         order = np.lexsort((cols, np.round(d, decimals), rows))
         r_sorted = rows[order]
         first = order[np.r_[True, r_sorted[1:] != r_sorted[:-1]]]
@@ -89,6 +96,48 @@ def nearest(
     return best, dist
 
 
+class Centres:
+    """A centre set in ascending id order, and what the one before it already settles.
+
+    A document keeps its centre unless the centre is gone or a new one is nearer. By the
+    triangle inequality no new centre can be nearer than its own if the two are more
+    than twice the document's distance apart. ``clear`` is that bound for each centre.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, dim: int, decimals: int = 9, previous: np.ndarray | None = None):
+        order = np.argsort(ids, kind="stable")
+        self.ids = np.asarray(ids, dtype=np.int64)[order]
+        self.vectors = np.asarray(vectors, dtype=np.float64).reshape(len(self.ids), dim)[order]
+        self.decimals, self.known = decimals, previous is not None and len(self.ids) > 0
+        if self.known:
+            self.new = ~np.isin(self.ids, previous)
+            self.clear = np.full(len(self.ids), np.inf)
+            if self.new.any():
+                nearest_new = nearest(self.vectors, self.vectors[self.new], decimals)[1]
+                margin = 10.0 ** (1 - decimals) + 1e-12 * np.abs(self.vectors).max(initial=0.0)
+                self.clear = nearest_new / 2 - margin
+
+    def relabel(self, X: np.ndarray, label: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """``(place, distance, computed)``: the nearest centre's place for rows labelled by the centres before.
+
+        The result is that of comparing every row with every centre; ``computed`` is how
+        many distances it took.
+        """
+        place = np.minimum(np.searchsorted(self.ids, label), len(self.ids) - 1)
+        kept = self.ids[place] == label
+        distance = distance.copy()
+        gone, new = np.flatnonzero(~kept), np.flatnonzero(self.new)
+        place[gone], distance[gone] = nearest(X[gone], self.vectors, self.decimals)
+        unsure = np.flatnonzero(kept & (distance > self.clear[place]))
+        if len(unsure) and len(new):
+            other, apart = nearest(X[unsure], self.vectors[new], self.decimals)
+            other = new[other]
+            ours, theirs = np.round(distance[unsure], self.decimals), np.round(apart, self.decimals)
+            better = (theirs < ours) | ((theirs == ours) & (other < place[unsure]))
+            place[unsure[better]], distance[unsure[better]] = other[better], apart[better]
+        return place, distance, len(gone) * len(self.ids) + len(unsure) * len(new)
+
+
 def assign_centres(
     docs: DataFrame,
     centre_ids: np.ndarray,
@@ -99,6 +148,7 @@ def assign_centres(
     keep_vector: bool = True,
     id_col: str = "id",
     with_sums: bool = False,
+    previous: np.ndarray | None = None,
 ) -> DataFrame:
     """Label ``(id, vector)`` rows with their nearest centre.
 
@@ -106,153 +156,115 @@ def assign_centres(
     is -1 and the distance null. ``centre_ids`` and ``centres`` are the
     (at most draw-count many) centre ids and vectors, sent as one broadcast.
 
-    With ``with_sums`` each task also folds its documents into one weighted
-    sum per centre while labelling them, and appends those partial sums as
-    extra rows (``_sums`` true, ``id`` null, ``vector`` holding the sum
-    followed by the member count). The group means of the next update then
-    need no second pass over the document vectors.
+    If ``docs`` is labelled already (``center, distance``) by the centres ``previous``,
+    only distances that may change a label are computed.
+
+    With ``with_sums`` each task also folds its documents into one exact sum per
+    centre while labelling them, and appends those partial sums as extra rows
+    (``_sums`` true, ``id`` null, ``vector`` holding the encoded sum). The group
+    means of the next update then need no second pass over the document vectors.
     """
-    order = np.argsort(centre_ids, kind="stable")
-    ids_sorted = np.asarray(centre_ids, dtype=np.int64)[order]
-    matrix = np.asarray(centres, dtype=np.float64).reshape(len(ids_sorted), dim)[order]
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((ids_sorted, matrix))
+    shared = spark.sparkContext.broadcast(Centres(centre_ids, centres, dim, decimals, previous))
     keep_vector = keep_vector or with_sums
+    labelled = previous is not None
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        c_ids, C = shared.value
-        slots = max(len(c_ids), 1)
-        acc = np.zeros((slots, dim + 1)) if with_sums else None
+        known = shared.value
+        sums = ExactSums(dim)
         for batch in batches:
             rows = batch.num_rows
             if rows == 0:
                 continue
             vec = batch.column(1)
-            X = vector_matrix(vec, rows, dim) if (len(c_ids) or with_sums) else None
-            if len(c_ids) == 0:
-                j = np.zeros(rows, dtype=np.int64)
-                centre = np.full(rows, NO_CENTRE, dtype=np.int64)
-                distance = pa.nulls(rows, pa.float64())
+            X = vector_matrix(vec, rows, dim) if (len(known.ids) or with_sums) else None
+            if len(known.ids) == 0:
+                centre, distance = np.full(rows, NO_CENTRE, dtype=np.int64), pa.nulls(rows, pa.float64())
             else:
-                j, d = nearest(X, C, decimals, exact)
-                centre = c_ids[j]
-                distance = pa.array(d, pa.float64())
+                if known.known:
+                    j, d, _ = known.relabel(X, batch.column(2).to_numpy(), batch.column(3).to_numpy(zero_copy_only=False))
+                else:
+                    j, d = nearest(X, known.vectors, decimals, exact)
+                centre, distance = known.ids[j], pa.array(d, pa.float64())
             if with_sums:
-                order = np.argsort(j, kind="stable")
-                js = j[order]
-                starts = np.flatnonzero(np.r_[True, js[1:] != js[:-1]])
-                acc[js[starts], :dim] += np.add.reduceat(X[order], starts, axis=0)
-                acc[js[starts], dim] += np.diff(np.r_[starts, rows])
-            cols = [batch.column(0)]
-            names = [id_col]
-            if keep_vector:
-                cols.append(vec)
-                names.append("vector")
-            cols += [pa.array(centre, pa.int64()), distance]
-            names += ["center", "distance"]
+                sums.add(centre, X)
+            cols = [batch.column(0), *([vec] if keep_vector else []), pa.array(centre), distance]
+            names = [id_col, *(["vector"] if keep_vector else []), "center", "distance"]
             if with_sums:
                 cols.append(pa.array(np.zeros(rows, dtype=bool)))
                 names.append("_sums")
             yield pa.RecordBatch.from_arrays(cols, names=names)
-        if with_sums:
-            used = np.flatnonzero(acc[:, dim] > 0)
-            if len(used):
-                keys = c_ids[used] if len(c_ids) else np.full(len(used), NO_CENTRE, dtype=np.int64)
-                values = pa.FixedSizeListArray.from_arrays(pa.array(acc[used].ravel(), pa.float64()), dim + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.nulls(len(used), pa.int64()),
-                        values.cast(pa.list_(pa.float64())),
-                        pa.array(keys, pa.int64()),
-                        pa.nulls(len(used), pa.float64()),
-                        pa.array(np.ones(len(used), dtype=bool)),
-                    ],
-                    names=[id_col, "vector", "center", "distance", "_sums"],
-                )
+        if sums.slots:
+            n = len(sums.slots)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(n, pa.int64()), sums.encoded(), pa.array(sums.keys()), pa.nulls(n, pa.float64()), pa.array(np.ones(n, dtype=bool))],
+                names=[id_col, "vector", "center", "distance", "_sums"],
+            )
 
     schema = f"{id_col} bigint, " + ("vector array<double>, " if keep_vector else "")
     schema += "center bigint, distance double"
     if with_sums:
         schema += ", _sums boolean"
-    return docs.select(id_col, "vector").mapInArrow(label, schema)
-
+    return docs.select(id_col, "vector", *(["center", "distance"] if labelled else [])).mapInArrow(label, schema)
 
-def _best_rows(centre, ids, d, r, keep):
-    """Indices of the best row per centre of one batch under ``keep``."""
-    if keep == "nearest":
-        order = np.lexsort((ids, r, centre))
-    else:
-        eligible = np.flatnonzero(r > 0)
-        order = eligible[np.lexsort((-ids[eligible], centre[eligible]))]
-    if len(order) == 0:
-        return order
-    c = centre[order]
-    return order[np.r_[True, c[1:] != c[:-1]]]
 
+def best_members(labelled: DataFrame, means: DataFrame, dim: int, update: str, decimals: int = 9) -> DataFrame:
+    """``(center, id, distance, vector)``: the member of each group that becomes its next centre.
 
-def _better(a: tuple, b: tuple, keep: str) -> bool:
-    """Is candidate ``a`` = (id, distance, rounded) better than ``b``?"""
-    if keep == "nearest":
-        return (a[2], a[0]) < (b[2], b[0])
-    return a[0] > b[0]
-
-
-def distance_to_group_mean(
-    labelled: DataFrame,
-    mean_ids: np.ndarray,
-    means: np.ndarray,
-    dim: int,
-    decimals: int = 9,
-    id_col: str = "id",
-    keep: str | None = None,
-) -> DataFrame:
-    """``(center, id, distance, rounded)``: members' distances to their group mean.
-
-    With ``keep`` (``nearest`` or ``last_nonzero``) each task returns only
-    its best candidate per group: the smallest ``(rounded, id)``, or the
-    highest id with ``rounded > 0``. That map-side pick leaves at most one row
-    per group and task for the final choice.
+    ``means`` has ``center, vector`` and the exact ``sum`` of each group; there is at most
+    one per centre, so they are sent to all tasks. With ``update`` ``nearest`` the member
+    nearest the mean is chosen (rounded distance, ties to the lower id), with
+    ``last_nonzero`` the highest id of those that aren't exactly on the mean. Each task
+    hands on at most one member per group, with its vector.
     """
-    order = np.argsort(mean_ids, kind="stable")
-    ids_sorted = np.asarray(mean_ids, dtype=np.int64)[order]
-    matrix = np.asarray(means, dtype=np.float64).reshape(len(ids_sorted), dim)[order]
-    shared = labelled.sparkSession.sparkContext.broadcast((ids_sorted, matrix))
-    names = ["center", id_col, "distance", "rounded"]
+    rows = means.select("center", "vector", "sum").toArrow().combine_chunks()
+    ids = rows.column(0).to_numpy()
+    order = np.argsort(ids, kind="stable")
+    matrix = vector_matrix(rows.column(1).combine_chunks(), len(ids), dim)[order]
+    sums = ExactSums(dim)
+    if len(ids):
+        sums.add_partial(ids, rows.column(2).combine_chunks())
+    shared = labelled.sparkSession.sparkContext.broadcast((ids[order], matrix, sums))
+
+    def off_mean(X: np.ndarray, centre: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        """Rows whose unrounded distance to the exact mean is above zero."""
+        sums = shared.value[2]
+        off = distance > 1e-9 * (1 + np.abs(X).max(initial=0.0))
+        close = np.flatnonzero(~off)
+        for own in np.unique(centre[close]):
+            members = close[centre[close] == own]
+            off[members] = ~sums.is_mean(int(own), X[members])
+        return off
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m_ids, M = shared.value
+        known, means, _ = shared.value
         best: dict[int, tuple] = {}
         for batch in batches:
-            rows = batch.num_rows
-            if rows == 0:
-                continue
-            X = vector_matrix(batch.column(1), rows, dim)
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            centre = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            diff = X - M[np.searchsorted(m_ids, centre)]
-            d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-            r = np.round(d, decimals)
-            if keep is None:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(centre, pa.int64()), pa.array(doc_ids, pa.int64()),
-                     pa.array(d, pa.float64()), pa.array(r, pa.float64())],
-                    names=names,
-                )
+            if batch.num_rows == 0:
                 continue
-            for i in _best_rows(centre, doc_ids, d, r, keep):
-                cand = (int(doc_ids[i]), float(d[i]), float(r[i]))
-                held = best.get(int(centre[i]))
-                if held is None or _better(cand, held, keep):
-                    best[int(centre[i])] = cand
+            X = vector_matrix(batch.column(1), batch.num_rows, dim)
+            members, centre = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            diff = X - means[np.searchsorted(known, centre)]
+            distance = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+            if update == "nearest":
+                rank = np.round(distance, decimals)
+                order = np.lexsort((members, rank, centre))
+            else:
+                rank = np.zeros(len(X))
+                order = np.flatnonzero(off_mean(X, centre, distance))
+                order = order[np.lexsort((-members[order], centre[order]))]
+            own = centre[order]
+            for i in order[np.flatnonzero(np.r_[True, own[1:] != own[:-1]][: len(order)])]:
+                key = rank[i], members[i] if update == "nearest" else -members[i]
+                if int(centre[i]) not in best or key < best[int(centre[i])][0]:
+                    best[int(centre[i])] = key, int(members[i]), float(distance[i]), X[i]
         if best:
-            keys = sorted(best)
+            _, found, apart, vectors = zip(*best.values())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()),
-                 pa.array([best[k][0] for k in keys], pa.int64()),
-                 pa.array([best[k][1] for k in keys], pa.float64()),
-                 pa.array([best[k][2] for k in keys], pa.float64())],
-                names=names,
+                [pa.array(list(best), pa.int64()), pa.array(found, pa.int64()), pa.array(apart, pa.float64()), pa.array(list(vectors), pa.list_(pa.float64()))],
+                names=["center", "id", "distance", "vector"],
             )
 
-    schema = f"center bigint, {id_col} bigint, distance double, rounded double"
-    return labelled.select(id_col, "vector", "center").mapInArrow(measure, schema)
+    found = labelled.select("id", "vector", "center").mapInArrow(measure, "center bigint, id bigint, distance double, vector array<double>")
+    key = F.struct(F.round("distance", decimals), "id") if update == "nearest" else -F.col("id")
+    return found.groupBy("center").agg(F.min_by(F.struct("id", "distance", "vector"), key).alias("best")).select("center", "best.*")

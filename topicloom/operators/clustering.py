@@ -7,19 +7,18 @@ relabels all documents against the new centres. Two centre updates exist:
 ``nearest``       the member nearest the group's element-wise mean (distance
                   rounded to ``decimals`` places, ties to the lower id); a
                   one-member group keeps its member.
-``last_nonzero``  the highest-id member whose distance to the mean, rounded to
-                  ``decimals`` places, is above zero; a group with no such
-                  member (a one-member group, or one of identical documents)
-                  is dropped. Rounding keeps float noise in the mean (about
-                  1e-17) from deciding whether a member lies on it. With no
-                  centres left every label is -1, and the -1 group is updated
-                  like any other.
+``last_nonzero``  the highest-id member whose unrounded distance to the mean is
+                  above zero; a group with no such member (a one-member group,
+                  or one of identical documents) is dropped. Sums are exact, so
+                  float noise doesn't decide whether a member lies on the mean.
+                  With no centres left every label is -1, and the -1 group is
+                  updated like any other.
 
 Only the centres (at most the number of seeds) and the group means reach the
-driver between rounds. Document vectors are checkpointed once and reused by
-every round. A round passes the vectors through the assignment kernel, which
-also folds them into per-centre sums, and once more to measure each member's
-distance to its group mean; its labelled rows are cached and dropped after it.
+driver between rounds. Document vectors are checkpointed once. A round passes them
+through the assignment kernel, which also folds them into exact per-centre sums, and
+once more to find each group's next centre. Its labelled rows are cached for the next
+round, which computes only distances that may change a label.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.assign import assign_centres, distance_to_group_mean
+from topicloom.operators.assign import assign_centres, best_members
 from topicloom.operators.vectors import mean_vectors, merge_partial_sums
 from topicloom.sources import fs
 
@@ -72,31 +71,15 @@ def group_means(labelled: DataFrame, dim: int) -> DataFrame:
     return mean_vectors(labelled, "center", dim, count_col="members")
 
 
-def representatives(
-    labelled: DataFrame, means: DataFrame, dim: int, update: str = "nearest", decimals: int = 9
-) -> DataFrame:
-    """``(center, representative, distance)``: each group's next centre.
+def representatives(labelled: DataFrame, dim: int, update: str = "nearest", decimals: int = 9) -> DataFrame:
+    """``(center, representative, distance, vector)``: each group's next centre.
 
-    ``means`` holds one row per group (bounded by the centre count) and is
-    sent to the executors once. Each task picks its best member per group in
-    NumPy, so the final ``min``/``max`` per group sees at most one row per
-    group and task, however large a group is.
+    However large a group is, its final choice sees at most one member per task.
     """
-    rows = means.select("center", "vector").collect()
-    mean_ids = np.array([r["center"] for r in rows], dtype=np.int64)
-    matrix = np.array([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
     if update not in UPDATES:
         raise ValueError(f"update must be one of {UPDATES}")
-    measured = distance_to_group_mean(labelled, mean_ids, matrix, dim, decimals, keep=update)
-    if update == "nearest":
-        best = measured.groupBy("center").agg(F.min(F.struct("rounded", "id", "distance")).alias("b"))
-        return best.select(
-            "center", F.col("b.id").alias("representative"), F.col("b.distance").alias("distance")
-        )
-    best = measured.groupBy("center").agg(F.max(F.struct("id", "distance")).alias("b"))
-    return best.select(
-        "center", F.col("b.id").alias("representative"), F.col("b.distance").alias("distance")
-    )
+    means = mean_vectors(labelled, "center", dim, sum_col="sum")
+    return best_members(labelled, means, dim, update, decimals).withColumnRenamed("id", "representative")
 
 
 @dataclass
@@ -233,6 +216,7 @@ def cluster(
     round_labels: list[DataFrame] = []
     history: list[list[int]] = [c_ids.tolist()]
     r = start
+    labelled = cached = None
     while True:
         if keep_rounds:
             round_labels.append(
@@ -243,16 +227,17 @@ def cluster(
         if r >= rounds:
             break
         # One pass labels the documents and folds them into per-centre sums.
-        combined = assign_centres(docs, c_ids, c_vecs, dim, decimals, with_sums=True)
-        combined = combined.persist(StorageLevel.MEMORY_AND_DISK)
+        known = history[-2] if labelled is not None and history[-2] else None
+        combined = assign_centres(
+            docs if known is None else labelled, c_ids, c_vecs, dim, decimals, with_sums=True, previous=known and np.array(known)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         labelled = combined.where(~F.col("_sums")).drop("_sums")
         partial = combined.where(F.col("_sums")).select("center", F.col("vector").alias("_s"))
-        means = merge_partial_sums(partial, "center", dim, count_col="members")
-        reps = representatives(labelled, means, dim, update, decimals)
-        # One job picks the representatives and reads their vectors.
-        chosen = reps.select(F.col("representative").alias("id")).distinct()
-        picked = docs.join(F.broadcast(chosen), "id").select("id", "vector").collect()
-        combined.unpersist()
+        means = merge_partial_sums(partial, "center", dim, sum_col="sum")
+        picked = best_members(labelled, means, dim, update, decimals).select("id", "vector").distinct().collect()
+        if cached is not None:
+            cached.unpersist()
+        cached = combined
         new_ids = sorted(int(row["id"]) for row in picked)
         r += 1
         if new_ids == c_ids.tolist():
@@ -274,6 +259,8 @@ def cluster(
         if state_dir:
             _store_round(spark, state_dir, r, c_ids, c_vecs)
         log.info("round %d: %d centres", r, len(c_ids))
+    if cached is not None:
+        cached.unpersist()
     labelled = assign_centres(docs, c_ids, c_vecs, dim, decimals, keep_vector=False)
     return ClusterRun(
         labels=labelled.select("id", "center"),

@@ -3,7 +3,8 @@
 A document vector is the element-wise mean of the model vectors of the
 document's content-word occurrences that the model knows: repeats add weight,
 unknown words are left out of both sum and count, and a document with no
-known word has no vector.
+known word has no vector. Sums are exact, so articles with equal words get equal
+vectors, however their words are dealt out over tasks.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.assign import vector_matrix
 from topicloom.functions.text import letter_runs
+from topicloom.operators.assign import vector_matrix
+from topicloom.operators.exact_sums import ExactSums
 from topicloom.operators.joins import lookup_join
 from topicloom.operators.tokens import content_word_condition, tag_tokens
 
@@ -41,101 +43,48 @@ def attach_vectors(words: DataFrame, model: DataFrame) -> DataFrame:
     return joined.select("id", "token_no", "word", "vector")
 
 
-def _sorted_batch(batch: pa.RecordBatch, dim: int):
-    """Weighted vectors and weights of one Arrow batch by key, its keys, and where each begins."""
-    rows = batch.num_rows
-    keys = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    weights = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
-    X = vector_matrix(batch.column(2), rows, dim) * weights[:, None]
-    order = np.argsort(keys, kind="stable")
-    sorted_keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
-    return X[order], weights[order], sorted_keys[starts], starts
-
-
-def _fold_batch(batch: pa.RecordBatch, dim: int):
-    """Keys (ascending), weighted sums and total weights of one Arrow batch."""
-    X, weights, keys, starts = _sorted_batch(batch, dim)
-    return keys, np.add.reduceat(X, starts, axis=0), np.add.reduceat(weights, starts)
-
-
-def _fold_in_order(batch: pa.RecordBatch, dim: int, carried: tuple[int, np.ndarray, float] | None):
-    """As ``_fold_batch``, but adding the rows of a key one after the other.
-
-    A sum ``carried`` from earlier rows of the first key comes before its rows
-    here, so sums don't depend on where batches end.
-    """
-    X, weights, keys, starts = _sorted_batch(batch, dim)
-    sums = X[starts]
-    if carried is not None and carried[0] == keys[0]:
-        sums[0] += carried[1]
-        weights[0] += carried[2]
-    counts = np.diff(starts, append=len(X))
-    longest_first = np.argsort(-counts, kind="stable")
-    for place in range(1, int(counts.max())):
-        going = longest_first[: np.searchsorted(-counts[longest_first], -place)]
-        sums[going] += X[starts[going] + place]
-    return keys, sums, np.add.reduceat(weights, starts)
-
-
-def _emit(key: str, keys: np.ndarray, sums: np.ndarray, totals: np.ndarray, dim: int) -> pa.RecordBatch:
-    cells = np.concatenate([sums, totals[:, None]], axis=1)
-    values = pa.FixedSizeListArray.from_arrays(pa.array(cells.ravel(), pa.float64()), dim + 1)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.int64()), values.cast(pa.list_(pa.float64()))], names=[key, "_s"]
-    )
-
-
 def _task_sums(key: str, dim: int):
-    """Arrow kernel for few keys: one weighted sum per key and task.
+    """Arrow kernel for few keys: one exact sum per key and task.
 
-    State is one ``dim + 1`` row per distinct key seen by the task, so use it
-    only where keys are bounded (cluster centres).
+    State is one sum per distinct key seen by the task, so use it only where keys are
+    bounded (cluster centres).
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict[int, np.ndarray] = {}
+        sums = ExactSums(dim)
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            keys, sums, totals = _fold_batch(batch, dim)
-            for k, v, t in zip(keys.tolist(), sums, totals):
-                row = acc.get(k)
-                if row is None:
-                    acc[k] = np.concatenate([v, [t]])
-                else:
-                    row[:dim] += v
-                    row[dim] += t
-        if acc:
-            keys = np.array(sorted(acc), dtype=np.int64)
-            stacked = np.stack([acc[k] for k in keys.tolist()])
-            yield _emit(key, keys, stacked[:, :dim], stacked[:, dim], dim)
+            if batch.num_rows:
+                sums.add(*_columns(batch, dim))
+        if sums.slots:
+            yield pa.RecordBatch.from_arrays([pa.array(sums.keys()), sums.encoded()], names=[key, "_s"])
 
     return fold
 
 
+def _columns(batch: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys = batch.column(0).to_numpy(zero_copy_only=False)
+    return keys, vector_matrix(batch.column(2), batch.num_rows, dim), batch.column(1).to_numpy(zero_copy_only=False)
+
+
 def _run_sums(key: str, dim: int):
-    """Arrow kernel for rows sorted by key: one weighted sum per run of a key.
+    """Arrow kernel for rows sorted by key: one exact sum per run of a key.
 
-    The open run is carried across batch boundaries, so a task holds at most
-    one key's sum at a time; a key split between tasks yields one partial
-    per task.
+    The last key of a batch stays open for the next one, so a task holds the sums of
+    one batch at a time.
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_key, open_sum, open_total = None, None, 0.0
+        sums = ExactSums(dim)
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            carried = None if open_key is None else (open_key, open_sum, open_total)
-            keys, sums, totals = _fold_in_order(batch, dim, carried)
-            if open_key is not None and keys[0] != open_key:
-                yield _emit(key, np.array([open_key]), open_sum[None, :], np.array([open_total]), dim)
-            if len(keys) > 1:
-                yield _emit(key, keys[:-1], sums[:-1], totals[:-1], dim)
-            open_key, open_sum, open_total = int(keys[-1]), sums[-1].copy(), float(totals[-1])
-        if open_key is not None:
-            yield _emit(key, np.array([open_key]), open_sum[None, :], np.array([open_total]), dim)
+            if batch.num_rows:
+                keys, vectors, weights = _columns(batch, dim)
+                sums.add(keys, vectors, weights)
+                last = sums.split_off(int(keys[-1]))
+                if sums.slots:
+                    yield pa.RecordBatch.from_arrays([pa.array(sums.keys()), sums.encoded()], names=[key, "_s"])
+                sums = last
+        if sums.slots:
+            yield pa.RecordBatch.from_arrays([pa.array(sums.keys()), sums.encoded()], names=[key, "_s"])
 
     return fold
 
@@ -147,65 +96,63 @@ def mean_vectors(
     count_col: str | None = None,
     weight_col: str | None = None,
     per_row_keys: bool = False,
-    order_cols: tuple[str, ...] = (),
+    sum_col: str | None = None,
 ) -> DataFrame:
     """``(key, vector[, count])``: element-wise (weighted) mean of ``vector`` per ``key``.
 
-    Each task first folds its rows into weighted sums with NumPy over Arrow
-    batches, a map-side combine that touches every vector entry once.
-
-    * Few keys (the default, e.g. cluster centres): a task keeps one sum per
-      key and emits them at its end. The partial sums, with the weight as one
-      extra entry, are merged as ``(key, dimension)`` cells: a narrow sum
-      Spark combines map-side, then exactly ``dim + 1`` cells per key are
-      reassembled. A key holding a third of all rows never gathers more than
-      ``dim + 1`` values in one place.
-    * ``per_row_keys`` (e.g. one key per article, rows already grouped by key
-      within partitions): the task sums each run of a key as it streams past,
-      holding one key at a time, and the few partials of a key are merged in
-      one small group. ``order_cols`` fix the summation order inside a key.
-    ``count`` is the total weight.
+    Each task first folds its rows into exact sums, a map-side combine; the partial sums
+    of a key are then merged. Since sums are exact, the same rows give the same mean
+    however they are ordered and dealt out. Weights are whole numbers.
+
+    * Few keys (the default, e.g. cluster centres): a task keeps one sum per key and
+      emits them at its end.
+    * ``per_row_keys`` (e.g. one key per article): rows are sorted by key within their
+      partitions, and a task emits each key's sum as it streams past.
+
+    ``count`` is the total weight, and ``sum_col`` keeps the exact sum.
     """
-    weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
-    schema = f"{key} bigint, _s array<double>"
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    narrow = rows.select(F.col(key).cast("bigint").alias(key), weight.cast("bigint").alias("_w"), "vector")
     if per_row_keys:
-        narrow = rows.sortWithinPartitions(key, *order_cols).select(
-            F.col(key).cast("bigint").alias(key), weight.alias("_w"), "vector"
-        )
-        partial = narrow.mapInArrow(_run_sums(key, dim), schema)
-        whole = partial.groupBy(key).agg(F.collect_list("_s").alias("_p")).select(
-            key,
-            F.aggregate(
-                F.slice("_p", F.lit(2), F.size("_p")),
-                F.col("_p")[0],
-                lambda acc, part: F.zip_with(acc, part, lambda a, b: a + b),
-            ).alias("_t"),
-        )
-        total = F.col("_t")[dim]
-        cols = [key, F.transform(F.slice("_t", 1, dim), lambda v: v / total).alias("vector")]
+        partial = narrow.sortWithinPartitions(key).mapInArrow(_run_sums(key, dim), f"{key} bigint, _s array<double>")
     else:
-        narrow = rows.select(F.col(key).cast("bigint").alias(key), weight.alias("_w"), "vector")
-        return merge_partial_sums(narrow.mapInArrow(_task_sums(key, dim), schema), key, dim, count_col)
-    if count_col:
-        cols.append(total.cast("bigint").alias(count_col))
-    return whole.select(*cols)
+        partial = narrow.mapInArrow(_task_sums(key, dim), f"{key} bigint, _s array<double>")
+    return merge_partial_sums(partial, key, dim, count_col, sum_col)
 
 
-def merge_partial_sums(partial: DataFrame, key: str, dim: int, count_col: str | None = None) -> DataFrame:
-    """Means from partial sums ``(key, _s)``, ``_s`` = sum vector then weight.
+def merge_partial_sums(
+    partial: DataFrame, key: str, dim: int, count_col: str | None = None, sum_col: str | None = None
+) -> DataFrame:
+    """Means from partial sums ``(key, _s)`` as ``ExactSums`` encodes them.
 
-    The partial sums are merged as ``(key, dimension)`` cells: a narrow sum
-    Spark combines map-side, then exactly ``dim + 1`` cells per key are
-    reassembled, so no key ever gathers more than that in one place.
+    Whole arrays are merged in a stream sorted by key, one batch at a time, so a key with
+    many partial sums needs no more memory than others. ``sum_col`` keeps the exact sum.
     """
-    cells = partial.select(key, F.posexplode("_s").alias("_d", "_v"))
-    summed = cells.groupBy(key, "_d").agg(F.sum("_v").alias("_v"))
-    whole = summed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_d", "_v"))).alias("_c"))
-    total = F.col("_c")[dim]["_v"]
-    cols = [key, F.transform(F.slice("_c", 1, dim), lambda c: c["_v"] / total).alias("vector")]
-    if count_col:
-        cols.append(total.cast("bigint").alias(count_col))
-    return whole.select(*cols)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finished(sums: ExactSums) -> pa.RecordBatch:
+            means = pa.FixedSizeListArray.from_arrays(pa.array(sums.means().ravel()), dim).cast(pa.list_(pa.float64()))
+            weights = sums.weights[list(sums.slots.values())]
+            columns = [pa.array(sums.keys()), means, pa.array(weights), *([sums.encoded()] if sum_col else [])]
+            return pa.RecordBatch.from_arrays(columns, names=[key, "vector", "_n", *([sum_col] if sum_col else [])])
+
+        sums = ExactSums(dim)
+        for batch in batches:
+            if batch.num_rows:
+                keys = batch.column(0).to_numpy(zero_copy_only=False)
+                sums.add_partial(keys, batch.column(1))
+                last = sums.split_off(int(keys[-1]))
+                if sums.slots:
+                    yield finished(sums)
+                sums = last
+        if sums.slots:
+            yield finished(sums)
+
+    schema = f"{key} bigint, vector array<double>, _n bigint" + (f", {sum_col} array<double>" if sum_col else "")
+    merged = partial.select(key, "_s").repartition(key).sortWithinPartitions(key).mapInArrow(merge, schema)
+    return merged.select(
+        key, *([F.col("_n").alias(count_col)] if count_col else []), "vector", *([sum_col] if sum_col else [])
+    )
 
 
 def doc_vectors(words: DataFrame, model: DataFrame, dim: int) -> DataFrame:
@@ -216,8 +163,6 @@ def doc_vectors(words: DataFrame, model: DataFrame, dim: int) -> DataFrame:
     article meets its vector once and weighs in by its count.
     """
     counts = words.groupBy("id", "word").agg(F.count(F.lit(1)).alias("_count"))
-    # Summing in word order (a local sort, no shuffle) makes identical
-    # bodies give bit-identical vectors.
     joined = lookup_join(
         counts,
         model.select("word", "vector"),
@@ -225,7 +170,7 @@ def doc_vectors(words: DataFrame, model: DataFrame, dim: int) -> DataFrame:
         how="inner",
         max_broadcast_rows=MODEL_BROADCAST_ROWS,
     )
-    return mean_vectors(joined, "id", dim, weight_col="_count", per_row_keys=True, order_cols=("word",))
+    return mean_vectors(joined, "id", dim, weight_col="_count", per_row_keys=True)
 
 
 def model_coverage(pages: DataFrame, lexicon: DataFrame, model: DataFrame) -> DataFrame:

@@ -212,15 +212,15 @@ def cluster_representatives(spark: SparkSession, tables_dir: str, draws: int = D
     """``(center, representative, distance)``: each first-round group's member nearest its mean."""
     _, labelled = _first_round(spark, tables_dir, draws, seed)
     labelled = labelled.checkpoint(eager=True)
-    return representatives(labelled, group_means(labelled, MODEL_DIM), MODEL_DIM)
+    return representatives(labelled, MODEL_DIM).select("center", "representative", "distance")
 
 
 def cluster_step(spark: SparkSession, tables_dir: str, draws: int = DEFAULT_DRAWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(id, center)`` after one update of the first-round centres (round 2)."""
     docs, labelled = _first_round(spark, tables_dir, draws, seed)
     labelled = labelled.checkpoint(eager=True)
-    reps = representatives(labelled, group_means(labelled, MODEL_DIM), MODEL_DIM).collect()
-    c_ids, c_vecs = fetch_vectors(docs, sorted({int(r["representative"]) for r in reps}), MODEL_DIM)
+    reps = representatives(labelled, MODEL_DIM).select(F.col("representative").alias("id"), "vector").distinct().collect()
+    c_ids, c_vecs = fetch_vectors_from_rows(reps, MODEL_DIM)
     return assign_centres(docs, c_ids, c_vecs, MODEL_DIM, keep_vector=False).select("id", "center")
 
 
