@@ -1,4 +1,5 @@
 
+import random
 import numpy as np
 import pytest
 import xxhash
@@ -92,7 +93,22 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "'k' AS site", "'k' AS removed")
     got = {r["doc_id"]: r for r in remove_boilerplate(docs).collect()}
     for doc_id, text, _ in rows:
-        cut = doc_id < 40 or doc_id in (202, 204)
+        cut = doc_id < 200 or doc_id in (202, 204)
         assert got[doc_id]["text"] == (text.removeprefix(header).removeprefix("\n") if cut else text)
         assert got[doc_id]["lines_removed"] == int(cut) and got[doc_id]["site"] == "k"
     assert remove_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_boilerplate_equals_a_plain_count_on_sites_of_any_size(spark):
+    """Made-up sites of 2 to 50 pages, each with lines on a few or many of its pages."""
+    rng = random.Random(8)
+    rows = []
+    for pages in (2, 3, 4, 7, 19, 20, 21, 39, 40, 41, 50):
+        for page in range(pages):
+            shared = [f"line {n} of site {pages}" for n in range(1, 9) if page < n or rng.random() < 0.02]
+            rows.append((len(rows), "\n".join([*shared, f"page {page} of site {pages} alone"]), f"site{pages}"))
+    got = {r["doc_id"]: r["text"] for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    for doc_id, text, site in rows:
+        own = {t for _, t, s in rows if s == site}
+        kept = [line for line in text.split("\n") if not (n := sum(line in t.split("\n") for t in own)) > 1 or n <= 0.05 * len(own)]
+        assert got[doc_id] == "\n".join(kept)

@@ -66,12 +66,12 @@ def test_toxicity_learns_held_out_words(spark):
             words[int(rng.integers(0, 40))] = rng.choice(["grobble", "snarfle"])
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     texts = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = toxicity.train(texts.where("doc_id < 600"))
+    model = toxicity.train(texts.where("doc_id < 600"), texts.where("doc_id < 700"))
     scored = toxicity.add_score(texts.where("doc_id >= 600"), model).toPandas()
     assert ((scored.score >= toxicity.THRESHOLD) == (scored.label == 1)).mean() > 0.97
     odd = toxicity.add_score(documents(spark), model, "odd_score").toPandas()
     assert odd.odd_score.between(0, 1).all() and len(odd) == 120
-    none = toxicity.train(texts.limit(0))
+    none = toxicity.train(texts, texts.limit(0))
     assert toxicity.add_score(texts.limit(3), none).select("score").distinct().collect()[0]["score"] == pytest.approx(0.5)
 
 

@@ -21,9 +21,13 @@ def whole_ids():
 
 def test_cached_words_give_the_ids_of_the_whole_text(whole_ids):
     encoder = WordEncoder(tokenizer_json())
-    texts = ["", " ", "a", " a", "a ", "a  b", "a   b\n", "\n  x", "x\n y", "it's we'll 12 345,6", "a b  c", "x\t \ty", "ß🙂 🙂🙂  é", "a\x1c b", "\r\n\r\n z"]
+    texts = ["", " ", "a", " a", "a ", "a  b", "a   b\n", "\n  x", "x\n y", "it's we'll 12 345,6", "a b  c", "x\t \ty", "ß🙂 🙂🙂  é", "a\x1c b", "\r\n\r\n z", "a <|endoftext|> b", "x<|endoftext|>y  <|endoftext|>"]
     for text in texts:
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole_ids(text)[:-1], repr(text)
+    letters = "".join(chr(c) for c in range(0x250) if chr(c).isalpha())
+    for text in (letters, " ".join(letters), f"x {letters}.", " ".join(f"a{c}...b z{c}?!" for c in letters)):
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole_ids(text)[:-1]
+    assert np.frombuffer(encoder.ids("a <|endoftext|>"), "<u4")[-1] == 50256
 
 
 @pytest.mark.parametrize("top", [1, 2, 60, 50_000, 2**31, 2**60, 2**64 - 1])
@@ -37,8 +41,7 @@ def test_simple8b_round_trip(top):
         words, blocks, escaped = simple8b.encode(values)
         assert (simple8b.decode(words, escaped) == values).all()
         if n == 5000:
-            second = simple8b.decode(words[blocks[1] : blocks[2]], escaped)
-            assert (second == values[1024:2048]).all() or len(escaped)
+            assert (simple8b.decode(words[blocks[1] : blocks[2]], escaped) == values[1024:2048]).all()
 
 
 def test_plan_fills_sequences_without_gaps():

@@ -42,7 +42,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame):
     """The toxicity model fitted on labelled documents that aren't held out."""
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     marks = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").alias("label"))
-    return toxicity.train(texts.join(marks, "doc_id").where(~held_out(F.col("doc_id"))))
+    return toxicity.train(texts, marks.where(~held_out(F.col("doc_id"))))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

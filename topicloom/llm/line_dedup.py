@@ -9,8 +9,8 @@ from topicloom.llm.storage import stored, with_lookup
 
 #: A line on more than this part of a site's pages is boilerplate.
 MAX_RATIO = 0.05
-#: A line on fewer pages than this is never boilerplate, so small sites keep theirs.
-MIN_PAGES = 5
+#: A line counts as repeated from its second page on, however small the site is.
+MIN_PAGES = 2
 
 
 def _line_key(line: Column) -> Column:

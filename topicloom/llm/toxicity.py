@@ -92,28 +92,37 @@ def fit(rows: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray, flo
     return used, weights(used), float(weights(np.array([BUCKETS]))[0])
 
 
-def train(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
-    """Fit on ``labelled`` (``doc_id, text, label``), or its ``max_rows`` with the smallest hash.
-
-    The bounded sample is fitted in one task, so that only the non-zero weights
-    reach Spark's driver. Rows without a label are left out; without any row
-    every text scores one half.
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fit on the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``) marks.
+
+    With more than ``max_rows`` labelled documents, those with the smallest hash of
+    their id are taken. They are chosen by id alone; only their texts are then read,
+    turned into features where they lie, and fitted in one task, so that only the
+    non-zero weights reach Spark's driver. Rows without a label are left out; without
+    any row every text scores one half.
     """
-    usable = labelled.where(F.col("label").isNotNull())
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "text", "label").limit(max_rows)
+    order = F.xxhash64("doc_id")
+    marked = labels.where(F.col("label").isNotNull()).select("doc_id", F.col("label").cast("int").alias("label"))
+    chosen = docs.select("doc_id").distinct().join(marked, "doc_id").orderBy(order, "doc_id", "label").limit(max_rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([features(text.as_py()) for text in batch.column(3)], type=pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found], names=["place", "doc_id", "label", "found"])
 
     def fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [
-            (features(text.as_py()), int(label))
-            for batch in batches
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist())
-        ]
+        rows = [(found.values.to_numpy(), label.as_py()) for batch in batches for found, label in zip(batch.column(3), batch.column(2))]
         found, weights, bias = fit(rows)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(found, BUCKETS)), pa.array(np.append(weights, bias))], names=["bucket", "weight"]
         )
 
-    fitted = sample.select("text", "label").coalesce(1).mapInArrow(fit_task, "bucket bigint, weight double").toPandas()
+    extracted = texts.select(order.alias("place"), "doc_id", "label", "text").mapInArrow(
+        extract, "place bigint, doc_id bigint, label int, found array<bigint>"
+    )
+    together = extracted.repartition(1).sortWithinPartitions("place", "doc_id", "label", "found")
+    fitted = together.mapInArrow(fit_task, "bucket bigint, weight double").toPandas()
     fitted = fitted.groupby("bucket", as_index=False)["weight"].sum().sort_values("bucket")
     bias = float(fitted.loc[fitted.bucket == BUCKETS, "weight"].sum())
     own = fitted[fitted.bucket < BUCKETS]
