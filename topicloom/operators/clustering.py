@@ -110,7 +110,8 @@ def cluster_quality(distances: DataFrame) -> DataFrame:
 
 def top_terms(labels: DataFrame, tf: DataFrame, k: int = 10) -> DataFrame:
     """``(center, rank, word, weight)``: the ``k`` words with the largest summed
-    term frequency over each cluster's members, ties to the smaller word.
+    term frequency over each cluster's members (compared to 9 decimals), ties to the
+    smaller word.
 
     Term frequencies are summed per (cluster, word) with a map-side combine;
     the ranking window then sees one row per distinct word of a cluster.
@@ -118,7 +119,7 @@ def top_terms(labels: DataFrame, tf: DataFrame, k: int = 10) -> DataFrame:
     from pyspark.sql import Window
 
     weights = tf.join(labels, "id").groupBy("center", "word").agg(F.sum("tf").alias("weight"))
-    order = Window.partitionBy("center").orderBy(F.col("weight").desc(), F.col("word").asc())
+    order = Window.partitionBy("center").orderBy(F.round("weight", 9).desc(), F.col("word").asc())
     ranked = weights.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("center", F.col("rank").cast("int").alias("rank"), "word", "weight")
 

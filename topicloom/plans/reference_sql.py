@@ -379,7 +379,7 @@ CLUSTER_TOP_TERMS = f"""
 WITH l AS ({CLUSTER_DOCUMENTS}),
 tf AS ({TERM_FREQUENCY.replace("FROM articles WHERE body IS NOT NULL", f"FROM ({BUILD_SAMPLE}) WHERE body IS NOT NULL")}),
 w AS (SELECT l.center, tf.word, sum(tf.tf) AS weight FROM tf JOIN l ON tf.id = l.id GROUP BY l.center, tf.word),
-r AS (SELECT *, row_number() OVER (PARTITION BY center ORDER BY weight DESC, word) AS rank FROM w)
+r AS (SELECT *, row_number() OVER (PARTITION BY center ORDER BY round(weight, 9) DESC, word) AS rank FROM w)
 SELECT center, CAST(rank AS INTEGER) AS rank, word, weight FROM r WHERE rank <= 10
 """
 
@@ -391,6 +391,22 @@ r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(score, 9) DESC
 SELECT id, CAST(rank AS INTEGER) AS rank, word, score FROM r WHERE rank <= 10
 """
 
+# The ranking of a word search (BM25) for the three most widespread words that at most a tenth of the articles hold.
+SEARCH_ARTICLES = f"""
+WITH c AS (SELECT id, word, count(*) AS f FROM ({DOC_WORDS}) GROUP BY id, word),
+l AS (SELECT id, sum(f) AS l FROM c GROUP BY id),
+n AS (SELECT count(*) AS n, avg(l) AS m FROM l),
+d AS (SELECT word, count(*) AS d FROM c GROUP BY word),
+q AS (SELECT word, ln(1 + (n - d + 0.5) / (d + 0.5)) AS w FROM d, n WHERE d <= n / 10 ORDER BY d DESC, word LIMIT 3),
+s AS (SELECT id, sum(w * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / m))) AS score FROM c JOIN q USING (word) JOIN l USING (id), n GROUP BY id)
+SELECT id, CAST(row_number() OVER (ORDER BY round(score, 9) DESC, id) AS INTEGER) AS rank, score FROM s
+"""
+
+PAGE_READ_RANGES = """
+WITH p AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS p, count(*) OVER () AS n FROM articles)
+SELECT CAST(16 * p // n AS INTEGER) AS range_no, min(id) AS first_id, max(id) AS last_id, count(*) AS pages FROM p GROUP BY range_no
+"""
+
 # The same over the later crawl.
 LATER_DOCS = doc_vectors_of("SELECT id, body FROM later_articles")
 _FINAL_CENTRES = centres_from_ids(WORKING_SET_DOCS, f"SELECT DISTINCT center AS id FROM ({CLUSTER_DOCUMENTS})")

@@ -6,11 +6,13 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators import sentences as sent
-from topicloom.operators import terms, tokens, training
+from topicloom.operators import terms, tokens, training, word_index
 from topicloom.operators.selection import (
     DEFAULT_SAMPLE_SIZE,
     earliest,
@@ -19,7 +21,7 @@ from topicloom.operators.selection import (
 )
 from topicloom.plans.workspace import articles, folder, lexicon
 from topicloom.session import work_root
-from topicloom.sources.pages import check_page_schema, filter_ids_below, project_pages
+from topicloom.sources.pages import check_page_schema, filter_ids_below, id_ranges, project_pages, read_in_ranges
 from topicloom.sources.tables import current_version, replace_table
 
 # Default id bound for selecting a slice of the crawl.
@@ -69,6 +71,17 @@ def page_schema_check(spark: SparkSession, tables_dir: str, quarantine: str | No
     return spark.read.parquet(current_version(spark, target)).select("id", "null_columns")
 
 
+def page_read_ranges(spark: SparkSession, tables_dir: str, parts: int = 16) -> DataFrame:
+    """``(range_no, first_id, last_id, pages)``: the article table read in ``parts`` id ranges of equal row count.
+
+    The ranges come from the ids themselves, so gaps and jumps don't matter. The table is
+    then read by them, each in tasks of its own, and what was read is counted.
+    """
+    pages = articles(spark, tables_dir)
+    read = read_in_ranges(lambda condition: pages.where(condition), id_ranges(pages, parts))
+    return read.groupBy("range_no").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count(F.lit(1)).alias("pages"))
+
+
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, sentence_no, line)`` for every article body."""
     return sent.split_sentences(articles(spark, tables_dir).select("id", "body"))
@@ -106,8 +119,36 @@ def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.term_frequency(words)
 
 
-def term_lookup(spark: SparkSession, tables_dir: str, word: str | None = None) -> DataFrame:
-    """Term-frequency rows of ``word``; by default the most widespread word."""
+def article_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> str:
+    """The folder of the articles' word index; one is built unless ``index_dir`` holds a finished one."""
+    path = index_dir or folder(spark, tables_dir, "word-indexes", uuid.uuid4().hex)
+    if not word_index.has_index(spark, path):
+        words = tokens.doc_words(articles(spark, tables_dir), lexicon(spark, tables_dir), co_partition=True)
+        word_index.write_index(words, path)
+    return path
+
+
+def search_articles(spark: SparkSession, tables_dir: str, words: list[str] | None = None, index_dir: str | None = None) -> DataFrame:
+    """``(id, rank, score)``: the articles that hold one of ``words``, best match first.
+
+    Answers come from a stored word index. With ``index_dir`` it is kept there for
+    further searches. By default the three most widespread words are searched that at
+    most a tenth of the articles hold.
+    """
+    path = article_index(spark, tables_dir, index_dir)
+    return word_index.search(spark, path, word_index.most_widespread(spark, path, 3, 0.1) if words is None else words)
+
+
+def term_lookup(spark: SparkSession, tables_dir: str, word: str | None = None, index_dir: str | None = None) -> DataFrame:
+    """Term-frequency rows of ``word``; by default the most widespread word.
+
+    With ``index_dir`` they are read from the word index there (built if it is missing),
+    which needs a few row groups instead of the whole corpus.
+    """
+    if index_dir:
+        path = article_index(spark, tables_dir, index_dir)
+        word = word or next(iter(word_index.most_widespread(spark, path, 1)), "")
+        return word_index.look_up(spark, path, word)
     tf = term_frequency(spark, tables_dir)
     if word is None:
         top = terms.most_widespread_word(tf).first()

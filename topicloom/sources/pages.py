@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.operators.selection import global_rank
 from topicloom.schemas import PAGE_COLUMNS, PROJECTED_PAGE_COLUMNS, conform
 
 
@@ -17,32 +21,53 @@ def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return conform(spark.read.format(fmt).load(path), PAGE_COLUMNS)
 
 
+def id_ranges(pages: DataFrame, parts: int, id_col: str = "id") -> list[tuple[int, int, int]]:
+    """``(range_no, first_id, last_id)`` of at most ``parts`` id ranges with equally many rows.
+
+    The row at position ``p`` of ``n`` in id order belongs to range ``parts * p / n``,
+    rounded down. Only ids are read, and ranked without gathering them in one task.
+    """
+    ranked = global_rank(pages.select(F.col(id_col).cast("bigint").alias("id")).where(F.col("id").isNotNull()), ["id"])
+    rows = ranked.count()
+    number = F.expr(f"{parts}L * (rank - 1) div {max(rows, 1)}L")
+    bounds = ranked.groupBy(number.cast("int").alias("range_no")).agg(F.min("id"), F.max("id")).collect()
+    return sorted(tuple(row) for row in bounds)
+
+
+def range_conditions(ranges: list[tuple[int, int, int]], id_col: str = "id") -> list[str]:
+    """One SQL condition per range; every row meets exactly one of them.
+
+    Each range begins after the last id of the one before it. The first one also has the
+    rows without an id, and ids outside of all ranges (rows that came later) are at the ends.
+    """
+    ends = [last for _, _, last in ranges]
+    if len(ends) < 2:
+        return ["1 = 1"]
+    middle = [f"{id_col} > {a} AND {id_col} <= {b}" for a, b in zip(ends, ends[1:-1])]
+    return [f"{id_col} <= {ends[0]} OR {id_col} IS NULL", *middle, f"{id_col} > {ends[-2]}"]
+
+
+def read_in_ranges(read: Callable[[str], DataFrame], ranges: list[tuple[int, int, int]]) -> DataFrame:
+    """All rows with their ``range_no``: ``read`` is called with each range's condition, and all are read at once."""
+    conditions = range_conditions(ranges)
+    numbers = [number for number, _, _ in ranges] or [0]
+    parts = [read(condition).withColumn("range_no", F.lit(number)) for number, condition in zip(numbers, conditions)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_pages_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str = "page",
-    properties: dict[str, str] | None = None,
-    partition_column: str | None = "id",
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
+    spark: SparkSession, url: str, table: str = "page", properties: dict[str, str] | None = None, id_col: str = "id", parts: int = 16
 ) -> DataFrame:
-    """Read the page table from a database, in parallel ranges of ``id``.
+    """Read the page table from a database, in ``parts`` queries at a time.
 
-    With bounds and a partition count the scan is split into that many
-    range queries; filters and column selection are pushed into them.
+    The table's own ids are read first and cut into ranges of equal row count, so no
+    bounds need to be given and uneven ids don't leave one query with most rows. Filters
+    and column selection are pushed into each query.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column and None not in (lower_bound, upper_bound, num_partitions):
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions))
-        )
-    return conform(reader.load(), PAGE_COLUMNS)
+    options = properties or {}
+    ids = spark.read.jdbc(url, f"(SELECT {id_col} FROM {table}) ids", properties=options)
+    conditions = range_conditions(id_ranges(ids, parts, id_col), id_col)
+    return conform(spark.read.jdbc(url, table, predicates=conditions, properties=options), PAGE_COLUMNS)
 
 
 def project_pages(pages: DataFrame) -> DataFrame:

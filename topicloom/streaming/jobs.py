@@ -23,6 +23,7 @@ from topicloom.operators import sentences as sent
 from topicloom.operators import terms, tokens, training
 from topicloom.operators import vectors as vec
 from topicloom.operators.assign import assign_centres
+from topicloom.plans.workspace import fingerprint
 from topicloom.session import work_root
 from topicloom.sources import fs
 from topicloom.streaming.batches import BatchSink, read_article_stream, run_per_batch
@@ -30,9 +31,11 @@ from topicloom.streaming.batches import BatchSink, read_article_stream, run_per_
 MODEL_DIM = 200
 
 
-def stream_folder(spark: SparkSession, source: str, name: str) -> str:
+def stream_folder(spark: SparkSession, source: str, name: str, *inputs: DataFrame) -> str:
+    """Where a stream keeps its state: a folder per source, job and contents of its lexicon and model."""
     key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return posixpath.join(work_root(spark), "topicloom", "streams", f"{name}-{key}")
+    known = f"-{fingerprint(*inputs)}" if inputs else ""
+    return posixpath.join(work_root(spark), "topicloom", "streams", f"{name}-{key}{known}")
 
 
 def stream_rows(
@@ -43,9 +46,13 @@ def stream_rows(
     transform: Callable[[DataFrame], DataFrame],
     state_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    inputs: tuple[DataFrame, ...] = (),
 ) -> DataFrame:
-    """Store ``transform`` of every arriving batch once; returns all rows stored so far."""
-    base = state_dir or stream_folder(spark, source, name)
+    """Store ``transform`` of every arriving batch once; returns all rows stored so far.
+
+    ``inputs`` are the other tables it uses: with other contents the stream starts anew.
+    """
+    base = state_dir or stream_folder(spark, source, name, *inputs)
     sink = BatchSink(spark, posixpath.join(base, "out"), schema)
     stream = read_article_stream(spark, source, max_files_per_trigger)
     query = run_per_batch(stream, transform, sink, posixpath.join(base, "checkpoint"))
@@ -66,13 +73,13 @@ def stream_term_frequency(spark, source, lexicon, state_dir=None, max_files_per_
         return terms.term_frequency(tokens.doc_words(batch, lexicon, co_partition=True))
 
     return stream_rows(spark, source, "term_frequency", "id bigint, word string, occurrences bigint, tf double",
-                transform, state_dir, max_files_per_trigger)
+                transform, state_dir, max_files_per_trigger, (lexicon,))
 
 
 def stream_training_corpus(spark, source, lexicon, state_dir=None, max_files_per_trigger=None):
     """Word2vec training rows of arriving articles: ``(id, sentence_no, words)``."""
     return stream_rows(spark, source, "training_corpus", "id bigint, sentence_no int, words array<string>",
-                lambda b: training.training_corpus(b, lexicon), state_dir, max_files_per_trigger)
+                lambda b: training.training_corpus(b, lexicon), state_dir, max_files_per_trigger, (lexicon,))
 
 
 def stream_doc_vectors(spark, source, lexicon, model, dim=MODEL_DIM, state_dir=None, max_files_per_trigger=None):
@@ -82,7 +89,7 @@ def stream_doc_vectors(spark, source, lexicon, model, dim=MODEL_DIM, state_dir=N
         return vec.doc_vectors(tokens.doc_words(batch, lexicon, co_partition=True), model, dim)
 
     return stream_rows(spark, source, "doc_vectors", "id bigint, vector array<double>",
-                transform, state_dir, max_files_per_trigger)
+                transform, state_dir, max_files_per_trigger, (lexicon, model))
 
 
 def stream_stage_counts(spark, source, lexicon, model, dim=MODEL_DIM, state_dir=None, max_files_per_trigger=None):
@@ -100,7 +107,7 @@ def stream_stage_counts(spark, source, lexicon, model, dim=MODEL_DIM, state_dir=
                           F.sum("v").cast("bigint").alias("vectorised_articles"))
 
     per_batch = stream_rows(spark, source, "stage_counts", "articles bigint, vectorised_articles bigint",
-                     transform, state_dir, max_files_per_trigger)
+                     transform, state_dir, max_files_per_trigger, (lexicon, model))
     return per_batch.agg(
         F.coalesce(F.sum("articles"), F.lit(0)).cast("bigint").alias("articles"),
         F.coalesce(F.sum("vectorised_articles"), F.lit(0)).cast("bigint").alias("vectorised_articles"),
@@ -133,7 +140,7 @@ def stream_assign_centers(
     stream's state on its first start, so a restarted stream keeps the
     same centres.
     """
-    base = state_dir or stream_folder(spark, source, "assign_centers")
+    base = state_dir or stream_folder(spark, source, "assign_centers", lexicon, model)
     rows = stored_once(spark, posixpath.join(base, "centres"), centres).collect()
     rows.sort(key=lambda r: r["id"])
     c_ids = np.array([r["id"] for r in rows], dtype=np.int64)
