@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, mismatches
+from topicloom.operators import related
 from topicloom.operators.related import nearest_rows
 from topicloom.plans import later_jobs, reference_sql, text_jobs
 
@@ -38,3 +39,27 @@ def test_nearest_rows_match_all_distances_over_many_blocks(spark):
         distance = np.round(np.linalg.norm(known - [q % 5, q % 6, q % 4], axis=1), 9)
         best = np.lexsort((np.arange(400), distance))[:7]
         assert [got[q, n + 1] for n in range(7)] == [(int(i), float(distance[i])) for i in best]
+
+
+def test_most_blocks_are_never_compared_on_clustered_rows(spark, monkeypatch):
+    """Groups of near copies, as in a news corpus, with one group of a third of all rows."""
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((40, 20))
+    group = np.where(rng.random(4000) < 1 / 3, 0, rng.integers(0, 40, 4000))
+    vectors = centres[group] + 0.02 * rng.standard_normal((4000, 20))
+    asked = centres[rng.integers(0, 40, 100)] + 0.02 * rng.standard_normal((100, 20))
+    visits = []
+
+    def counted(*args):
+        visits.append(visitors(*args).checkpoint())
+        return visits[-1]
+
+    visitors = related._visitors
+    monkeypatch.setattr(related, "_visitors", counted)
+    rows, queries = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>") for x in (vectors, asked))
+    got = {(r["id"], r["rank"]): r["related_id"] for r in nearest_rows(queries, rows, 20, k=5, block_size=50).collect()}
+    for i, v in enumerate(asked):
+        distance = np.round(np.linalg.norm(vectors - v, axis=1), 9)
+        assert [got[i, n] for n in range(1, 6)] == np.lexsort((np.arange(4000), distance))[:5].tolist()
+    assert sum(v.count() for v in visits) < 0.3 * 100 * 4000 / 50
+    assert nearest_rows(queries, rows.limit(0), 20).count() == 0
