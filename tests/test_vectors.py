@@ -78,3 +78,17 @@ def test_per_key_means_with_keys_spread_over_partitions(spark):
         xs = np.array([v for k, _, v in rows if k == key])
         assert got[key][1] == int(ws.sum())
         assert got[key][0] == pytest.approx((xs * ws[:, None]).sum(axis=0) / ws.sum(), abs=1e-12)
+
+
+def test_a_model_in_shards_gives_the_same_vectors(spark, data_dir, monkeypatch):
+    """Equal bodies get equal vectors, and no vector is shuffled per word."""
+    tables = f"{data_dir}/sf0.001"
+    whole = {r["id"]: r["vector"] for r in vector_jobs.doc_vectors(spark, tables).collect()}
+    tokens = vector_jobs.token_vector_join(spark, tables).count()
+    monkeypatch.setattr(vec, "SHARD_WORDS", 1000)
+    assert {r["id"]: r["vector"] for r in vector_jobs.doc_vectors(spark, tables).collect()} == whole
+    assert vector_jobs.token_vector_join(spark, tables).count() == tokens
+    words = spark.createDataFrame([(i, n, w) for i in range(50) for n, w in enumerate("abcab")], "id long, token_no int, word string").repartition(7)
+    model = spark.createDataFrame([(w, [0.1 * n, 1 / (n + 3)]) for n, w in enumerate("abcdefgh")], "word string, vector array<double>")
+    monkeypatch.setattr(vec, "SHARD_WORDS", 2)
+    assert vec.doc_vectors(words, model, 2).select("vector").distinct().count() == 1

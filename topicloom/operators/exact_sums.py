@@ -48,6 +48,16 @@ def _carry(digits: np.ndarray) -> np.ndarray:
     return digits
 
 
+class SplitRows:
+    """Vectors that are added many times, split into digits once."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.digits = list(_split(vectors))
+
+    def take(self, rows: np.ndarray):
+        return ((i, digit[rows]) for i, digit in self.digits)
+
+
 class ExactSums:
     """Weighted sums of vectors by key."""
 
@@ -73,8 +83,13 @@ class ExactSums:
             self.lowest -= below
         self.digits[i - self.lowest, places] += digit
 
-    def add(self, keys: np.ndarray, vectors: np.ndarray, weights: np.ndarray | None = None) -> None:
-        """Add rows to the sums of their keys; weights are whole numbers."""
+    def add(
+        self, keys: np.ndarray, vectors: np.ndarray | SplitRows, weights: np.ndarray | None = None, chosen: np.ndarray | None = None
+    ) -> None:
+        """Add rows to the sums of their keys; weights are whole numbers.
+
+        With ``chosen`` row ``n`` is ``vectors``' row ``chosen[n]``.
+        """
         order = np.argsort(keys, kind="stable")
         for begin in range(0, len(order), ROWS):
             rows = order[begin : begin + ROWS]
@@ -86,7 +101,8 @@ class ExactSums:
             exact = total.max() < 1 << 53 - BITS
             summing = np.zeros((len(starts), len(rows)), dtype=np.float64 if exact else np.int64)
             summing[np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows))), np.arange(len(rows))] = weight
-            for i, digit in _split(vectors[rows]):
+            taken = rows if chosen is None else chosen[rows]
+            for i, digit in vectors.take(taken) if isinstance(vectors, SplitRows) else _split(vectors[taken]):
                 self._add_digit(i, places, (summing @ (digit if exact else digit.astype(np.int64))).astype(np.int64))
 
     def add_partial(self, keys: np.ndarray, partial: pa.ListArray) -> None:

@@ -10,37 +10,48 @@ vectors, however their words are dealt out over tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import letter_runs
 from topicloom.operators.assign import vector_matrix
-from topicloom.operators.exact_sums import ExactSums
+from topicloom.operators.exact_sums import ExactSums, SplitRows
 from topicloom.operators.joins import lookup_join
 from topicloom.operators.tokens import content_word_condition, tag_tokens
+from topicloom.session import work_root
 
-# Models up to this many words are broadcast (200 doubles each, ~1.7 kB).
-MODEL_BROADCAST_ROWS = 200_000
+#: Model words that are sent to the tasks at once (200 doubles each, 80 MB); larger models
+#: are cut into shards that are sent in turn.
+SHARD_WORDS = 50_000
+
+
+def _shard_count(model: DataFrame) -> int:
+    return max(1, -(-model.count() // SHARD_WORDS))
+
+
+def _shard(model: DataFrame, shards: int, turn: int) -> DataFrame:
+    rows = model.select("word", "vector")
+    return rows if shards == 1 else rows.where(F.pmod(F.xxhash64("word"), F.lit(shards)) == turn)
 
 
 def attach_vectors(words: DataFrame, model: DataFrame) -> DataFrame:
     """``(id, token_no, word, vector)`` for occurrences whose word is known.
 
-    An inner equi-join on ``word``: the model is broadcast when its checked
-    size allows, else both sides shuffle (hot words split by adaptive
-    skew-join handling).
+    An inner equi-join on ``word``. Occurrences stay where they are, however large the
+    model is: each of its shards is broadcast, and every occurrence meets its word in
+    one of them.
     """
-    joined = lookup_join(
-        words,
-        model.select("word", "vector"),
-        "word",
-        how="inner",
-        max_broadcast_rows=MODEL_BROADCAST_ROWS,
-    )
-    return joined.select("id", "token_no", "word", "vector")
+    shards = _shard_count(model)
+    if shards > 1:
+        work_root(words.sparkSession)
+        words = words.select("id", "token_no", "word").checkpoint(eager=True)
+    parts = [words.join(F.broadcast(_shard(model, shards, turn)), "word") for turn in range(shards)]
+    return reduce(DataFrame.unionByName, parts).select("id", "token_no", "word", "vector")
 
 
 def _task_sums(key: str, dim: int):
@@ -155,22 +166,52 @@ def merge_partial_sums(
     )
 
 
+def _word_sums(shared: Broadcast, dim: int):
+    """Arrow kernel over ``(id, place, count)`` sorted by id: the exact sum of each article's word vectors."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, sums = SplitRows(shared.value), ExactSums(dim)
+        for batch in batches:
+            if batch.num_rows:
+                ids, places, counts = (column.to_numpy() for column in batch.columns)
+                sums.add(ids, vectors, counts, places)
+                last = sums.split_off(int(ids[-1]))
+                if sums.slots:
+                    yield pa.RecordBatch.from_arrays([pa.array(sums.keys()), sums.encoded()], names=["id", "_s"])
+                sums = last
+        if sums.slots:
+            yield pa.RecordBatch.from_arrays([pa.array(sums.keys()), sums.encoded()], names=["id", "_s"])
+
+    return fold
+
+
 def doc_vectors(words: DataFrame, model: DataFrame, dim: int) -> DataFrame:
     """``(id, vector)`` from content-word rows and a ``(word, vector)`` model.
 
-    Occurrences are first counted per ``(id, word)`` (map-side, and without a
-    shuffle when ``words`` is partitioned by id), so each distinct word of an
-    article meets its vector once and weighs in by its count.
+    Occurrences are first counted per ``(id, word)`` (map-side, and without a shuffle
+    when ``words`` is partitioned by id). Each distinct word then gets its place in the
+    model's matrix, which every task has, so vectors are neither joined nor shuffled per
+    word. A model above ``SHARD_WORDS`` words is sent in shards, one after the other; only
+    articles' partial sums are kept in between.
     """
+    spark, shards = words.sparkSession, _shard_count(model)
     counts = words.groupBy("id", "word").agg(F.count(F.lit(1)).alias("_count"))
-    joined = lookup_join(
-        counts,
-        model.select("word", "vector"),
-        "word",
-        how="inner",
-        max_broadcast_rows=MODEL_BROADCAST_ROWS,
-    )
-    return mean_vectors(joined, "id", dim, weight_col="_count", per_row_keys=True)
+    if shards > 1:
+        work_root(spark)
+        counts = counts.checkpoint(eager=True)
+    partial = []
+    for turn in range(shards):
+        known = _shard(model, shards, turn).toArrow().combine_chunks()
+        rows = known.num_rows
+        vectors = vector_matrix(known.column(1).combine_chunks(), rows, dim) if rows else np.zeros((0, dim))
+        names = spark.createDataFrame(pa.table({"word": known.column(0), "_place": np.arange(rows)}), "word string, _place bigint")
+        found = counts.join(F.broadcast(names), "word").select(F.col("id").cast("bigint").alias("id"), "_place", "_count")
+        shared = spark.sparkContext.broadcast(vectors)
+        sums = found.sortWithinPartitions("id").mapInArrow(_word_sums(shared, dim), "id bigint, _s array<double>")
+        partial.append(sums if shards == 1 else sums.checkpoint(eager=True))
+        if shards > 1:
+            shared.unpersist()
+    return merge_partial_sums(reduce(DataFrame.unionByName, partial), "id", dim)
 
 
 def model_coverage(pages: DataFrame, lexicon: DataFrame, model: DataFrame) -> DataFrame:
