@@ -147,13 +147,28 @@ def _block_neighbours(nodes: DataFrame) -> DataFrame:
     return coded.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(compare, f"node bigint, near {_NEAR}")
 
 
-def _meet(graph: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
-    """One round of descent: all neighbours of a node, in either direction, meet those they haven't met."""
-    out = graph.select("node", F.explode(F.slice("near", 1, MEETING)).alias("near")).select("node", F.col("near.node").alias("other"), "near.fresh")
-    back = out.select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh")
-    both = out.unionByName(back).groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
+def _links(graph: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``node, other, fresh``: the nearest neighbours that meet in a round.
+
+    A list changes only where a neighbour is fresh; the links of all other nodes are
+    taken from the ``earlier`` round.
+    """
+    near = F.slice("near", 1, MEETING)
+    changed = graph.where(F.exists(near, lambda x: x["fresh"]))
+    links = changed.select("node", F.explode(near).alias("near")).select("node", F.col("near.node").alias("other"), "near.fresh")
+    if earlier is None:
+        return links
+    same = earlier.join(changed.select("node"), "node", "left_anti").select("node", "other", F.lit(False).alias("fresh"))
+    return links.unionByName(same)
+
+
+def _meet(links: DataFrame, graph: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """One round of descent: the neighbours of a node, in either direction, meet those they haven't met."""
+    back = links.select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh")
+    both = links.unionByName(back).groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
     hosts = both.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("groups"), F.max("fresh").alias("any")).where("any")
-    # Other groups in each turn, so that all neighbours of a popular node can meet.
+    # A popular node's neighbours meet in groups, other ones in each turn. Two that no turn
+    # brings together here can still meet at another node, and the search is checked anyway.
     dealt = both.join(hosts.select("node", "groups"), "node").select(
         F.col("node").alias("host"), F.pmod(F.xxhash64("other", F.lit(turn)), "groups").alias("part"), F.col("other").alias("node"), "fresh"
     )
@@ -185,10 +200,11 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     graph = kept.store(_merge(_block_neighbours(nodes)))
     fresh = F.size(F.filter(F.slice("near", 1, MEETING), lambda x: x["fresh"]))
     share = F.sum(fresh) / F.sum(F.least(F.size("near"), F.lit(MEETING)))
-    turn = 0
+    turn, links, linked = 0, None, Rounds(nodes.sparkSession, "links")
     while (graph.agg(share).first()[0] or 0) > CHANGING:
         met = F.transform("near", lambda x, i: F.struct(x["distance"], x["node"], (x["fresh"] & (i >= MEETING)).alias("fresh")))
-        graph = kept.store(_merge(graph.select("node", met.alias("near")).unionByName(_meet(graph, nodes, turn))))
+        links = linked.store(_links(graph, links))
+        graph = kept.store(_merge(graph.select("node", met.alias("near")).unionByName(_meet(links, graph, nodes, turn))))
         turn += 1
     kept.keep_last()
     return graph
