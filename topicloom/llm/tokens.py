@@ -3,55 +3,97 @@
 Byte-level BPE never merges across the gap before a single space between two
 visible characters, so a text may be cut there and the pieces encoded apart.
 Words repeat far more often than texts: each worker keeps the ids of the words
-it has seen, and only new words reach the tokenizer.
+it has seen lately. The new words of a text reach the tokenizer in one call, which
+costs less than half as much a word as single calls; their ids are told apart by
+the tokens that begin with a space.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-#: Words whose ids a worker remembers; beyond it the memory starts afresh.
-CACHED_WORDS = 600_000
+#: Words after which a worker's memory starts a new generation; it holds two of them.
+CACHED_WORDS = 150_000
 LONGEST_CACHED_WORD = 80
+#: Characters of a text that are split into words at once.
+PART_CHARS = 1 << 20
+#: How byte-level vocabularies write a space.
+SPACE_MARK = "\u0120"
 
-_uneven_space = re.compile(r"\s | \s").search
-_cut_between_words = re.compile(r"(?<=\S) (?=\S)").split
+_gap = re.compile(r"(?<=\S) (?=\S)")
 _encoders: dict[int, WordEncoder] = {}
 
 
-class WordEncoder(dict):
-    """Maps a word with its leading space to its ids (little-endian uint32 bytes)."""
+class WordEncoder:
+    """Turns texts into ids (little-endian uint32 bytes)."""
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def encode(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE_MARK)]] = True
+        #: Ids of each word with its leading space.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, piece: str) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)
+        return np.array(encoding.ids, dtype="<u4")
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of new ``words``, each read with a leading space; short ones are remembered."""
+        learned = {word: self.older[word] for word in words if word in self.older}
+        new = [word for word in words if word not in learned]
+        ids = self.encode(" " + " ".join(new)) if new else np.empty(0, "<u4")
+        begins = np.flatnonzero(self.opens_word[ids])
+        if len(begins) == len(new):
+            data, cuts = ids.tobytes(), [*(4 * begins).tolist(), 4 * len(ids)]
+            learned.update((word, data[a:b]) for word, a, b in zip(new, cuts, cuts[1:]))
+        else:  # some word holds spaces, or a mark that takes up those around it
+            learned.update((word, self.encode(" " + word).tobytes()) for word in new)
+        self.known.update((word, ids) for word, ids in learned.items() if len(word) <= LONGEST_CACHED_WORD)
+        return learned
+
+    def _words(self, words: list[str]) -> bytes:
+        """The ids of consecutive words, each after a single space."""
+        if len(self.known) > CACHED_WORDS:
+            self.older, self.known = self.known, {}
+        found = list(map(self.known.get, words))
+        if None in found:
+            places = [place for place, ids in enumerate(found) if ids is None]
+            learned = self._learn({words[place] for place in places})
+            for place in places:
+                found[place] = learned[words[place]]
+        return b"".join(found)
 
     def ids(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text counts as empty."""
         if not text:
             return b""
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        first, *words = _cut_between_words(text) if _uneven_space(text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        parts = _parts(text)
+        first, *words = next(parts)
+        return b"".join([self.encode(first).tobytes(), self._words(words), *map(self._words, parts)])
+
+
+def _parts(text: str) -> Iterator[list[str]]:
+    """The words of ``text``, for about ``PART_CHARS`` characters at a time."""
+    begin = 0
+    while begin < len(text):
+        gap = _gap.search(text, begin + PART_CHARS)
+        end = gap.start() if gap else len(text)
+        part = text[begin:end]
+        plain = part.isprintable() and "  " not in part and part[0] != " " != part[-1]
+        yield part.split(" ") if plain else _gap.split(part)
+        begin = end + 1
 
 
 def tokenizer_json(path: str | None = None) -> str:
