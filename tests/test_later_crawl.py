@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import duck, mismatches
 from topicloom.operators import related
 from topicloom.operators.related import nearest_rows
-from topicloom.plans import later_jobs, reference_sql, text_jobs
+from topicloom.plans import cluster_jobs, later_jobs, reference_sql, text_jobs
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -15,6 +15,9 @@ from topicloom.plans import later_jobs, reference_sql, text_jobs
     (later_jobs.cluster_drift, reference_sql.CLUSTER_DRIFT),
     (later_jobs.related_articles, reference_sql.RELATED_ARTICLES),
     (later_jobs.classify_pages, reference_sql.CLASSIFY_PAGES),
+    (later_jobs.current_pages, reference_sql.CURRENT_PAGES),
+    (later_jobs.trending_words, reference_sql.TRENDING_WORDS),
+    (cluster_jobs.article_summaries, reference_sql.ARTICLE_SUMMARIES),
 ])
 def test_jobs_match_reference_sql(spark, data_dir, job, sql):
     tables = f"{data_dir}/sf0.001"
@@ -28,6 +31,15 @@ def test_a_second_classification_repeats_no_page(spark, data_dir, scratch):
     assert again.count() == first == again.select("id").distinct().count()
 
 
+def test_merging_a_crawl_again_changes_nothing(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    first = sorted(later_jobs.current_pages(spark, tables, scratch).collect(), key=str)
+    again = later_jobs.merge_into_current(spark, scratch, later_jobs.later_articles(spark, tables), 1)
+    assert sorted(again.collect(), key=str) == first
+    third = later_jobs.merge_into_current(spark, scratch, later_jobs.later_articles(spark, tables).limit(1), 2)
+    assert third.agg(F.sum("crawls")).first()[0] == sum(row["crawls"] for row in first) + 1
+
+
 def test_nearest_rows_match_all_distances_over_many_blocks(spark):
     """Whole-number vectors with many ties and copies."""
     point = F.array(*[(F.col("id") * 3 % m).cast("double") for m in (7, 5, 9)])

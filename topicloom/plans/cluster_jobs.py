@@ -32,6 +32,7 @@ from topicloom.operators.seeding import (
 )
 from topicloom.operators.selection import DEFAULT_SAMPLE_SIZE, renumber_earliest, with_sample_type
 from topicloom.plans.vector_jobs import learn_word_vectors
+from topicloom.operators.summaries import summarise
 from topicloom.plans.workspace import (
     MODEL_DIM,
     articles,
@@ -114,6 +115,12 @@ def corpus_vectors(spark: SparkSession, tables_dir: str, dim: int = MODEL_DIM) -
     return docs.checkpoint(eager=True)
 
 
+def article_summaries(spark: SparkSession, tables_dir: str, k: int = 3, dim: int = MODEL_DIM) -> DataFrame:
+    """``(id, rank, sentence_no, line)``: the ``k`` sentences nearest to each article's vector."""
+    pages, docs = articles(spark, tables_dir).select("id", "body"), corpus_vectors(spark, tables_dir, dim)
+    return summarise(pages, docs, lexicon(spark, tables_dir), stored_model(spark, tables_dir, dim), dim, k)
+
+
 def embedding_vectors(spark: SparkSession, tables_dir: str, dim: int = EMBEDDING_DIM) -> DataFrame:
     """``(id, vector)`` from the embeddings table; invalid rows are left out."""
     raw = spark.read.parquet(table_path(tables_dir, "embeddings")).select(

@@ -432,3 +432,46 @@ SELECT a.id, a.url, a.date, a.title, a.body, CAST(coalesce(l.center, 0) AS INTEG
 FROM (SELECT * FROM articles UNION ALL SELECT * FROM later_articles) a
 LEFT JOIN (SELECT id, center FROM ({ASSIGN_ALL_ARTICLES}) UNION ALL SELECT id, center FROM ({_LATER_LABELS})) l USING (id)
 """
+
+# The three sentences nearest to each article's vector.
+ARTICLE_SUMMARIES = f"""
+WITH c AS (
+  SELECT id, sentence_no, line, words FROM ({TRAINING_CORPUS}) JOIN ({SENTENCES}) USING (id, sentence_no)
+  QUALIFY row_number() OVER (PARTITION BY id, line ORDER BY sentence_no) = 1
+),
+w AS (SELECT id, sentence_no, unnest(words) AS word FROM c),
+e AS (SELECT id, sentence_no, unnest(generate_series(1, len(vector))) AS dim, vector FROM w JOIN ({LOAD_WORD_VECTORS}) USING (word)),
+m AS (SELECT id, sentence_no, dim, avg(vector[dim]) AS value FROM e GROUP BY ALL),
+v AS (SELECT id, sentence_no, list(value ORDER BY dim) AS sentence_vector FROM m GROUP BY id, sentence_no),
+r AS (
+  SELECT id, sentence_no, row_number() OVER (PARTITION BY id ORDER BY round(list_distance(sentence_vector, vector), 9), sentence_no) AS rank
+  FROM v JOIN ({CORPUS_DOCS}) USING (id)
+)
+SELECT id, CAST(rank AS INTEGER) AS rank, sentence_no, line FROM r JOIN c USING (id, sentence_no) WHERE rank <= 3
+"""
+
+_BOTH_CRAWLS = f"SELECT 0 AS crawl, {PAGE_COLUMNS} FROM articles UNION ALL SELECT 1, {PAGE_COLUMNS} FROM later_articles"
+
+CURRENT_PAGES = f"""
+SELECT url, id, urlhash, date, title, body, paragraph,
+  first_value(id) OVER (PARTITION BY url ORDER BY crawl, id) AS first_id, count(*) OVER (PARTITION BY url) AS crawls
+FROM ({_BOTH_CRAWLS}) QUALIFY row_number() OVER (PARTITION BY url ORDER BY crawl DESC, id DESC) = 1
+"""
+
+# Shares of each word in a week's articles and in those of the four weeks before.
+TRENDING_WORDS = f"""
+WITH a AS (
+  SELECT DISTINCT 0 AS crawl, id, word FROM ({DOC_WORDS})
+  UNION ALL SELECT DISTINCT 1, id, word FROM ({doc_words_of("SELECT id, body FROM later_articles")})
+),
+w AS (SELECT crawl, id, word, (date - 345600000) // 604800000 - CASE WHEN (date - 345600000) % 604800000 < 0 THEN 1 ELSE 0 END AS week FROM a JOIN ({_BOTH_CRAWLS}) USING (crawl, id)),
+t AS (SELECT week, count(DISTINCT (crawl, id)) AS n FROM w GROUP BY week),
+p AS (SELECT t.week, any_value(t.n) AS n, sum(b.n) AS earlier FROM t JOIN t b ON b.week BETWEEN t.week - 4 AND t.week - 1 GROUP BY t.week),
+c AS (SELECT week, word, count(*) AS n FROM w GROUP BY week, word),
+s AS (
+  SELECT c.week, c.word, any_value(c.n) / any_value(p.n) AS share, coalesce(sum(b.n), 0) / any_value(p.earlier) AS earlier_share
+  FROM c JOIN p USING (week) LEFT JOIN c b ON b.word = c.word AND b.week BETWEEN c.week - 4 AND c.week - 1 GROUP BY c.week, c.word
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY round(share - earlier_share, 9) DESC, word) AS rank FROM s WHERE round(share - earlier_share, 9) > 0)
+SELECT CAST(week * 604800000 + 345600000 AS BIGINT) AS week_start, CAST(rank AS INTEGER) AS rank, word, share, earlier_share FROM r WHERE rank <= 10
+"""
