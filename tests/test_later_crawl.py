@@ -1,6 +1,7 @@
 """Jobs over the later crawl, compared with their reference SQL."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,15 @@ def test_most_blocks_are_never_compared_on_clustered_rows(spark, monkeypatch):
         assert [got[i, n] for n in range(1, 6)] == np.lexsort((np.arange(4000), distance))[:5].tolist()
     assert sum(v.count() for v in visits) < 0.3 * 100 * 4000 / 50
     assert nearest_rows(queries, rows.limit(0), 20).count() == 0
+
+
+def test_queries_that_visit_every_block_are_written_in_small_parts():
+    """Each visit carries the query's vector, so all of a batch's visits would fill a task's memory."""
+    n = 100
+    blocks = related.Blocks(np.zeros((n, 2)), np.arange(n), np.arange(n), np.zeros(n), np.full(n, 9.0))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(500)), pa.array([[1.0, 2.0]] * 500), pa.array([np.inf] * 500)], names=["node", "vector", "reach"]
+    )
+    parts = list(related._choices(batch, blocks, 2))
+    assert sum(part.num_rows for part in parts) == 500 * (n - related.FIRST_BLOCKS)
+    assert max(part.num_rows for part in parts) <= 2048
