@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators import sentences as sent
 from topicloom.operators import terms, tokens, training, word_index
+from topicloom.operators.partitions import partition_by_id
 from topicloom.operators.selection import (
     DEFAULT_SAMPLE_SIZE,
     earliest,
@@ -181,7 +182,7 @@ def training_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def min_tokens_filter(spark: SparkSession, tables_dir: str, min_tokens: int = 2) -> DataFrame:
     """Training sentences with at least ``min_tokens`` content words."""
     pages = articles(spark, tables_dir).select("id", "body").where(F.col("body").isNotNull())
-    lines = sent.filter_sentence_length(sent.split_sentences(pages.repartition("id")))
+    lines = sent.filter_sentence_length(sent.split_sentences(partition_by_id(pages)))
     arrays = training.sentence_word_arrays(lines, lexicon(spark, tables_dir))
     return training.filter_min_tokens(arrays, min_tokens)
 
