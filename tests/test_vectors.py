@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duck, mismatches
 from topicloom.functions.vectors import euclidean_distance
@@ -91,4 +92,30 @@ def test_a_model_in_shards_gives_the_same_vectors(spark, data_dir, monkeypatch):
     words = spark.createDataFrame([(i, n, w) for i in range(50) for n, w in enumerate("abcab")], "id long, token_no int, word string").repartition(7)
     model = spark.createDataFrame([(w, [0.1 * n, 1 / (n + 3)]) for n, w in enumerate("abcdefgh")], "word string, vector array<double>")
     monkeypatch.setattr(vec, "SHARD_WORDS", 2)
+    monkeypatch.setattr(vec, "SHARD_DIM", 2)
     assert vec.doc_vectors(words, model, 2).select("vector").distinct().count() == 1
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_documents_are_shuffled_once_for_their_vectors(spark, data_dir):
+    assert shuffles(vector_jobs.doc_vectors(spark, f"{data_dir}/sf0.001")) == 1
+
+
+def test_a_computed_model_is_computed_once_for_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(vec, "SHARD_WORDS", 2)
+    monkeypatch.setattr(vec, "SHARD_DIM", 2)
+    computed = spark.sparkContext.accumulator(0)
+
+    def vector(word):
+        computed.add(1)
+        return [float(ord(word)), 1.0]
+
+    words = [chr(97 + n) for n in range(10)]
+    model = spark.createDataFrame([(w,) for w in words], "word string").select("word", F.udf(vector, "array<double>")("word").alias("vector"))
+    rows = spark.createDataFrame([(i, n, w) for i in range(5) for n, w in enumerate(words[i:])], "id long, token_no int, word string")
+    got = {r["id"]: r["vector"] for r in vec.doc_vectors(rows, model, 2).collect()}
+    assert got == {i: [sum(map(ord, words[i:])) / (10 - i), 1.0] for i in range(5)}
+    assert computed.value == 10
