@@ -104,6 +104,10 @@ def test_documents_are_shuffled_once_for_their_vectors(spark, data_dir):
     assert shuffles(vector_jobs.doc_vectors(spark, f"{data_dir}/sf0.001")) == 1
 
 
+def test_words_get_their_vectors_without_a_shuffle(spark, data_dir):
+    assert shuffles(vector_jobs.token_vector_join(spark, f"{data_dir}/sf0.001")) == 0
+
+
 def test_a_computed_model_is_computed_once_for_all_shards(spark, monkeypatch):
     monkeypatch.setattr(vec, "SHARD_WORDS", 2)
     monkeypatch.setattr(vec, "SHARD_DIM", 2)
