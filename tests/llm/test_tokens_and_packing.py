@@ -30,6 +30,24 @@ def test_cached_words_give_the_ids_of_the_whole_text(whole_ids):
     assert np.frombuffer(encoder.ids("a <|endoftext|>"), "<u4")[-1] == 50256
 
 
+def test_a_word_is_merged_once_whatever_stands_around_it():
+    encoder, merged = WordEncoder(tokenizer_json()), []
+    merge = encoder.known.merge
+    encoder.known.merge = lambda run: merged.append(run) or merge(run)
+    encoder.ids("the river, a river. (a river) my river's\nold river; river\u2019s")
+    assert merged.count("\u0120river") == 1 and len(merged) == len(set(merged))
+
+
+def test_unusual_characters_give_the_ids_of_the_whole_text(whole_ids):
+    """Characters that Unicode added or moved later, and white space of every kind, between plain words."""
+    encoder = WordEncoder(tokenizer_json())
+    odd = [*"\u02b9\u2183\u200b\u1e9e\u20bd\ua7ae\x1c\x85\xa0\u2003\u3000\t\n", "\U0001f642", "\U00020000", "<|endoftext|>", "'ll", "12", "  "]
+    for a in odd:
+        for b in odd:
+            text = f"one {a}two{b} three{b}{a} {a} {b}"
+            assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole_ids(text)[:-1], repr(text)
+
+
 @pytest.mark.parametrize("top", [1, 2, 60, 50_000, 2**31, 2**60, 2**64 - 1])
 def test_simple8b_round_trip(top):
     rng = np.random.default_rng(top % 1000)

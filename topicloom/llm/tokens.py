@@ -1,35 +1,78 @@
 """Token ids of whole texts, computed in Arrow batches.
 
-Byte-level BPE never merges across the gap before a single space between two
-visible characters, so a text may be cut there and the pieces encoded apart.
-Words repeat far more often than texts: each worker keeps the ids of the words
-it has seen lately. The new words of a text reach the tokenizer in one call, which
-costs less than half as much a word as single calls; their ids are told apart by
-the tokens that begin with a space.
+Byte-level BPE first cuts a text into runs of letters, of digits, of other marks and
+of white space, and never merges across their ends. Runs repeat far more often than
+texts, or words with their punctuation: each worker keeps the ids of those it has seen
+lately, and only new ones go to the tokenizer's merge model. Words with characters whose
+kind depends on the version of Unicode, or with a mark that has an id of its own, go
+through the whole tokenizer.
 """
 
 from __future__ import annotations
 
+import codecs
+import json
 import os
 import re
-from collections.abc import Iterator
-
-import numpy as np
+import struct
+import unicodedata
+from collections.abc import Callable, Iterator
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-#: Words after which a worker's memory starts a new generation; it holds two of them.
-CACHED_WORDS = 150_000
-LONGEST_CACHED_WORD = 80
-#: Characters of a text that are split into words at once.
+#: Runs after which a worker's memory starts a new generation; it holds two of them.
+CACHED_RUNS = 250_000
+LONGEST_CACHED_RUN = 80
+#: Characters of a text that are cut into runs at once.
 PART_CHARS = 1 << 20
-#: How byte-level vocabularies write a space.
-SPACE_MARK = "\u0120"
+#: Unicode's white space, inside a character class.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: How byte-level vocabularies write each byte; those that can't be shown follow the others.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
 
 _gap = re.compile(r"(?<=\S) (?=\S)")
 _encoders: dict[int, WordEncoder] = {}
 
 
+def _kinds() -> dict[str, str]:
+    """Character classes (their insides) of letters ``L``, digits ``N`` and unclear characters ``?``.
+
+    A character is clear if Unicode 3.2 already had it and its kind is still the same.
+    """
+
+    def kind(data, char: str) -> str:
+        category = data.category(char)
+        return "?" if category in ("Cn", "Co", "Cs") else category[0] if category[0] in "LNZ" else "other"
+
+    ranges: dict[str, list[list[int]]] = {"L": [], "N": [], "Z": [], "other": [], "?": [[0x10000, 0x10FFFF]]}
+    last = ""
+    for code in range(0x10000):
+        now = kind(unicodedata, chr(code))
+        now = now if now == kind(unicodedata.ucd_3_2_0, chr(code)) else "?"
+        if now != last:
+            ranges[now].append([code, code])
+        ranges[now][-1][1] = code
+        last = now
+    return {now: "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in found) for now, found in ranges.items()}
+
+
+class _Known(dict):
+    """Ids of runs; those of a missing one come from the merge model."""
+
+    def __init__(self, merge: Callable[[str], list], older: dict[str, bytes]):
+        self.merge, self.older = merge, older
+
+    def __missing__(self, run: str) -> bytes:
+        ids = self.older.get(run)
+        if ids is None:
+            tokens = self.merge(codecs.charmap_decode(run.encode(), "strict", BYTE_LETTERS)[0])
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        if len(run) <= LONGEST_CACHED_RUN:
+            self[run] = ids
+        return ids
+
+
 class WordEncoder:
     """Turns texts into ids (little-endian uint32 bytes)."""
 
@@ -38,62 +81,45 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
-        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE_MARK)]] = True
-        #: Ids of each word with its leading space.
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, piece: str) -> np.ndarray:
-        (encoding,) = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)
-        return np.array(encoding.ids, dtype="<u4")
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of new ``words``, each read with a leading space; short ones are remembered."""
-        learned = {word: self.older[word] for word in words if word in self.older}
-        new = [word for word in words if word not in learned]
-        ids = self.encode(" " + " ".join(new)) if new else np.empty(0, "<u4")
-        begins = np.flatnonzero(self.opens_word[ids])
-        if len(begins) == len(new):
-            data, cuts = ids.tobytes(), [*(4 * begins).tolist(), 4 * len(ids)]
-            learned.update((word, data[a:b]) for word, a, b in zip(new, cuts, cuts[1:]))
-        else:  # some word holds spaces, or a mark that takes up those around it
-            learned.update((word, self.encode(" " + word).tobytes()) for word in new)
-        self.known.update((word, ids) for word, ids in learned.items() if len(word) <= LONGEST_CACHED_WORD)
-        return learned
-
-    def _words(self, words: list[str]) -> bytes:
-        """The ids of consecutive words, each after a single space."""
-        if len(self.known) > CACHED_WORDS:
-            self.older, self.known = self.known, {}
-        found = list(map(self.known.get, words))
-        if None in found:
-            places = [place for place, ids in enumerate(found) if ids is None]
-            learned = self._learn({words[place] for place in places})
-            for place in places:
-                found[place] = learned[words[place]]
-        return b"".join(found)
+        settings, kinds = json.loads(tokenizer_json), _kinds()
+        letters, digits = kinds["L"], kinds["N"]
+        self.runs = re.compile(
+            f"'(?:s|t|re|ve|m|ll|d)| ?[{letters}]+| ?[{digits}]+| ?[^{WHITE}{letters}{digits}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+        )
+        cut = settings["pre_tokenizer"] or {}
+        cuts_runs = not settings["normalizer"] and cut == {**cut, "type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        #: Found in what only the whole tokenizer reads: everything, if it cuts texts in another way.
+        self.unclear = re.compile(f"[{kinds['?']}]" if cuts_runs else "")
+        self.marks = [token["content"] for token in settings["added_tokens"]]
+        self.known = _Known(self.tokenizer.model.tokenize, older={})
+
+    def _is_clear(self, text: str) -> bool:
+        return not self.unclear.search(text) and not any(mark in text for mark in self.marks)
+
+    def _encode(self, part: str) -> bytes:
+        if self._is_clear(part):
+            if len(self.known) > CACHED_RUNS:
+                self.known = _Known(self.known.merge, older=dict(self.known))
+            return b"".join(map(self.known.__getitem__, self.runs.findall(part)))
+        first, *others = _gap.split(part)
+        if others:
+            return b"".join(map(self._encode, [first, *(" " + word for word in others)]))
+        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str | None) -> bytes:
         """The ids of one whole text; a null text counts as empty."""
-        if not text:
-            return b""
-        parts = _parts(text)
-        first, *words = next(parts)
-        return b"".join([self.encode(first).tobytes(), self._words(words), *map(self._words, parts)])
+        return b"".join(map(self._encode, _parts(text or "")))
 
 
-def _parts(text: str) -> Iterator[list[str]]:
-    """The words of ``text``, for about ``PART_CHARS`` characters at a time."""
+def _parts(text: str) -> Iterator[str]:
+    """``text`` in parts of about ``PART_CHARS`` characters, cut before a single space between visible ones."""
     begin = 0
     while begin < len(text):
         gap = _gap.search(text, begin + PART_CHARS)
         end = gap.start() if gap else len(text)
-        part = text[begin:end]
-        plain = part.isprintable() and "  " not in part and part[0] != " " != part[-1]
-        yield part.split(" ") if plain else _gap.split(part)
-        begin = end + 1
+        yield text[begin:end]
+        begin = end
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -107,7 +133,7 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 def word_encoder(json_text: str) -> WordEncoder:
-    """This worker's encoder for the tokenizer, with the words it has seen so far."""
+    """This worker's encoder for the tokenizer, with the runs it has seen so far."""
     key = hash(json_text)
     if key not in _encoders:
         _encoders[key] = WordEncoder(json_text)
