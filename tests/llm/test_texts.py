@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,16 @@ def test_mixing_meets_targets(spark):
     assert mixing.mix(docs.limit(0), labelled, {"0": 1.0}).count() == 0
 
 
+def test_toxicity_features_leave_in_small_batches():
+    """However many texts arrive at once, only some are held as features, in 4 bytes each."""
+    texts = [" ".join("abcdefghij"[(i * j) % 10 :] * (j % 40 + 1) for j in range(i % 300)) for i in range(2000)]
+    given = pa.record_batch([pa.array(range(2000)), pa.array(range(2000)), pa.array([0] * 2000), pa.array(texts)], names=["place", "doc_id", "label", "text"])
+    got = list(toxicity.extract(iter([given])))
+    found = [np.frombuffer(x.as_py(), ">u4") for batch in got for x in batch.column(3)]
+    assert all(np.array_equal(a, toxicity.features(b)) for a, b in zip(found, texts, strict=True))
+    assert max(batch.nbytes for batch in got) < 4 * sum(map(len, found)) / 5
+
+
 def test_toxicity_learns_held_out_words(spark):
     """Made-up insults mark one text in four."""
     rng = np.random.default_rng(5)

@@ -21,6 +21,8 @@ BUCKETS = 1 << 22
 STEM_LETTERS = (4, 5)
 #: Most labelled texts that a model is fitted on: those with the smallest hash of their id.
 TRAINING_ROWS = 16_000
+#: Texts whose features a task holds at once before it hands them on.
+EXTRACTED_ROWS = 256
 PASSES = 3
 ALPHA, BETA, L1, L2 = 0.3, 1.0, 3.0, 1.0
 THRESHOLD = 0.3
@@ -92,6 +94,18 @@ def fit(rows: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray, flo
     return used, weights(used), float(weights(np.array([BUCKETS]))[0])
 
 
+def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``place, doc_id, label, found`` from ``place, doc_id, label, text``, a few rows at a time.
+
+    ``found`` holds the text's features in 4 bytes each; they sort as the features do.
+    """
+    for batch in batches:
+        for begin in range(0, batch.num_rows, EXTRACTED_ROWS):
+            part = batch.slice(begin, EXTRACTED_ROWS)
+            found = pa.array([features(text.as_py()).astype(">u4").tobytes() for text in part.column(3)], type=pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], found], names=["place", "doc_id", "label", "found"])
+
+
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit on the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``) marks.
 
@@ -106,20 +120,18 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     chosen = docs.select("doc_id").distinct().join(marked, "doc_id").orderBy(order, "doc_id", "label").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([features(text.as_py()) for text in batch.column(3)], type=pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found], names=["place", "doc_id", "label", "found"])
-
     def fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(found.values.to_numpy(), label.as_py()) for batch in batches for found, label in zip(batch.column(3), batch.column(2))]
+        rows = [
+            (np.frombuffer(found.as_buffer(), ">u4").astype(np.int32), label.as_py())
+            for batch in batches for found, label in zip(batch.column(3), batch.column(2))
+        ]
         found, weights, bias = fit(rows)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(found, BUCKETS)), pa.array(np.append(weights, bias))], names=["bucket", "weight"]
         )
 
     extracted = texts.select(order.alias("place"), "doc_id", "label", "text").mapInArrow(
-        extract, "place bigint, doc_id bigint, label int, found array<bigint>"
+        extract, "place bigint, doc_id bigint, label int, found binary"
     )
     together = extracted.repartition(1).sortWithinPartitions("place", "doc_id", "label", "found")
     fitted = together.mapInArrow(fit_task, "bucket bigint, weight double").toPandas()
