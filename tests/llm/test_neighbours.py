@@ -29,3 +29,10 @@ def test_near_copies_keep_their_order(spark):
     vectors = rng.standard_normal((150, 64))
     vectors[:120] = vectors[0] * (1 + 0.001 * rng.standard_normal((120, 64)))
     assert recall(spark, vectors.astype(np.float32), 3) >= 0.95
+
+
+def test_search_finds_neighbours_in_every_shard(spark, monkeypatch):
+    """Each shard has a graph of its own, so a vector's nearest lie in several of them."""
+    monkeypatch.setattr(neighbours, "SHARD", 400)
+    vectors = np.random.default_rng(6).standard_normal((2000, 64)).astype(np.float32)
+    assert recall(spark, vectors, 40) >= 0.9

@@ -1,9 +1,10 @@
-"""Approximate nearest neighbours by cosine, over a neighbour graph.
+"""Approximate nearest neighbours by cosine, over neighbour graphs.
 
-NN-descent builds the graph: every vector starts with neighbours found in small
-blocks of similar vectors, then meets the neighbours of its neighbours and keeps the
-nearest, until few neighbours change. A query walks the graph greedily, always opening
-the nearest vectors it has not opened yet, until none of the nearest is left to open.
+Vectors are dealt at random into shards that fit a task's memory, and NN-descent builds
+a graph of each: every vector starts with neighbours found in small blocks of similar
+vectors, then meets the neighbours of its neighbours and keeps the nearest, until few
+neighbours change. A query walks the graph of every shard greedily, always opening the
+nearest vectors it has not opened yet, until none of the nearest is left to open.
 How many that are is settled by comparing a sample of queries with every vector.
 
 Equal vectors are one node, named by the smallest id, so that a vector which a large
@@ -22,21 +23,25 @@ from pyspark.sql import functions as F
 from topicloom.llm.grouped import whole_groups
 from topicloom.llm.storage import Rounds, stored
 
+#: Nodes of a shard at most (about), and those worth a task of their own.
+SHARD, SMALL_SHARD = 32_768, 8_192
 #: Neighbours that a node keeps, and how many of them meet each other in a round.
 DEGREE, MEETING = 32, 16
 #: Orders by random planes, planes in each, and vectors compared with each other at the start.
 ORDERS, PLANES, BLOCK = 8, 16, 2048
 #: Descent ends when less than this part of the neighbours that meet is new.
 CHANGING = 0.02
-#: Nodes of a group that meet at once; the neighbours of a popular node meet in several groups.
-GROUP = 128
-#: Nearest nodes that a query opens at first, and how many per step.
-BEAM, OPENED = 200, 100
+#: Nearest nodes that a query opens in each shard at first, how many per step, and nodes to start from for each.
+BEAM, OPENED, STARTS = 200, 32, 16
+#: Nodes and queries that are worked on at once.
+NODES_AT_ONCE, QUERIES_AT_ONCE = 64, 128
 #: Queries compared with every vector, and the part of their nearest that the search must find.
 SAMPLE, FOUND = 200, 0.95
 #: Bound for the error of a distance's root that comes from 32-bit vectors.
 ROUNDING = 2.0**-21
-_NEAR = "array<struct<distance:float,node:bigint,fresh:boolean>>"
+#: No neighbour, among neighbours as whole numbers: a distance's 32 bits, then 32 of a place in the shard.
+_NONE = np.int64(0x7FFFFFFF7FFFFFFF)
+_PLACE = np.int64(0xFFFFFFFF)
 
 
 def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
@@ -65,10 +70,10 @@ def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _matrix(units: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def _matrix(units: pa.ChunkedArray | pa.Array, kind: type = np.float64) -> np.ndarray:
     """One row per vector; the vectors of a table have one length."""
     data = b"".join(units.to_pylist())
-    return np.frombuffer(data, dtype="<f4").reshape(len(units), -1).astype(np.float64)
+    return np.frombuffer(data, dtype="<f4").reshape(len(units), -1).astype(kind)
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -77,137 +82,121 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(squares[0][:, None] + squares[1] - a @ b.T, 0)
 
 
-def _lists(node: np.ndarray, other: np.ndarray, distance: np.ndarray, fresh: np.ndarray) -> pa.RecordBatch:
-    """The nearest ``DEGREE`` others of each node; of a repeated pair, one that isn't fresh stays."""
-    order = np.lexsort((fresh, other, node))
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = (np.diff(node[order]) != 0) | (np.diff(other[order]) != 0)
-    order = order[first]
-    order = order[np.lexsort((other[order], distance[order], node[order]))]
-    _, begins, counts = np.unique(node[order], return_index=True, return_counts=True)
-    order = order[np.arange(len(order)) - np.repeat(begins, counts) < DEGREE]
-    nodes, counts = np.unique(node[order], return_counts=True)
-    near = pa.StructArray.from_arrays(
-        [pa.array(distance[order].astype(np.float32)), pa.array(other[order]), pa.array(fresh[order])], names=["distance", "node", "fresh"]
-    )
-    offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.ListArray.from_arrays(offsets, near)], names=["node", "near"])
-
+def _packed(distances: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Neighbours as whole numbers that sort by distance."""
+    return np.abs(distances).astype(np.float32).view(np.int32).astype(np.int64) << 32 | places
 
-def _merge(found: DataFrame) -> DataFrame:
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _, _ in whole_groups(batches, keys=1):
-            near = table.column(1).combine_chunks()
-            node = np.repeat(table.column(0).to_numpy(), near.value_lengths().to_numpy())
-            distance, other, fresh = near.flatten().flatten()
-            yield _lists(node, other.to_numpy(), distance.to_numpy(), fresh.to_numpy(zero_copy_only=False))
 
-    return found.repartition("node").sortWithinPartitions("node").mapInArrow(merge, f"node bigint, near {_NEAR}")
+def _nearest(lists: np.ndarray) -> np.ndarray:
+    """The nearest ``DEGREE`` different neighbours in each row, nearest first."""
+    by_place = np.sort((lists & _PLACE) << 32 | lists >> 32, axis=1)
+    again = by_place[:, 1:] >> 32 == by_place[:, :-1] >> 32
+    found = (by_place & _PLACE) << 32 | by_place >> 32
+    found[:, 1:][again] = _NONE
+    return np.sort(found, axis=1)[:, :DEGREE]
 
 
-def _block_neighbours(nodes: DataFrame) -> DataFrame:
+def _block_neighbours(units: np.ndarray, orders: int, block: int) -> np.ndarray:
     """Nearest neighbours within blocks of vectors on the same side of random planes."""
-
-    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            matrix = _matrix(batch.column(1))
-            planes = np.random.default_rng(7).standard_normal((matrix.shape[1], ORDERS * PLANES)).astype(np.float32)
-            sides = (matrix @ planes > 0).reshape(-1, ORDERS, PLANES) @ (1 << np.arange(PLANES))
-            for order in range(ORDERS):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(batch.num_rows, order)), pa.array(sides[:, order].astype(np.int64)), *batch.columns],
-                    names=["order", "side", "node", "unit"],
-                )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block(ids: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-            if len(ids) > 1:
-                k, distances = min(DEGREE, len(ids) - 1), _distances(matrix, matrix)
+    random = np.random.default_rng(7)
+    lists = np.full((len(units), DEGREE), _NONE)
+    for _ in range(orders if len(units) > block else 1):
+        sides = (units @ random.standard_normal((units.shape[1], PLANES)).astype(np.float32) > 0) @ (1 << np.arange(PLANES))
+        order = np.lexsort((random.random(len(units)), sides))
+        for own in np.array_split(order, -(-len(order) // block)):
+            k = min(DEGREE, len(own) - 1)
+            if k > 0:
+                distances = 1 - units[own] @ units[own].T
                 np.fill_diagonal(distances, np.inf)
                 best = np.argpartition(distances, k - 1, axis=1)[:, :k]
-                found = np.take_along_axis(distances, best, axis=1).ravel()
-                yield _lists(np.repeat(ids, k), ids[best].ravel(), found, np.ones(len(found), dtype=bool))
+                found = _packed(np.take_along_axis(distances, best, axis=1), own[best])
+                lists[own] = _nearest(np.concatenate([lists[own], found], axis=1))
+    return lists
+
+
+def _hosts(near: np.ndarray) -> np.ndarray:
+    """For each node the neighbours ``near`` it and the nearest nodes that have it as theirs; itself fills gaps."""
+    own = np.arange(len(near))[:, None]
+    places = np.where(near == _NONE, own, near & _PLACE)
+    order = np.argsort((places << 32 | near >> 32).ravel())
+    node = places.ravel()[order]
+    rank = np.arange(len(node)) - np.searchsorted(node, node)
+    back = np.repeat(own, near.shape[1], axis=1)
+    back[node[rank < near.shape[1]], rank[rank < near.shape[1]]] = order[rank < near.shape[1]] // near.shape[1]
+    return np.concatenate([places, back], axis=1)
+
+
+def _descend(units: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, float]:
+    """One round of descent: ``lists`` after nodes met their neighbours' neighbours, and the new part of them."""
+    hosts, better, new = _hosts(lists[:, :MEETING]), lists.copy(), 0
+    for begin in range(0, len(units), NODES_AT_ONCE):
+        own = np.arange(begin, min(begin + NODES_AT_ONCE, len(units)))
+        met = hosts[hosts[own], :MEETING].reshape(len(own), -1)
+        found = _packed(1 - (units[met] @ units[own][:, :, None])[:, :, 0], met)
+        found[(met == own[:, None]) | (found >= lists[own, -1:])] = _NONE
+        better[own] = _nearest(np.concatenate([lists[own], found], axis=1))
+        now, before = better[own, :MEETING] & _PLACE, lists[own] & _PLACE
+        new += np.count_nonzero(~(now[:, :, None] == before[:, None, :]).any(axis=2))
+    return better, new / (len(units) * MEETING)
+
+
+def neighbour_lists(units: np.ndarray, orders: int = ORDERS, block: int = BLOCK) -> np.ndarray:
+    """Places of each vector's nearest known neighbours, nearest first; its own place fills short lists."""
+    lists, new = _block_neighbours(units, orders, block), 1.0
+    while len(units) > block and new > CHANGING:
+        lists, new = _descend(units, lists)
+    return np.where(lists == _NONE, np.arange(len(units))[:, None], lists & _PLACE).astype(np.int32)
+
+
+def walk(units: np.ndarray, near: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+    """The ``beam`` nearest nodes that each query finds on the graph ``near``, as sorted packed numbers."""
+    n, beam = len(units), min(beam, len(units))
+    first = np.linspace(0, n - 1, min(n, STARTS * beam)).astype(np.int64)
+    seen, opened = np.zeros((2, len(queries), n), dtype=bool)
+
+    def measured(query: np.ndarray, place: np.ndarray) -> np.ndarray:
+        apart = units[place] - queries[query]
+        return _packed(np.einsum("ij,ij->i", apart, apart) / 2, place)
+
+    begin = first[np.argpartition(-(queries @ units[first].T), beam - 1, axis=1)[:, :beam]]
+    rows = np.arange(len(queries))
+    seen[rows[:, None], begin] = True
+    held = np.sort(measured(np.repeat(rows, beam), begin.ravel()).reshape(-1, beam), axis=1)
+    while len(rows):
+        places = held[rows] & _PLACE
+        closed = opened[rows[:, None], places]
+        going = ~closed.all(axis=1)
+        rows, places, closed = rows[going], places[going], closed[going]
+        row, column = np.nonzero(~closed & (np.cumsum(~closed, axis=1) <= OPENED))
+        place = places[row, column]
+        opened[rows[row], place] = True
+        pairs = (row[:, None] * n + near[place]).ravel()
+        pairs = np.sort(pairs[~seen[rows[pairs // n], pairs % n]])
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        row, place = pairs // n, pairs % n
+        seen[rows[row], place] = True
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        found = np.full((len(rows), rank.max(initial=-1) + 1), _NONE)
+        found[row, rank] = measured(rows[row], place)
+        held[rows] = np.sort(np.concatenate([held[rows], found], axis=1), axis=1)[:, :beam]
+    return held
+
+
+def neighbour_graph(nodes: DataFrame, shards: int) -> DataFrame:
+    """``shard, node, unit, near``: ``near`` holds places (32-bit) among the shard's nodes in order of ``node, unit``."""
+    orders, block = ORDERS, BLOCK
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, begins, ends in whole_groups(batches, keys=1):
+            for a, b in zip(begins, ends):
+                near = neighbour_lists(_matrix(table.column(2).slice(a, b - a), np.float32), orders, block)
+                lists = pa.array([x.tobytes() for x in near], type=pa.binary())
+                yield from table.slice(a, b - a).append_column("near", lists).combine_chunks().to_batches()
 
-        ids, matrix = np.empty(0, np.int64), None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            more = _matrix(batch.column(3))
-            matrix = more if matrix is None else np.concatenate([matrix, more])
-            ids = np.concatenate([ids, batch.column(2).to_numpy()])
-            while len(ids) >= 2 * BLOCK:
-                yield from block(ids[:BLOCK], matrix[:BLOCK])
-                ids, matrix = ids[BLOCK:], matrix[BLOCK:]
-        yield from block(ids, matrix)
-
-    coded = nodes.select("node", "unit").mapInArrow(codes, "order bigint, side bigint, node bigint, unit binary")
-    keys = ["order", "side", "node"]
-    return coded.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(compare, f"node bigint, near {_NEAR}")
-
-
-def _links(graph: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """``node, other, fresh``: the nearest neighbours that meet in a round.
-
-    A list changes only where a neighbour is fresh; the links of all other nodes are
-    taken from the ``earlier`` round.
-    """
-    near = F.slice("near", 1, MEETING)
-    changed = graph.where(F.exists(near, lambda x: x["fresh"]))
-    links = changed.select("node", F.explode(near).alias("near")).select("node", F.col("near.node").alias("other"), "near.fresh")
-    if earlier is None:
-        return links
-    same = earlier.join(changed.select("node"), "node", "left_anti").select("node", "other", F.lit(False).alias("fresh"))
-    return links.unionByName(same)
-
-
-def _meet(links: DataFrame, graph: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
-    """One round of descent: the neighbours of a node, in either direction, meet those they haven't met."""
-    back = links.select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh")
-    both = links.unionByName(back).groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
-    hosts = both.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("groups"), F.max("fresh").alias("any")).where("any")
-    # A popular node's neighbours meet in groups, other ones in each turn. Two that no turn
-    # brings together here can still meet at another node, and the search is checked anyway.
-    dealt = both.join(hosts.select("node", "groups"), "node").select(
-        F.col("node").alias("host"), F.pmod(F.xxhash64("other", F.lit(turn)), "groups").alias("part"), F.col("other").alias("node"), "fresh"
+    dealt = nodes.select(F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"), "node", "unit")
+    return dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "node", "unit").mapInArrow(
+        build, "shard int, node bigint, unit binary, near binary"
     )
-    farthest = F.when(F.size("near") == DEGREE, F.col("near")[DEGREE - 1]["distance"])
-    guests = nodes.select("node", "unit").join(graph.select("node", farthest.alias("bound")), "node", "left")
-
-    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, begins, ends in whole_groups(batches, keys=2):
-            ids, matrix = table.column(2).to_numpy(), _matrix(table.column(5))
-            old, bound = ~table.column(3).to_numpy(), table.column(4).to_numpy()
-            met = []
-            for a, b in zip(begins, ends):
-                distances = _distances(matrix[a:b], matrix[a:b])
-                nearer = (distances < bound[a:b, None]) & ~(old[a:b, None] & old[a:b])
-                np.fill_diagonal(nearer, False)
-                row, col = np.nonzero(nearer)
-                met.append((ids[a + row], ids[a + col], distances[row, col]))
-            node, other, distance = map(np.concatenate, zip(*met))
-            if len(node):
-                yield _lists(node, other, distance, np.ones(len(node), dtype=bool))
-
-    rows = dealt.join(guests, "node").select("host", "part", "node", "fresh", F.coalesce("bound", F.lit(float("inf"))).alias("bound"), "unit")
-    return rows.repartition("host", "part").sortWithinPartitions("host", "part").mapInArrow(introduce, f"node bigint, near {_NEAR}")
-
-
-def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """``node, near``: each node's nearest known neighbours, nearest first."""
-    kept = Rounds(nodes.sparkSession, "neighbours")
-    graph = kept.store(_merge(_block_neighbours(nodes)))
-    fresh = F.size(F.filter(F.slice("near", 1, MEETING), lambda x: x["fresh"]))
-    share = F.sum(fresh) / F.sum(F.least(F.size("near"), F.lit(MEETING)))
-    turn, links, linked = 0, None, Rounds(nodes.sparkSession, "links")
-    while (graph.agg(share).first()[0] or 0) > CHANGING:
-        met = F.transform("near", lambda x, i: F.struct(x["distance"], x["node"], (x["fresh"] & (i >= MEETING)).alias("fresh")))
-        links = linked.store(_links(graph, links))
-        graph = kept.store(_merge(graph.select("node", met.alias("near")).unionByName(_meet(links, graph, nodes, turn))))
-        turn += 1
-    kept.keep_last()
-    return graph
 
 
 def _true_bounds(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -236,72 +225,71 @@ def _within(distance: Column, bound: Column) -> Column:
     return F.sqrt(distance) <= F.sqrt(bound) + ROUNDING
 
 
-def greedy_search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, k: int) -> DataFrame:
-    """``query, node, distance``: the nodes that greedy search from ``starts`` holds at its end.
-
-    ``starts`` has ``query`` (a node), ``unit`` (its vector) and ``node`` to start from.
-    The search goes on with twice as many nodes until it has found enough of the ``k``
-    nearest of a sample of queries, or has opened all it can reach.
-    """
+def _walked(graph: DataFrame, queries: DataFrame, shards: int, k: int, beam: int) -> DataFrame:
+    """``query, node, distance``: the nearest nodes that each query finds in each shard."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                apart = _matrix(batch.column(2)) - _matrix(batch.column(3))
-                distance = np.einsum("ij,ij->i", apart, apart) / 2
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(distance.astype(np.float32))], names=["query", "node", "distance"])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, begins, ends in whole_groups(batches, keys=1):
+            for a, b in zip(begins, ends):
+                shard = table.slice(a, b - a)
+                n = len(shard) - shard.column(3).null_count
+                ids, units = shard.column(1).to_numpy(), _matrix(shard.column(2), np.float32)
+                near = np.frombuffer(b"".join(shard.column(3).slice(0, n).to_pylist()), np.int32).reshape(n, -1)
+                for begin in range(n, len(shard) if n else 0, QUERIES_AT_ONCE):
+                    asking = slice(begin, begin + QUERIES_AT_ONCE)
+                    held = walk(units[:n], near, units[asking], beam)
+                    distances = (held >> 32).astype(np.int32).view(np.float32)
+                    # Every node that rounding may have put behind the nearest stays.
+                    last = distances[:, min(k, held.shape[1] - 1)].astype(np.float64)
+                    row, column = np.nonzero(np.sqrt(distances.astype(np.float64)) <= np.sqrt(last)[:, None] + ROUNDING)
+                    columns = [ids[asking][row], ids[held[row, column] & _PLACE], distances[row, column]]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["query", "node", "distance"])
+
+    everywhere = queries.select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.col("query").alias("node"), "unit", F.lit(None).cast("binary").alias("near")
+    )
+    rows = graph.unionByName(everywhere).repartitionById(shards, "shard")
+    return rows.sortWithinPartitions("shard", F.col("near").isNull(), "node", "unit").mapInArrow(search, "query bigint, node bigint, distance float")
 
-    queries = starts.select("query", F.col("unit").alias("query_unit")).dropDuplicates(["query"])
 
-    def measured(pairs: DataFrame) -> DataFrame:
-        rows = pairs.join(nodes.select("node", "unit"), "node").join(queries, "query")
-        return rows.select("query", "node", "unit", "query_unit").mapInArrow(measure, "query bigint, node bigint, distance float")
+def greedy_search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, shards: int, k: int) -> DataFrame:
+    """``query, node, distance``: the nearest nodes that greedy search finds for ``queries`` (``query, unit``).
 
+    The search is repeated with twice as many nodes until it has found enough of the
+    ``k`` nearest of a sample of queries, or starts from every node.
+    """
     kept = Rounds(graph.sparkSession, "search")
-    nearest = Window.partitionBy("query").orderBy("distance", "node")
     bounds = stored(_true_bounds(nodes, queries, k), "bounds")
-    held = kept.store(measured(starts.select("query", "node")).withColumn("opened", F.lit(False)))
-    beam, widened = BEAM, False
+    wanted, size, beam = bounds.agg(F.sum("wanted")).first()[0] or 0, nodes.count(), BEAM
     while True:
-        closest = held.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= beam).where(~F.col("opened"))
-        opening = closest.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= OPENED).select("query", "node")
-        if opening.isEmpty():
-            hits = held.where(F.col("node") != F.col("query")).join(bounds, "query").where(_within(F.col("distance"), F.col("bound")))
-            found = hits.groupBy("query", "wanted").count().agg(F.sum(F.least("count", "wanted"))).first()[0] or 0
-            if widened or found >= FOUND * (bounds.agg(F.sum("wanted")).first()[0] or 0):
-                break
-            beam, widened = 2 * beam, True
-            continue
-        widened = False
-        found = opening.join(graph, "node").select("query", F.explode("near.node").alias("node")).distinct()
-        fresh = measured(found.join(held, ["query", "node"], "left_anti")).withColumn("opened", F.lit(False))
-        marked = held.join(opening.withColumn("now", F.lit(True)), ["query", "node"], "left").select(
-            "query", "node", "distance", (F.col("opened") | F.col("now").isNotNull()).alias("opened")
-        )
-        # Twice the beam is held, so that a wider search can go on from there.
-        best = marked.unionByName(fresh).withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= 2 * beam)
-        held = kept.store(best.drop("n"))
+        held = kept.store(_walked(graph, queries, shards, k, beam))
+        hits = held.where(F.col("node") != F.col("query")).join(F.broadcast(bounds), "query").where(_within(F.col("distance"), F.col("bound")))
+        found = hits.groupBy("query", "wanted").count().agg(F.sum(F.least("count", "wanted"))).first()[0] or 0
+        if found >= FOUND * wanted or beam * STARTS >= size:
+            break
+        beam *= 2
     kept.keep_last()
-    return held.select("query", "node", "distance")
+    return held
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``, itself left out.
 
-    Both have ``vec_id, embedding``; queries are rows of ``vectors``, and each starts at
-    its own node. Returns ``query_id, rank`` (from 1), ``vec_id, score``: cosine in
+    Both have ``vec_id, embedding``; queries are rows of ``vectors``.
+    Returns ``query_id, rank`` (from 1), ``vec_id, score``: cosine in
     double precision of the vectors as given, ties to the smaller id. Unusable vectors
     (null, zero, with null or non-finite components) take no part, rows that repeat an
     id count once, and an empty table gives no rows. Other columns are ignored.
     """
     nodes = stored(vector_nodes(vectors, k), "vector-nodes")
-    graph = neighbour_graph(nodes)
+    size = nodes.count()
+    shards = max(1, -(-size // SHARD), min(nodes.sparkSession.sparkContext.defaultParallelism, size // SMALL_SHARD))
+    graph = stored(neighbour_graph(nodes, shards), "neighbours")
     asked = stored(
         queries.select(F.col("vec_id").cast("bigint").alias("query_id"), F.col("embedding").cast("array<double>").alias("vector"))
         .distinct().join(nodes.select("vector", "node", "unit"), "vector").select("query_id", "node", "unit"), "queries"
     )
-    starts = asked.select("node", "unit").dropDuplicates(["node"]).withColumn("query", F.col("node"))
-    held = greedy_search(graph, nodes, starts, k)
+    held = greedy_search(graph, nodes, asked.select(F.col("node").alias("query"), "unit").dropDuplicates(["query"]), shards, k)
     nearest = Window.partitionBy("query").orderBy("distance", "node")
     # Every node that rounding may have put behind the nearest is scored too.
     last = F.max(F.when(F.col("n") <= k + 1, F.col("distance"))).over(Window.partitionBy("query"))
