@@ -38,6 +38,18 @@ def test_a_word_is_merged_once_whatever_stands_around_it():
     assert merged.count("\u0120river") == 1 and len(merged) == len(set(merged))
 
 
+def test_a_word_is_cut_into_runs_once_for_all_texts_of_a_batch(whole_ids):
+    import pyarrow as pa
+
+    encoder, looked_up = WordEncoder(tokenizer_json()), []
+    ids_of_runs = encoder._ids_of_runs
+    encoder._ids_of_runs = lambda text: looked_up.append(text) or ids_of_runs(text)
+    texts = ["one river, one road ", "", None, "road one  ", "one river,", " ", "  <|endoftext|> one", "a\0b \0 one", "\u3000 one\xa0 road"] * 50
+    found = list(encoder.each(pa.array(texts)[3:]))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole_ids(text or "")[:-1] for text in texts[3:]]
+    assert sum(text.count("river") for text in looked_up) == 1
+
+
 def test_unusual_characters_give_the_ids_of_the_whole_text(whole_ids):
     """Characters that Unicode added or moved later, and white space of every kind, between plain words."""
     encoder = WordEncoder(tokenizer_json())

@@ -39,8 +39,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = END
             return pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(zip(*rows), kinds)], names=names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.ids(text.as_py()) + end
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.each(batch.column(1))):
+                ids = found + end
                 n = len(ids) // 4
                 begins = [0, *range(n % capacity or capacity, n, capacity)]
                 for piece, (a, b) in enumerate(zip(begins, [*begins[1:], n])):

@@ -55,9 +55,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([x], type=k) for x, k in zip(row, kinds)], names=names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.each(batch.column(1))):
                 doc_ids.append(doc_id)
-                ids.append(encoder.ids(text.as_py()) + end)
+                ids.append(found + end)
                 held += len(ids[-1]) // 4
                 if held >= RUN_IDS:
                     yield close()
