@@ -112,3 +112,10 @@ def test_boilerplate_equals_a_plain_count_on_sites_of_any_size(spark):
         own = {t for _, t, s in rows if s == site}
         kept = [line for line in text.split("\n") if not (n := sum(line in t.split("\n") for t in own)) > 1 or n <= 0.05 * len(own)]
         assert got[doc_id] == "\n".join(kept)
+
+
+def test_runs_of_places_are_written_in_twelve_bits():
+    for first in range(passages.PLACES):
+        for n in range(passages.PLACES - first + 1):
+            run = np.array([first << 6 | n])
+            assert run[0] < 1 << 12 and passages._places(passages._run_bits(run))[1].tolist() == list(range(first, first + n))

@@ -26,6 +26,9 @@ ANCHOR = 16
 PLACES = LENGTH - ANCHOR + 1
 #: Bits of the table that tells which anchors may be shared; a full table costs time, not results.
 FILTER_BITS = 26
+#: Hash bits by which anchors are counted and, from the other end, dealt out. All 64 would only make
+#: the shuffled rows larger: a chance meeting costs time, not results.
+KEY_BITS = 40
 #: Places from which on an anchor's strings are dealt out one by one.
 CROWD = 20_000
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -90,6 +93,11 @@ def _bits(row: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(row, weights=np.exp2(place), minlength=n).astype(np.int64)
 
 
+def _run_bits(runs: np.ndarray) -> np.ndarray:
+    """The set bits of runs of places, each written as ``first << 6 | n``."""
+    return (np.int64(1) << (runs & 63)) - 1 << (runs >> 6)
+
+
 def _places(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(row, place)`` of every set bit."""
     return np.nonzero((bits[:, None] >> np.arange(PLACES)) & 1)
@@ -100,7 +108,8 @@ def _anchor_filters(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data in _texts(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(anchors(data)[1], return_counts=True)], names=["anchor", "n"])
+            low = anchors(data)[1] & ((1 << KEY_BITS) - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(low, return_counts=True)], names=["anchor", "n"])
 
     counts = texts.mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"))
     low = counts.where("texts > 1").select(F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).cast("int").alias("low"), "n")
@@ -118,7 +127,7 @@ def _dealt_by_string(doc_id: np.ndarray, start: np.ndarray, asked: np.ndarray, a
 
     The other strings are settled here; their rows carry the answer and no bytes.
     """
-    keys, (row, place) = _keys(around, anchor), _places(asked)
+    keys, (row, place) = _keys(around, anchor), _places(_run_bits(asked))
     strings, which = np.unique(keys[row, place], return_inverse=True)
     smallest = np.full(len(strings), np.iinfo(np.int64).max)
     np.minimum.at(smallest, which, doc_id[row])
@@ -128,7 +137,7 @@ def _dealt_by_string(doc_id: np.ndarray, start: np.ndarray, asked: np.ndarray, a
     spread = doc_id[settled] * 0x9E3779B1 + start[settled]
     yield spread, doc_id[settled], start[settled], np.zeros(len(settled), np.int64), known[settled], np.zeros((len(settled), around.shape[1]), np.uint8)
     row, place, own = row[~again], place[~again], strings[which[~again]]
-    yield own.view(np.int64), doc_id[row], start[row], np.int64(1) << place, np.zeros(len(row), np.int64), around[row]
+    yield own.view(np.int64), doc_id[row], start[row], place << 6 | 1, np.zeros(len(row), np.int64), around[row]
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
@@ -141,9 +150,10 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     width = PLACES - 1 + LENGTH
 
     def rows_of(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-        *numbers, around = columns
+        key, doc_id, start, asked, known, around = columns
+        numbers = key, doc_id, start << 12 | asked, known
         data = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(around), [None, pa.py_buffer(np.ascontiguousarray(around))])
-        return pa.RecordBatch.from_arrays([*map(pa.array, numbers), data.cast(pa.binary())], names=["key", "doc_id", "start", "asked", "known", "around"])
+        return pa.RecordBatch.from_arrays([*map(pa.array, numbers), data.cast(pa.binary())], names=["key", "doc_id", "start_asked", "known", "around"])
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,11 +167,12 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
                     continue
                 # The strings of an anchor start one after the other; bytes outside them aren't sent.
                 own = anchor_of[places] == hashes[:, None]
+                hashes = hashes >> (64 - KEY_BITS) << (64 - KEY_BITS)
                 first, n = own.argmax(axis=1)[:, None], own.sum(axis=1)[:, None]
                 padded = np.concatenate([np.zeros(PLACES, np.uint8), data, np.zeros(LENGTH, np.uint8)])
                 around = np.lib.stride_tricks.sliding_window_view(padded, width)[places + 1]
                 around = around * ((np.arange(width) >= first) & (np.arange(width) < first + n + LENGTH - 1))
-                asked = ((np.int64(1) << n) - 1 << first)[:, 0]
+                asked = (first << 6 | n)[:, 0]
                 start, docs = places - PLACES + 1, np.full(len(places), doc_id)
                 if crowded.any():
                     crowds.append([x[crowded] for x in (docs, start, asked, hashes, around)])
@@ -175,8 +186,9 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, doc_id, start, asked, known = (batch.column(i).to_numpy() for i in range(5))
-            around = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            key, doc_id, start_asked, known = (batch.column(i).to_numpy() for i in range(4))
+            start, asked = start_asked >> 12, _run_bits(start_asked & 4095)
+            around = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
             row, place = _places(asked)
             # Rows come by key and id, so the first row with a string has its smallest id.
             carried = len(seen_strings) if seen_key == key[0] else 0
@@ -190,7 +202,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
             last = np.concatenate([np.full(carried, key[0]), key[row]])[first] == key[-1]
             seen_strings, seen_docs, seen_key = strings[last], docs[first][last], key[-1]
 
-    near = texts.mapInArrow(surroundings, "key bigint, doc_id bigint, start bigint, asked bigint, known bigint, around binary")
+    near = texts.mapInArrow(surroundings, "key bigint, doc_id bigint, start_asked bigint, known bigint, around binary")
     dealt = near.repartition("key").sortWithinPartitions("key", "doc_id")
     return dealt.mapInArrow(compare, "doc_id bigint, start bigint, places bigint")
 
